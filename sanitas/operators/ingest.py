@@ -486,20 +486,21 @@ def append_visit_headers(docs: DataFrame, registros: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- disabilities
 
 
-def disability_sets(docs: DataFrame, patient_col: str = "paciente_id") -> DataFrame:
+def disability_sets(docs: DataFrame, patient_col: str = "paciente_id", extra: list[str] = ()) -> DataFrame:
     """Disability rows a document asks for: first entry per type, certificate fields.
 
     ``docs`` carries ``patient_col`` and ``paciente.discapacidades``.
     """
-    entries = docs.select(patient_col, F.posexplode("paciente.discapacidades").alias("i", "d")) \
+    entries = docs.select(patient_col, *extra, F.posexplode("paciente.discapacidades").alias("i", "d")) \
         .filter(F.col("d.discapacidad_id").isNotNull())
-    return entries.groupBy(patient_col, F.col("d.discapacidad_id").alias("discapacidad_id")).agg(
-        F.min_by(F.struct(F.coalesce(F.col("d.posee_certificado_conapdis"), F.lit(False))
+    return entries.groupBy(patient_col, *extra, F.col("d.discapacidad_id").alias("discapacidad_id")).agg(
+        F.min_by(F.struct(F.col("i"), F.coalesce(F.col("d.posee_certificado_conapdis"), F.lit(False))
                           .alias("posee_certificado_conapdis"),
                           F.nullif(F.col("d.numero_certificado"), F.lit("")).alias("numero_certificado"),
                           F.nullif(F.col("d.observaciones"), F.lit("")).alias("observaciones")),
                  F.col("i")).alias("e")).select(
-        patient_col, "discapacidad_id", "e.posee_certificado_conapdis", "e.numero_certificado", "e.observaciones")
+        patient_col, *extra, "discapacidad_id", F.col("e.i").alias("i"), "e.posee_certificado_conapdis",
+        "e.numero_certificado", "e.observaciones")
 
 
 def replace_disabilities(db: HealthData, docs: DataFrame) -> DataFrame:
@@ -518,20 +519,19 @@ def replace_disabilities(db: HealthData, docs: DataFrame) -> DataFrame:
     winners = rows.join(last.select("paciente_id", F.col("w.lote").alias("lote"), F.col("w.seq").alias("seq"),
                                     F.col("w.invalida").alias("w_inv")), ["paciente_id", "lote", "seq"]) \
         .filter(~F.col("w_inv"))
-    return apply_disability_sets(db.paciente_discapacidades, winners.select("paciente_id"),
-                                 disability_sets(winners))
+    sets = disability_sets(winners)
+    base = next_id(db.paciente_discapacidades)
+    fresh = positions(sets, ["paciente_id", "discapacidad_id"], "npos").crossJoin(base).select(
+        "*", (F.col("base") + F.col("npos")).alias("id"), F.lit(None).cast("timestamp_ntz").alias("created_at"))
+    return apply_disability_sets(db.paciente_discapacidades, winners.select("paciente_id"), fresh)
 
 
-def apply_disability_sets(stored: DataFrame, replaced: DataFrame, new_rows: DataFrame,
-                          created_at: Column | None = None) -> DataFrame:
-    """Stored rows of patients not in ``replaced``, plus ``new_rows`` with fresh ids."""
+def apply_disability_sets(stored: DataFrame, replaced: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Stored rows of patients not in ``replaced``, plus ``new_rows`` (which carry their ids)."""
     kept = stored.join(replaced.distinct(), "paciente_id", "left_anti")
-    base = next_id(stored)
-    fresh = positions(new_rows, ["paciente_id", "discapacidad_id"], "npos").crossJoin(base).select(
-        (F.col("base") + F.col("npos")).alias("id"), "paciente_id", "discapacidad_id",
-        "posee_certificado_conapdis", "numero_certificado", "observaciones",
-        (created_at if created_at is not None else F.lit(None).cast("timestamp_ntz")).alias("created_at"))
-    return kept.select(*fresh.columns).unionByName(fresh)
+    cols = ["id", "paciente_id", "discapacidad_id", "posee_certificado_conapdis", "numero_certificado",
+            "observaciones", "created_at"]
+    return kept.select(*cols).unionByName(new_rows.select(*cols))
 
 
 # ---------------------------------------------------------------- the sync job
@@ -630,7 +630,7 @@ def ingest_visits(db: HealthData, docs: DataFrame, now=None) -> IngestResult:
     cols = [c for c in d.columns] + ["match_id", "creator_pos", "conflicto", "pid"]
     resolved = adults.select(*cols).unionByName(minors.select(*cols))
     accepted_flag = F.col("pre_ok") & ~F.col("conflicto")
-    resolved = resolved.withColumn("aceptado", accepted_flag)
+    resolved = resolved.withColumn("aceptado", accepted_flag).checkpoint()
     acc = resolved.filter("aceptado")
     o = F.col("pos")
 
@@ -720,9 +720,12 @@ def ingest_visits(db: HealthData, docs: DataFrame, now=None) -> IngestResult:
     sent = acc.filter(F.col("paciente.discapacidades").isNotNull())
     last_list = sent.groupBy("pid").agg(F.max("pos").alias("pos"))
     winners = sent.join(last_list, ["pid", "pos"]).withColumnRenamed("pid", "paciente_id")
-    discapacidades = apply_disability_sets(
-        db.paciente_discapacidades, winners.select("paciente_id"),
-        disability_sets(winners, "paciente_id"))
+    d_width = sent.agg(F.greatest(F.max(F.size("paciente.discapacidades")), F.lit(1)).alias("w_dis"))
+    d_base = next_id(db.paciente_discapacidades).select(F.col("base").alias("d_base")).crossJoin(d_width)
+    fresh = disability_sets(winners, "paciente_id", ["pos", "recibido_en"]).crossJoin(F.broadcast(d_base)).select(
+        "*", (F.col("d_base") + F.col("pos") * F.col("w_dis") + F.col("i")).alias("id"),
+        F.col("recibido_en").alias("created_at"))
+    discapacidades = apply_disability_sets(db.paciente_discapacidades, winners.select("paciente_id"), fresh)
 
     motivo = (F.when(F.col("cert_invalido"), "certificado_sin_numero")
               .when(F.col("codigo_repetido"), "codigo_repetido")

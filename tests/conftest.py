@@ -29,6 +29,7 @@ def spark():
         "spark.default.parallelism": "8",
         "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+        "spark.ui.showConsoleProgress": "false",
     })
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
