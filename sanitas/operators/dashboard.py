@@ -245,3 +245,10 @@ def approx_sector_month_patients(db: HealthData, rsd: float = 0.01) -> DataFrame
             .groupBy("sector_id", "mes")
             .agg(F.count(F.lit(1)).alias("visitas"),
                  F.approx_count_distinct("paciente_id", rsd).cast("double").alias("pacientes_estimados")))
+
+
+def medication_gaps(db: HealthData, k: int = 10) -> DataFrame:
+    """Most prescribed names outside the official list (``es_oficial`` false, not NULL)."""
+    unofficial = db.medicamentos.filter(F.col("es_oficial") == F.lit(False)).groupBy("nombre").agg(
+        F.count(F.lit(1)).alias("total"))
+    return top_k(unofficial, [F.desc("total"), F.asc("nombre")], k).select("rank", "nombre", "total")

@@ -193,6 +193,17 @@ def approx_sector_month_patients_job(spark: SparkSession, path: str) -> DataFram
     return dash.approx_sector_month_patients(open_dataset(spark, path))
 
 
+def medication_gaps_job(spark: SparkSession, path: str) -> DataFrame:
+    return dash.medication_gaps(open_dataset(spark, path))
+
+
+MEDICATION_GAPS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY total DESC, nombre) AS INTEGER) AS rank, nombre, total
+FROM (SELECT nombre, count(*) AS total FROM medicamentos WHERE es_oficial = false GROUP BY nombre)
+ORDER BY total DESC, nombre LIMIT 10
+"""
+
+
 # ---------------------------------------------------------------- sectors
 
 

@@ -92,6 +92,17 @@ VISIT_DOCUMENT = _schema(
 
 SCHEMAS["visitas_entrantes"] = VISIT_DOCUMENT
 
+# Staff, campaigns and their notifications (tables of the operational registry).
+SCHEMAS["roles"] = _schema(("id", L), ("nombre", S), ("descripcion", S), ("created_at", TS))
+SCHEMAS["usuarios"] = _schema(("id", L), ("cedula", S), ("nombre", S), ("apellido", S), ("email", S),
+                              ("rol_id", L), ("sector_id", L), ("telefono", S), ("activo", B),
+                              ("ultimo_login", TS), ("created_at", TS))
+SCHEMAS["jornadas_salud"] = _schema(("id", L), ("titulo", S), ("descripcion", S), ("fecha_jornada", TS),
+                                    ("lugar", S), ("sector_id", L), ("activa", B), ("creada_por", L),
+                                    ("created_at", TS))
+SCHEMAS["notificaciones_usuarios"] = _schema(("id", L), ("usuario_id", L), ("jornada_id", L), ("titulo", S),
+                                             ("mensaje", S), ("leida", B), ("tipo", S), ("created_at", TS))
+
 # Column defaults of the registry schema: applied where a row was written
 # without a value for the column.
 COLUMN_DEFAULTS: dict[str, dict[str, object]] = {

@@ -19,6 +19,7 @@ CASES = [
     (R.sector_ranking_job, R.SECTOR_RANKING_SQL),
     (R.monthly_visit_trend_job, R.MONTHLY_VISIT_TREND_SQL),
     (R.pathology_share_job, R.PATHOLOGY_SHARE_SQL),
+    (R.medication_gaps_job, R.MEDICATION_GAPS_SQL),
     (R.sector_demographics_job, R.SECTOR_DEMOGRAPHICS_SQL),
     (R.sector_age_distribution_job, R.SECTOR_AGE_DISTRIBUTION_SQL),
     (R.sector_top_pathologies_job, R.SECTOR_TOP_PATHOLOGIES_SQL),
