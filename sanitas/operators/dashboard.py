@@ -159,7 +159,7 @@ def sector_ranking(db: HealthData, period: Period = Period(),
 
 def _sorted_array(df: DataFrame, sort_fields: list, out_fields: list[str], name: str) -> DataFrame:
     """Collapse rows into one sorted array of structs (one-row frame)."""
-    key = F.struct(*sort_fields, *[F.col(c) for c in out_fields])
+    key = F.struct(*[f.alias(f"_k{i}") for i, f in enumerate(sort_fields)], *[F.col(c) for c in out_fields])
     arr = F.array_sort(F.collect_list(key))
     return df.agg(F.transform(arr, lambda x: F.struct(*[x[c].alias(c) for c in out_fields]))
                   .alias(name))
