@@ -26,15 +26,32 @@ CHRONIC_CATEGORIES = ["Cardiovasculares", "Metabólicas"]
 HEATMAP_SATURATION = 20
 
 
+def visits_per_patient(db: HealthData, period: Period = Period()) -> DataFrame:
+    """Visits per patient in the period: ``paciente_id, n``.
+
+    The shared first step of every patient-level piece: built the same way
+    each time, so inside the one-row dashboard plan Spark computes its
+    shuffle once and reuses it.
+    """
+    return period_visits(db, period, "paciente_id").groupBy("paciente_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def seen_patients(db: HealthData, period: Period = Period(), as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Registry attributes of patients seen in the period, with their visit count."""
+    people = db.pacientes.select(F.col("id").alias("paciente_id"), "sexo", "sector_id",
+                                 patient_age(as_of).alias("edad"))
+    return visits_per_patient(db, period).join(people, "paciente_id")
+
+
 def visit_totals(db: HealthData, period: Period = Period(), as_of=DEFAULT_AS_OF) -> DataFrame:
     """Visits and distinct patients in the period; visits on the as-of day.
 
-    Two pruned scans (period, as-of day) instead of one full scan, so both
-    filters reach the Parquet reader.
+    Period figures come from the per-patient counts; the as-of day is a
+    second, separately pruned scan, so both filters reach the Parquet reader.
     """
-    in_period = period_visits(db, period, "paciente_id").agg(
-        F.count(F.lit(1)).alias("visitas"),
-        F.count_distinct("paciente_id").alias("pacientes"))
+    in_period = visits_per_patient(db, period).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("visitas"),
+        F.count(F.lit(1)).alias("pacientes"))
     day = as_date(as_of)
     today = db.registros.filter(
         (F.col("fecha") >= day.cast("timestamp_ntz"))
@@ -43,12 +60,6 @@ def visit_totals(db: HealthData, period: Period = Period(), as_of=DEFAULT_AS_OF)
     return in_period.crossJoin(today)
 
 
-def _seen_patients(db: HealthData, period: Period) -> DataFrame:
-    """Registry rows of patients with a visit in the period, once each."""
-    seen = period_visits(db, period, "paciente_id").distinct().withColumnRenamed("paciente_id", "id")
-    return db.pacientes.join(seen, "id", "left_semi")
-
-
 def top_pathologies(db: HealthData, period: Period = Period(), k: int = 5) -> DataFrame:
     """Diagnosis lines per catalog name, top ``k`` (ties by name)."""
     per_code = period_lines(db, period).groupBy("patologia_id").agg(F.count(F.lit(1)).alias("n"))
@@ -70,7 +81,7 @@ def top_medications(db: HealthData, period: Period = Period(), k: int = 10) -> D
 
 def age_distribution(db: HealthData, period: Period = Period(), as_of=DEFAULT_AS_OF) -> DataFrame:
     """Distinct seen patients per age band (age at ``as_of``)."""
-    seen = _seen_patients(db, period).select(age_band(patient_age(as_of)).alias("banda"))
+    seen = seen_patients(db, period, as_of).select(age_band(F.col("edad")).alias("banda"))
     return (seen.groupBy("banda").agg(F.count(F.lit(1)).alias("pacientes"))
             .select("banda", band_order(F.col("banda")).alias("orden"), "pacientes"))
 
@@ -88,7 +99,7 @@ def category_distribution(db: HealthData, period: Period = Period()) -> DataFram
 
 def sex_distribution(db: HealthData, period: Period = Period()) -> DataFrame:
     """Distinct seen patients per raw sex; NULL and '' share a label, not a row."""
-    seen = _seen_patients(db, period)
+    seen = seen_patients(db, period)
     return (seen.groupBy(F.col("sexo").alias("valor")).agg(F.count(F.lit(1)).alias("pacientes"))
             .select("valor",
                     F.when(F.col("valor").isNull() | (F.col("valor") == ""), UNSPECIFIED_SEX)
@@ -98,12 +109,9 @@ def sex_distribution(db: HealthData, period: Period = Period()) -> DataFrame:
 
 def mean_age_per_visit(db: HealthData, period: Period = Period(), as_of=DEFAULT_AS_OF) -> DataFrame:
     """Mean age at ``as_of`` weighted by visits, half-up to one decimal."""
-    visits = period_visits(db, period, "paciente_id").groupBy("paciente_id").agg(
-        F.count(F.lit(1)).alias("n"))
-    ages = db.pacientes.select(F.col("id").alias("paciente_id"), patient_age(as_of).alias("edad"))
-    joined = visits.join(ages, "paciente_id")
-    agg = joined.agg(F.sum(F.col("edad") * F.col("n")).alias("s"),
-                     F.sum(F.when(F.col("edad").isNotNull(), F.col("n"))).alias("c"))
+    agg = seen_patients(db, period, as_of).agg(
+        F.sum(F.col("edad") * F.col("n")).alias("s"),
+        F.sum(F.when(F.col("edad").isNotNull(), F.col("n"))).alias("c"))
     return agg.select(mean_1dp(F.coalesce("s", F.lit(0)), F.coalesce("c", F.lit(0))).alias("edad_promedio"))
 
 
@@ -122,10 +130,9 @@ def chronic_category_patients(db: HealthData, categories=CHRONIC_CATEGORIES) ->
 
 def triage_distribution(db: HealthData, period: Period = Period(), as_of=DEFAULT_AS_OF) -> DataFrame:
     """Seen patients per triage level: age first, then chronic-category history."""
-    seen = _seen_patients(db, period).select("id", patient_age(as_of).alias("edad"))
-    chronic = chronic_category_patients(db).select(F.col("paciente_id").alias("id"),
-                                                   F.lit(True).alias("cronico"))
-    flagged = seen.join(chronic, "id", "left")
+    seen = seen_patients(db, period, as_of).select("paciente_id", "edad")
+    chronic = chronic_category_patients(db).withColumn("cronico", F.lit(True))
+    flagged = seen.join(chronic, "paciente_id", "left")
     level = (F.when((F.col("edad") >= 65) | (F.col("edad") <= 5), "Alta")
              .when(F.col("cronico"), "Media").otherwise("Estándar"))
     return flagged.groupBy(level.alias("nivel")).agg(F.count(F.lit(1)).alias("pacientes"))
@@ -139,11 +146,7 @@ def sector_ranking(db: HealthData, period: Period = Period(),
     per-sector distinct count work on one row per patient.
     """
     lat0, lon0 = coordinates or default_sector_coordinates()
-    per_patient = period_visits(db, period, "paciente_id").groupBy("paciente_id").agg(
-        F.count(F.lit(1)).alias("n"))
-    sectors = db.pacientes.filter(F.col("sector_id").isNotNull()).select(
-        F.col("id").alias("paciente_id"), "sector_id")
-    per_sector = per_patient.join(sectors, "paciente_id").groupBy("sector_id").agg(
+    per_sector = seen_patients(db, period).filter(F.col("sector_id").isNotNull()).groupBy("sector_id").agg(
         F.sum("n").cast("bigint").alias("visitas"), F.count(F.lit(1)).alias("pacientes"))
     named = per_sector.join(db.catalog("sectores").select(
         F.col("id").alias("sector_id"), F.col("nombre").alias("sector"), "latitud", "longitud"),
@@ -157,38 +160,115 @@ def sector_ranking(db: HealthData, period: Period = Period(),
         "rank", "sector", "visitas", "pacientes", "latitud", "longitud", "intensidad")
 
 
-def _sorted_array(df: DataFrame, sort_fields: list, out_fields: list[str], name: str) -> DataFrame:
-    """Collapse rows into one sorted array of structs (one-row frame)."""
-    key = F.struct(*[f.alias(f"_k{i}") for i, f in enumerate(sort_fields)], *[F.col(c) for c in out_fields])
-    arr = F.array_sort(F.collect_list(key))
-    return df.agg(F.transform(arr, lambda x: F.struct(*[x[c].alias(c) for c in out_fields]))
-                  .alias(name))
+def _sorted_structs(rows, out_fields: list[str]) -> F.Column:
+    """``array_sort`` of ``rows`` (structs whose leading fields are sort keys), keeping ``out_fields``."""
+    return F.transform(F.array_sort(rows), lambda x: F.struct(*[x[c].alias(c) for c in out_fields]))
+
+
+def _collect(cond, sort_fields: list, out_fields: list[F.Column]) -> F.Column:
+    """Collect ``struct(sort keys, out fields)`` of the rows where ``cond`` holds."""
+    return F.collect_list(F.when(cond, F.struct(*[f.alias(f"_k{i}") for i, f in enumerate(sort_fields)],
+                                                *out_fields)))
+
+
+# grouping_id() values of the patient grouping sets over (existe, banda, sexo, nivel, sector_id).
+_BY_BAND, _BY_SEX, _BY_LEVEL, _BY_SECTOR, _ALL = 0b00111, 0b01011, 0b01101, 0b01110, 0b11111
 
 
-def dashboard(db: HealthData, period: Period = Period(), as_of=DEFAULT_AS_OF) -> DataFrame:
+def _patient_row(db: HealthData, period: Period, as_of, coordinates) -> DataFrame:
+    """Totals, mean age and the four patient distributions in one aggregation.
+
+    One row per seen patient is expanded into five grouping sets, aggregated
+    once, and the few resulting rows are folded into one row of arrays.
+    """
+    lat0, lon0 = coordinates or default_sector_coordinates()
+    people = db.pacientes.select(F.col("id").alias("paciente_id"), "sexo", "sector_id",
+                                 patient_age(as_of).alias("edad"), F.lit(True).alias("existe"))
+    chronic = chronic_category_patients(db).withColumn("cronico", F.lit(True))
+    facts = visits_per_patient(db, period).join(people, "paciente_id", "left").join(chronic, "paciente_id", "left")
+    level = (F.when((F.col("edad") >= 65) | (F.col("edad") <= 5), "Alta")
+             .when(F.col("cronico"), "Media").otherwise("Estándar"))
+    facts = facts.select("n", "edad", F.coalesce("existe", F.lit(False)).alias("existe"),
+                         age_band(F.col("edad")).alias("banda"), "sexo", level.alias("nivel"), "sector_id")
+    keys = ["existe", "banda", "sexo", "nivel", "sector_id"]
+    grouped = facts.groupingSets(
+        [["existe", "banda"], ["existe", "sexo"], ["existe", "nivel"], ["existe", "sector_id"], []], *keys).agg(
+        F.count(F.lit(1)).alias("pacientes"), F.sum("n").cast("bigint").alias("visitas"),
+        F.sum(F.col("edad") * F.col("n")).alias("s"), F.sum(F.when(F.col("edad").isNotNull(), F.col("n"))).alias("c"),
+        F.grouping_id().alias("gid"))
+    sectors = db.catalog("sectores").select(F.col("id").alias("sector_id"), F.col("nombre").alias("sector"),
+                                           "latitud", "longitud")
+    grouped = grouped.join(sectors, "sector_id", "left")
+    gid, existe = F.col("gid"), F.col("existe")
+    label = F.when(F.col("sexo").isNull() | (F.col("sexo") == ""), UNSPECIFIED_SEX).otherwise(F.col("sexo"))
+    intensity = F.least(F.col("pacientes") / F.lit(float(HEATMAP_SATURATION)), F.lit(1.0))
+    row = grouped.agg(
+        F.coalesce(F.max(F.when(gid == _ALL, F.col("visitas"))), F.lit(0).cast("bigint")).alias("visitas"),
+        F.coalesce(F.max(F.when(gid == _ALL, F.col("pacientes"))), F.lit(0).cast("bigint")).alias("pacientes"),
+        F.max(F.when(gid == _ALL, F.col("s"))).alias("s"), F.max(F.when(gid == _ALL, F.col("c"))).alias("c"),
+        _collect((gid == _BY_BAND) & existe, [band_order(F.col("banda"))],
+                 [F.col("banda"), F.col("pacientes")]).alias("edades"),
+        _collect((gid == _BY_SEX) & existe, [-F.col("pacientes"), label, F.coalesce("sexo", F.lit(""))],
+                 [label.alias("sexo"), F.col("pacientes")]).alias("sexos"),
+        _collect((gid == _BY_LEVEL) & existe, [-F.col("pacientes"), F.col("nivel")],
+                 [F.col("nivel"), F.col("pacientes")]).alias("triaje"),
+        _collect((gid == _BY_SECTOR) & existe & F.col("sector").isNotNull(), [-F.col("pacientes"), F.col("sector")],
+                 [F.col("sector"), F.col("visitas"), F.col("pacientes"), intensity.alias("intensidad")])
+        .alias("sectores"))
+    return row.select(
+        "visitas", "pacientes",
+        mean_1dp(F.coalesce("s", F.lit(0)), F.coalesce("c", F.lit(0))).alias("edad_promedio"),
+        _sorted_structs(F.col("edades"), ["banda", "pacientes"]).alias("edades"),
+        _sorted_structs(F.col("sexos"), ["sexo", "pacientes"]).alias("sexos"),
+        _sorted_structs(F.col("triaje"), ["nivel", "pacientes"]).alias("triaje"),
+        _sorted_structs(F.col("sectores"), ["sector", "visitas", "pacientes", "intensidad"]).alias("sectores"))
+
+
+_BY_NAME, _BY_CATEGORY = 0b01, 0b10
+
+
+def _line_row(db: HealthData, period: Period, k_pathologies: int) -> DataFrame:
+    """Top pathology names and the category distribution from one per-code aggregate."""
+    per_code = period_lines(db, period).groupBy("patologia_id").agg(F.count(F.lit(1)).alias("n"))
+    codes = db.catalog("patologias_cie10").select(F.col("id").alias("patologia_id"), "nombre", "categoria_id")
+    cats = db.catalog("categorias_cie10").select(F.col("id").alias("categoria_id"), F.col("nombre").alias("categoria"))
+    named = per_code.join(codes, "patologia_id").join(cats, "categoria_id", "left")
+    grouped = named.groupingSets([["nombre"], ["categoria"]], "nombre", "categoria").agg(
+        F.sum("n").cast("bigint").alias("total"), F.grouping_id().alias("gid"))
+    gid = F.col("gid")
+    row = grouped.agg(
+        _collect(gid == _BY_NAME, [-F.col("total"), F.col("nombre")], [F.col("nombre"), F.col("total")])
+        .alias("patologias"),
+        _collect((gid == _BY_CATEGORY) & F.col("categoria").isNotNull(), [-F.col("total"), F.col("categoria")],
+                 [F.col("categoria"), F.col("total")]).alias("categorias"))
+    return row.select(
+        F.slice(_sorted_structs(F.col("patologias"), ["nombre", "total"]), 1, k_pathologies).alias("patologias"),
+        _sorted_structs(F.col("categorias"), ["categoria", "total"]).alias("categorias"))
+
+
+def _medication_row(db: HealthData, period: Period, k: int) -> DataFrame:
+    ranked = top_medications(db, period, k)
+    return ranked.agg(_sorted_structs(F.collect_list(F.struct(F.col("rank").alias("_k0"), "nombre", "total")), [],
+                                      ["nombre", "total"]).alias("medicamentos"))
+
+
+def dashboard(db: HealthData, period: Period = Period(), as_of=DEFAULT_AS_OF,
+              coordinates: tuple[float, float] | None = None) -> DataFrame:
     """All dashboard pieces as one nested row, echoing the filter.
 
-    Each piece is a one-row aggregate; they are combined by cross joins of
-    single rows, which cost nothing.
+    Four one-row branches: patient facts (totals, mean age, bands, sexes,
+    triage, sectors) from one grouping-sets aggregation over one row per
+    seen patient; pathology names and categories from one per-code
+    aggregation; the medication ranking; and the as-of day count. Each reads
+    the period's visits once; the branches meet in cross joins of single rows.
     """
-    totals = visit_totals(db, period, as_of)
-    mean = mean_age_per_visit(db, period, as_of)
-    pats = _sorted_array(top_pathologies(db, period), [F.col("rank")], ["nombre", "total"], "patologias")
-    meds = _sorted_array(top_medications(db, period), [F.col("rank")], ["nombre", "total"], "medicamentos")
-    ages = _sorted_array(age_distribution(db, period, as_of), [F.col("orden")],
-                         ["banda", "pacientes"], "edades")
-    cats = _sorted_array(category_distribution(db, period), [-F.col("total")],
-                         ["categoria", "total"], "categorias")
-    sexes = _sorted_array(sex_distribution(db, period), [-F.col("pacientes"), F.col("sexo"),
-                                                         F.coalesce("valor", F.lit(""))],
-                          ["sexo", "pacientes"], "sexos")
-    triage = _sorted_array(triage_distribution(db, period, as_of), [-F.col("pacientes")],
-                           ["nivel", "pacientes"], "triaje")
-    ranking = _sorted_array(sector_ranking(db, period), [F.col("rank")],
-                            ["sector", "visitas", "pacientes", "intensidad"], "sectores")
-    row = totals
-    for part in (mean, pats, meds, ages, cats, sexes, triage, ranking):
-        row = row.crossJoin(part)
+    day = as_date(as_of)
+    today = db.registros.filter(
+        (F.col("fecha") >= day.cast("timestamp_ntz"))
+        & (F.col("fecha") < F.date_add(day, 1).cast("timestamp_ntz"))
+    ).agg(F.count(F.lit(1)).alias("visitas_hoy"))
+    row = _patient_row(db, period, as_of, coordinates).crossJoin(today) \
+        .crossJoin(_line_row(db, period, 5)).crossJoin(_medication_row(db, period, 10))
     return row.select(period.start_col().alias("desde"), period.end_col().alias("hasta"),
                       "visitas", "pacientes", "visitas_hoy", "edad_promedio", "patologias",
                       "medicamentos", "edades", "categorias", "sexos", "triaje", "sectores")
