@@ -248,7 +248,7 @@ def _line_row(db: HealthData, period: Period, k_pathologies: int) -> DataFrame:
 
 def _medication_row(db: HealthData, period: Period, k: int) -> DataFrame:
     ranked = top_medications(db, period, k)
-    return ranked.agg(_sorted_structs(F.collect_list(F.struct(F.col("rank").alias("_k0"), "nombre", "total")), [],
+    return ranked.agg(_sorted_structs(F.collect_list(F.struct(F.col("rank").alias("_k0"), "nombre", "total")),
                                       ["nombre", "total"]).alias("medicamentos"))
 
 
