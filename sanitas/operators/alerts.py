@@ -80,3 +80,20 @@ def active_alert_count(state: DataFrame) -> DataFrame:
     types = state.sparkSession.createDataFrame([(t,) for t in ALERT_TYPES], "tipo string")
     return F.broadcast(types).join(counts, "tipo", "left").select(
         "tipo", F.coalesce("activas", F.lit(0).cast("bigint")).alias("activas"))
+
+
+def alert_response_times(state: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Minutes from raise to attention of closed alerts, per alert type and state.
+
+    Count and mean are exact; the median and 90th percentile are
+    ``percentile_approx`` sketches, so a type holding most alerts never
+    gathers its values in one task.
+    """
+    closed = state.filter(F.col("fecha_atencion").isNotNull()).select(
+        "tipo", "estado",
+        ((F.unix_micros(F.col("fecha_atencion").cast("timestamp"))
+          - F.unix_micros(F.col("fecha").cast("timestamp"))) / F.lit(60_000_000.0)).alias("minutos"))
+    return closed.groupBy("tipo", "estado").agg(
+        F.count(F.lit(1)).alias("alertas"), F.avg("minutos").alias("minutos_promedio"),
+        F.percentile_approx("minutos", 0.5, accuracy).alias("minutos_p50"),
+        F.percentile_approx("minutos", 0.9, accuracy).alias("minutos_p90"))

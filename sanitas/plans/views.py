@@ -244,3 +244,8 @@ SELECT t.tipo, count(s.alerta_id) AS activas
 FROM (VALUES ('SOS'), ('urgencia'), ('llamada')) t(tipo) LEFT JOIN s ON s.tipo = t.tipo AND s.estado = 'activa'
 GROUP BY t.tipo
 """
+
+
+def alert_response_times_job(spark: SparkSession, path: str) -> DataFrame:
+    state, _ = al.alert_state(open_dataset(spark, path).alerta_eventos)
+    return al.alert_response_times(state)
