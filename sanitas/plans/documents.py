@@ -150,3 +150,136 @@ def daily_surveillance_run_job(spark: SparkSession, path: str) -> DataFrame:
 def prepared_documents(spark: SparkSession, path: str) -> DataFrame:
     """Documents with the derived ingest fields, for inspection."""
     return with_document_fields(read_documents(spark, path))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+# Whitespace class and trimming used by document fields (ASCII blanks and no-break space).
+_WS = r"[ \t\n\x0B\f\r\x{00A0}]"
+
+
+def _trim_sql(expr: str) -> str:
+    return f"nullif(regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g'), '')"
+
+
+def _digits_sql(expr: str) -> str:
+    return f"nullif(regexp_replace({expr}, '[^0-9]', '', 'g'), '')"
+
+
+_VISIT_TIME_SQL = r"""CASE WHEN regexp_full_match(fecha, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}')
+       THEN try_strptime(fecha, '%Y-%m-%dT%H:%M:%S')
+     WHEN regexp_full_match(fecha, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}') THEN try_strptime(fecha, '%d/%m/%Y %H:%M') END"""
+
+READ_VISIT_DOCUMENTS_SQL = f"""
+SELECT lote, seq, recibido_en, {_trim_sql('codigo')} AS codigo,
+       coalesce({_digits_sql('paciente.cedula')}, {_digits_sql('paciente_cedula')}) AS cedula,
+       {_VISIT_TIME_SQL} AS fecha_visita,
+       CAST(coalesce(len(tratamientos), 0) AS INTEGER) AS n_diagnosticos,
+       CAST(coalesce(list_sum(list_transform(tratamientos, lambda t: coalesce(len(t.medicamentos), 0))), 0)
+            AS INTEGER) AS n_medicamentos,
+       NOT ((fecha IS NOT NULL AND ({_VISIT_TIME_SQL}) IS NULL)
+            OR (paciente IS NULL AND {_trim_sql('paciente_cedula')} IS NULL)) AS legible
+FROM visitas_entrantes
+"""
+
+_ISO_BIRTH_SQL = r"""CASE WHEN regexp_full_match(paciente.fecha_nacimiento, '\d{4}-\d{2}-\d{2}')
+  THEN CAST(try_strptime(paciente.fecha_nacimiento, '%Y-%m-%d') AS DATE) END"""
+_DMY_BIRTH_SQL = r"""CASE WHEN regexp_full_match(paciente.fechaNacimiento, '\d{1,2}/\d{1,2}/\d{4}')
+  THEN CAST(try_strptime(paciente.fechaNacimiento, '%d/%m/%Y') AS DATE) END"""
+
+RESOLVE_BIRTH_DATES_SQL = f"""
+SELECT lote, seq, coalesce(iso, dmy, edad, DATE '2026-01-01') AS fecha_nacimiento,
+       CASE WHEN iso IS NOT NULL THEN 'iso' WHEN dmy IS NOT NULL THEN 'dmy'
+            WHEN edad IS NOT NULL THEN 'edad' ELSE 'hoy' END AS origen
+FROM (SELECT lote, seq, {_ISO_BIRTH_SQL} AS iso, {_DMY_BIRTH_SQL} AS dmy,
+             CASE WHEN paciente.edad > 0 THEN make_date(2026 - paciente.edad, 1, 1) END AS edad
+      FROM visitas_entrantes WHERE paciente IS NOT NULL)
+"""
+
+RESOLVE_SECTORS_SQL = """
+SELECT v.lote, v.seq, v.paciente.sector AS sector, s.id AS sector_id
+FROM visitas_entrantes v LEFT JOIN sectores s ON s.nombre = v.paciente.sector
+WHERE v.paciente IS NOT NULL
+"""
+
+RESOLVE_PATIENT_REFS_SQL = f"""
+WITH ids AS (SELECT {_digits_sql('cedula')} AS ref, min(id) AS paciente_id FROM pacientes
+             WHERE activo AND cedula IS NOT NULL AND cedula <> '-' GROUP BY 1)
+SELECT r.lote, r.seq, r.ref, ids.paciente_id
+FROM (SELECT lote, seq, coalesce({_digits_sql('paciente.cedula')}, {_digits_sql('paciente_cedula')}) AS ref
+      FROM visitas_entrantes) r LEFT JOIN ids ON ids.ref = r.ref
+"""
+
+VALIDATE_PATIENT_DOCUMENTS_SQL = f"""
+SELECT lote, seq, errores, len(errores) = 0 AS valido FROM (
+  SELECT lote, seq, list_filter([
+    CASE WHEN {_trim_sql('paciente.nombre')} IS NULL OR length({_trim_sql('paciente.nombre')}) < 2 THEN 'nombre' END,
+    CASE WHEN {_trim_sql('paciente.apellido')} IS NULL OR length({_trim_sql('paciente.apellido')}) < 2
+         THEN 'apellido' END,
+    CASE WHEN paciente.edad IS NOT NULL AND (paciente.edad < 0 OR paciente.edad > 120) THEN 'edad' END,
+    CASE WHEN paciente.fecha_nacimiento IS NOT NULL AND ({_ISO_BIRTH_SQL}) IS NULL THEN 'fecha' END,
+    CASE WHEN paciente.sexo IS NOT NULL AND paciente.sexo NOT IN ('Masculino', 'Femenino', 'Otro') THEN 'sexo' END,
+    CASE WHEN paciente.edad IS NULL AND paciente.fecha_nacimiento IS NULL THEN 'nacimiento' END
+  ], lambda x: x IS NOT NULL) AS errores
+  FROM visitas_entrantes WHERE paciente IS NOT NULL)
+"""
+
+LINK_MINOR_PATIENTS_SQL = f"""
+WITH d AS (SELECT lote, seq, lower({_trim_sql('paciente.nombre')}) AS kn, lower({_trim_sql('paciente.apellido')}) AS ka,
+                  date_trunc('month', {_ISO_BIRTH_SQL}) AS km,
+                  coalesce({_trim_sql('paciente.cedula_representante')}, {_trim_sql('cedula_representante')}) AS g
+           FROM visitas_entrantes
+           WHERE paciente IS NOT NULL AND {_digits_sql('paciente.cedula')} IS NULL
+             AND {_digits_sql('paciente_cedula')} IS NULL),
+c AS (SELECT lower({_trim_sql('nombre')}) AS kn, lower({_trim_sql('apellido')}) AS ka,
+             date_trunc('month', fecha_nacimiento) AS km, arg_min({_trim_sql('cedula_representante')}, id) AS cg,
+             min(id) AS id
+      FROM pacientes WHERE cedula IS NULL OR cedula = '-' GROUP BY 1, 2, 3)
+SELECT d.lote, d.seq, c.id AS paciente_id,
+       coalesce(c.cg IS NOT NULL AND d.g IS NOT NULL AND c.cg <> d.g, false) AS conflicto
+FROM d LEFT JOIN c ON c.kn = d.kn AND c.ka = d.ka AND c.km = d.km
+WHERE d.km IS NOT NULL
+"""
+
+_ELEMENTS_SQL = """
+WITH t AS (SELECT v.lote, v.seq, CAST(g.i - 1 AS INTEGER) AS pos, v.tratamientos[g.i] AS t
+           FROM visitas_entrantes v, generate_series(1, len(v.tratamientos)) AS g(i)
+           WHERE v.tratamientos IS NOT NULL),
+j AS (SELECT *, CASE WHEN json_valid(t.patologia) THEN json_type(t.patologia::JSON) END AS kind FROM t),
+f AS (SELECT *,
+        nullif(CASE WHEN kind = 'OBJECT' THEN t.patologia::JSON->>'$.cie10' END, '') AS obj_code,
+        nullif(CASE WHEN kind = 'OBJECT' THEN t.patologia::JSON->>'$.nombre' END, '') AS obj_name,
+        nullif(CASE WHEN kind = 'VARCHAR' THEN t.patologia::JSON->>'$' END, '') AS txt
+      FROM j)
+"""
+
+EXPLODE_DIAGNOSES_SQL = _ELEMENTS_SQL + """
+, c AS (SELECT *, coalesce(obj_code, nullif(t.cie10, ''), txt) AS code FROM f)
+SELECT c.lote, c.seq, c.pos, coalesce(p.codigo, 'Z00.0') AS codigo,
+       coalesce(p.id, (SELECT min(id) FROM patologias_cie10 WHERE codigo = 'Z00.0')) AS patologia_id,
+       coalesce(obj_name, txt, 'Consulta') AS descripcion
+FROM c LEFT JOIN patologias_cie10 p ON p.codigo = c.code AND length(c.code) <= 10
+"""
+
+
+def _flag_sql(expr: str) -> str:
+    return (f"coalesce(CASE WHEN json_valid({expr}) THEN "
+            f"(json_type({expr}::JSON) = 'BOOLEAN' AND {expr}::JSON->>'$' = 'true') "
+            f"OR (json_type({expr}::JSON) = 'VARCHAR' AND {expr}::JSON->>'$' = 'true') "
+            f"OR (json_type({expr}::JSON) IN ('BIGINT', 'UBIGINT') AND {expr}::JSON->>'$' = '1') END, false)")
+
+
+EXPLODE_MEDICATIONS_SQL = _ELEMENTS_SQL + f"""
+, m AS (SELECT f.lote, f.seq, f.pos, f.obj_name, f.txt, CAST(g.k - 1 AS INTEGER) AS mpos,
+               f.t.medicamentos[g.k] AS m
+        FROM f, generate_series(1, len(f.t.medicamentos)) AS g(k) WHERE f.t.medicamentos IS NOT NULL)
+SELECT lote, seq, pos, mpos,
+       CASE WHEN m.nombre IS NOT NULL AND m.nombre <> '' AND m.nombre <> 'Medicamento' THEN m.nombre
+            WHEN obj_name IS NOT NULL THEN 'Med. para ' || obj_name ELSE 'Medicamento no especificado' END AS nombre,
+       CASE WHEN m.presentacion_seleccionada IS NOT NULL
+            THEN trim(coalesce(m.presentacion_seleccionada.forma, '') || ' ' || coalesce(m.presentacion_seleccionada.mg, ''))
+            ELSE m.presentacion END AS presentacion,
+       coalesce(m.dosis_seleccionada.valor, m.dosis) AS dosis, m.via,
+       {_flag_sql('m.disponibilidad')} AS disponibilidad, {_flag_sql('m.es_oficial')} AS es_oficial
+FROM m
+"""
