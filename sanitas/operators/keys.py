@@ -4,8 +4,9 @@ New ids follow arrival order and never collide with stored ones: they start
 after the largest stored id. Positions in a global order are computed the
 distributed way: range-partition and sort by the order, count rows per
 partition (a handful of rows), turn the counts into offsets, and add each
-row's index within its partition. No window without ``partitionBy`` is used,
-so no single task ever holds all rows.
+row's index within its partition. The only unpartitioned window runs over
+the per-partition counts, so no task ever holds more than one partition of
+rows.
 """
 
 from __future__ import annotations
@@ -29,3 +30,20 @@ def positions(df: DataFrame, order: list[str | Column], name: str = "pos") -> Da
 def next_id(table: DataFrame, col: str = "id") -> DataFrame:
     """One-row frame ``base``: the first id after the table's largest (1 when empty)."""
     return table.agg((F.coalesce(F.max(col), F.lit(0)) + 1).cast("bigint").alias("base"))
+
+
+def rank_within(df: DataFrame, group: list[str], order: list[Column], name: str = "rank") -> DataFrame:
+    """1-based rank of each row within its group, without one task per group.
+
+    Rows are numbered in the global order (group, ``order``) by
+    :func:`positions`, which range-partitions the data so even a group that
+    holds a large share of all rows is split across tasks; the rank is the
+    row's position minus the first position of its group (a per-group
+    ``min``, aggregated partially before its shuffle). ``order`` must make
+    rows unique within a group.
+    """
+    keys = [F.col(g) for g in group] + list(order)
+    numbered = positions(df, keys, "_gpos")
+    first = numbered.groupBy(*group).agg(F.min("_gpos").alias("_gfirst"))
+    return numbered.join(first, group).withColumn(
+        name, (F.col("_gpos") - F.col("_gfirst") + 1).cast("int")).drop("_gpos", "_gfirst")

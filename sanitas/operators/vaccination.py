@@ -7,12 +7,13 @@ are counted per (patient, vaccine) before they meet the cohort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sanitas.functions.dates import as_date, card_months, completed_months, completed_years
 from sanitas.functions.numbers import percent_1dp
 from sanitas.operators.common import top_k
+from sanitas.operators.keys import rank_within
 from sanitas.sources.tables import HealthData
 
 DEFAULT_AS_OF = "2026-01-01"
@@ -116,8 +117,8 @@ def vaccination_cards(db: HealthData, as_of=DEFAULT_AS_OF) -> DataFrame:
     doses = db.registro_vacunacion.select(F.col("id").alias("dosis_id"), "paciente_id", "vacuna_id",
                                           "numero_dosis", "fecha_aplicacion") \
         .join(vaccines, "vacuna_id", "left")
-    w = Window.partitionBy("paciente_id").orderBy(F.desc("fecha_aplicacion"), F.desc("dosis_id"))
-    ranked = doses.withColumn("dose_rank", F.row_number().over(w))
+    ranked = rank_within(doses.join(patients.select("paciente_id"), "paciente_id", "left_semi"), ["paciente_id"],
+                         [F.col("fecha_aplicacion").desc_nulls_last(), F.desc("dosis_id")], "dose_rank")
     return patients.join(ranked, "paciente_id", "left").select(
         "paciente_id", "meses", "dosis_id", "vacuna", "numero_dosis", "dosis_totales",
         "fecha_aplicacion", "dose_rank")

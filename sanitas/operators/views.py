@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sanitas.functions.dates import card_months, completed_months, completed_years
 from sanitas.functions.text import fold_accents
+from sanitas.operators.keys import rank_within
 from sanitas.operators.surveillance import flag_chronic
 from sanitas.sources.tables import HealthData
 
@@ -92,13 +93,15 @@ def history_rows(db: HealthData) -> DataFrame:
     """Flattened histories of active patients: patient -> visit -> line -> prescription.
 
     Left joins keep empty levels as one row with the missing level NULL.
-    ``visit_rank`` numbers a patient's visits newest first (ties by id).
+    ``visit_rank`` numbers a patient's visits newest first (ties by id); it
+    is computed from global positions, so a patient with a large share of
+    all visits is still spread over many tasks.
     """
     patients = db.active_patients().select(F.col("id").alias("paciente_id"))
-    w = Window.partitionBy("paciente_id").orderBy(F.desc("fecha"), F.desc("registro_id"))
-    visits = db.registros.select(F.col("id").alias("registro_id"), "paciente_id", "fecha") \
-        .join(patients, "paciente_id", "left_semi") \
-        .withColumn("visit_rank", F.row_number().over(w))
+    visits = rank_within(
+        db.registros.select(F.col("id").alias("registro_id"), "paciente_id", "fecha")
+        .join(patients, "paciente_id", "left_semi"),
+        ["paciente_id"], [F.col("fecha").desc_nulls_last(), F.desc("registro_id")], "visit_rank")
     meds = db.medicamentos.select(F.col("id").alias("medicamento_id"), "tratamiento_id",
                                   F.col("nombre").alias("medicamento"))
     return (patients.join(visits, "paciente_id", "left")
