@@ -447,3 +447,76 @@ def add_diagnoses(db: HealthData, requests: DataFrame) -> tuple[DataFrame, DataF
         "disponibilidad", "es_oficial", F.lit(None).cast("timestamp_ntz").alias("created_at"))
     report = new_lines.select("registro_id", "lote", "seq", "pos", "codigo", "patologia_id")
     return report, new_lines.drop("lote", "seq", "pos", "codigo"), new_meds, rejected
+
+
+# Referential actions of the registry schema: for each parent table, the
+# child tables that reference it, the referencing column and the action taken
+# when a parent row is deleted.
+ON_DELETE = {
+    "pacientes": [("registros", "paciente_id", "restrict"),
+                  ("registro_vacunacion", "paciente_id", "cascade"),
+                  ("paciente_discapacidades", "paciente_id", "cascade"),
+                  ("alerta_eventos", "paciente_id", "set_null")],
+    "registros": [("tratamientos", "registro_id", "cascade")],
+    "tratamientos": [("medicamentos", "tratamiento_id", "cascade")],
+    "patologias_cie10": [("tratamientos", "patologia_id", "restrict")],
+    "categorias_cie10": [("patologias_cie10", "categoria_id", "set_null")],
+    "sectores": [("pacientes", "sector_id", "set_null")],
+    "cat_vacunas_mpps": [("registro_vacunacion", "vacuna_id", "restrict")],
+}
+
+
+def _deletable(db: HealthData, table: str, ids: DataFrame) -> DataFrame:
+    """Requested ids of ``table`` that exist and no restricting child row references."""
+    keep = db.table(table).select("id").join(ids.select("id").distinct(), "id", "left_semi")
+    for child, col, action in ON_DELETE.get(table, []):
+        if action == "restrict":
+            used = db.table(child).select(F.col(col).alias("id")).filter(F.col("id").isNotNull())
+            keep = keep.join(used, "id", "left_anti")
+    return keep
+
+
+def delete_rows(db: HealthData, table: str, ids: DataFrame) -> tuple[HealthData, DataFrame]:
+    """Delete rows of ``table`` by id, applying cascade, set-null and restrict rules.
+
+    A row referenced by a restricting child stays. Cascades follow the chain
+    (a visit takes its lines, a line takes its prescriptions); set-null
+    children keep their rows with the reference cleared. Every step is a
+    ``left_anti`` or left join on the key. Returns the next bundle and a
+    report of rows removed or cleared per table.
+    """
+    gone = {table: _deletable(db, table, ids)}
+    cleared: dict[str, DataFrame] = {}
+    pending = [table]
+    while pending:
+        parent = pending.pop(0)
+        for child, col, action in ON_DELETE.get(parent, []):
+            hit = db.table(child).join(gone[parent].withColumnRenamed("id", col), col, "left_semi").select("id")
+            if action == "cascade":
+                gone[child] = hit if child not in gone else gone[child].unionByName(hit).distinct()
+                pending.append(child)
+            elif action == "set_null":
+                cleared[child] = db.table(child).join(gone[parent].withColumnRenamed("id", col), col, "left_semi")
+    frames = {}
+    for name, removed in gone.items():
+        frames[name] = db.table(name).join(removed, "id", "left_anti")
+    for name, _ in cleared.items():
+        refs = [(col, gone[parent]) for parent, rules in ON_DELETE.items() if parent in gone
+                for child, col, action in rules if child == name and action == "set_null"]
+        base = frames.get(name, db.table(name))
+        for col, removed in refs:
+            flag = removed.select(F.col("id").alias(col), F.lit(True).alias("_null"))
+            base = base.join(flag, col, "left").select(
+                *[F.when(F.col("_null"), F.lit(None).cast(base.schema[c].dataType)).otherwise(F.col(c)).alias(c)
+                  if c == col else F.col(c) for c in db.table(name).columns])
+        frames[name] = base
+    report = None
+    for name, removed in gone.items():
+        part = removed.agg(F.count(F.lit(1)).alias("filas")).select(
+            F.lit(name).alias("tabla"), F.lit("borradas").alias("accion"), "filas")
+        report = part if report is None else report.unionByName(part)
+    for name, rows in cleared.items():
+        part = rows.agg(F.count(F.lit(1)).alias("filas")).select(
+            F.lit(name).alias("tabla"), F.lit("referencia_nula").alias("accion"), "filas")
+        report = report.unionByName(part)
+    return db.replace(**frames), report

@@ -89,6 +89,22 @@ class HealthData:
         return self.pacientes.filter(F.col("activo"))
 
 
+def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[str, str],
+                    partitions: int = 64, key: str = "id") -> DataFrame:
+    """Partitioned read of one table of the live operational database.
+
+    The key's bounds come from one small query; Spark then issues
+    ``partitions`` range queries on ``key`` in parallel. Columns are cast to
+    the declared schema, so the result is interchangeable with a Parquet read.
+    """
+    bounds = spark.read.jdbc(url, f"(SELECT min({key}) AS lo, max({key}) AS hi FROM {name}) b",
+                             properties=properties).first()
+    lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0)
+    raw = spark.read.jdbc(url, name, column=key, lowerBound=int(lo), upperBound=int(hi) + 1,
+                          numPartitions=partitions, properties=properties)
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+
+
 def open_dataset(spark: SparkSession, root: str) -> HealthData:
     """Bundle over the tables stored in ``root`` (one Parquet file per table)."""
     return HealthData(spark, root)
@@ -131,5 +147,5 @@ def load_report(db: HealthData) -> DataFrame:
     return out
 
 
-__all__ = ["HealthData", "open_dataset", "read_table", "with_defaults", "table_path",
+__all__ = ["HealthData", "open_dataset", "read_table", "read_jdbc_table", "with_defaults", "table_path",
            "bounded_broadcast", "load_report", "CATALOGS", "MAX_BROADCAST_ROWS"]

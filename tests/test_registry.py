@@ -86,3 +86,27 @@ def test_deactivate_outcomes(spark):
     assert states == {1: False, 2: False, 3: True}
     logged = audit.collect()
     assert [(r["paciente_id"], r["operacion"]) for r in logged] == [(1, "UPDATE")]
+
+
+def test_delete_rows_cascades_and_restricts(spark, small_dir):
+    db = open_dataset(spark, small_dir)
+    some_visits = db.registros.orderBy("id").limit(5).select("id")
+    after, report = reg.delete_rows(db, "registros", some_visits)
+    got = {(r["tabla"], r["accion"]): r["filas"] for r in report.collect()}
+    lines = db.tratamientos.join(some_visits.withColumnRenamed("id", "registro_id"), "registro_id", "left_semi")
+    meds = db.medicamentos.join(lines.select(F.col("id").alias("tratamiento_id")), "tratamiento_id", "left_semi")
+    assert got[("registros", "borradas")] == 5
+    assert got[("tratamientos", "borradas")] == lines.count()
+    assert got[("medicamentos", "borradas")] == meds.count()
+    assert after.registros.count() == db.registros.count() - 5
+    assert after.medicamentos.count() == db.medicamentos.count() - meds.count()
+    # A code used by any line is restricted; an unused one goes.
+    used = db.tratamientos.select(F.col("patologia_id").alias("id")).distinct()
+    unused = db.patologias_cie10.select("id").join(used, "id", "left_anti").limit(3)
+    both = used.limit(2).unionByName(unused)
+    after, _ = reg.delete_rows(db, "patologias_cie10", both)
+    assert after.patologias_cie10.count() == db.patologias_cie10.count() - unused.count()
+    # Deleting a sector clears the patients' reference and keeps the patients.
+    after, report = reg.delete_rows(db, "sectores", db.sectores.filter("id = 3").select("id"))
+    assert after.pacientes.count() == db.pacientes.count()
+    assert after.pacientes.filter("sector_id = 3").count() == 0
