@@ -23,7 +23,7 @@ from sanitas.functions.text import digits_only, trimmed
 from sanitas.operators.keys import next_id, positions
 from sanitas.sources.documents import (DOCUMENT_ORDER, birth_date_and_origin, blank_certificate, national_id,
                                        with_document_fields)
-from sanitas.sources.tables import HealthData
+from sanitas.sources.tables import HealthData, bounded_broadcast
 
 # Code every unknown, missing or malformed diagnosis falls back to.
 FALLBACK_CODE = "Z00.0"
@@ -164,15 +164,21 @@ def resolve_sectors(docs: DataFrame, sectors: DataFrame, mode: str = "exacto") -
         "lote", "seq", "sector", "sector_id")
 
 
-def stored_ids(patients: DataFrame, active_only: bool = False) -> DataFrame:
+def stored_ids(patients: DataFrame, active_only: bool = False, refs: DataFrame | None = None) -> DataFrame:
     """Lowest patient id per digits-only national ID: ``ref, paciente_id``.
 
     Pre-aggregated per ID, so a repeated ID never multiplies document rows.
+    With ``refs`` (a ``ref`` column of wanted IDs, typically one batch's) the
+    registry is first semi-joined to them, broadcast when their count is
+    within bounds, so only matching patients are shuffled.
     """
     rows = patients.filter(F.col("activo")) if active_only else patients
-    return rows.filter(F.col("cedula").isNotNull() & (F.col("cedula") != NO_ID)).groupBy(
-        digits_only(F.col("cedula")).alias("ref")).agg(F.min("id").alias("paciente_id")) \
-        .filter(F.col("ref").isNotNull())
+    rows = rows.filter(F.col("cedula").isNotNull() & (F.col("cedula") != NO_ID)) \
+        .select("id", digits_only(F.col("cedula")).alias("ref"))
+    if refs is not None:
+        wanted = bounded_broadcast(refs.select("ref").filter(F.col("ref").isNotNull()).distinct())
+        rows = rows.join(wanted, "ref", "left_semi")
+    return rows.groupBy("ref").agg(F.min("id").alias("paciente_id")).filter(F.col("ref").isNotNull())
 
 
 def resolve_patient_refs(docs: DataFrame, patients: DataFrame) -> DataFrame:
@@ -455,11 +461,15 @@ def first_claims(docs: DataFrame, stored_codes: DataFrame) -> DataFrame:
 
     A code is taken when it is stored, or when an earlier document (by
     ``pos``) carries it. Decided by one aggregate per code, not a window, so
-    a code repeated many times costs one group.
+    a code repeated many times costs one group. Stored codes are probed only
+    for the batch's own codes (a size-checked broadcast semi-join), so the
+    visit table is filtered in place instead of shuffled whole.
     """
-    firsts = docs.filter(F.col("doc_codigo").isNotNull()).groupBy("doc_codigo").agg(
-        F.min("pos").alias("first_pos"))
-    taken = stored_codes.select(F.col("codigo").alias("doc_codigo")).distinct().withColumn("stored", F.lit(True))
+    coded = docs.filter(F.col("doc_codigo").isNotNull())
+    firsts = coded.groupBy("doc_codigo").agg(F.min("pos").alias("first_pos"))
+    wanted = bounded_broadcast(coded.select("doc_codigo").distinct())
+    taken = stored_codes.select(F.col("codigo").alias("doc_codigo")).join(wanted, "doc_codigo", "left_semi") \
+        .distinct().withColumn("stored", F.lit(True))
     return docs.join(firsts, "doc_codigo", "left").join(taken, "doc_codigo", "left").withColumn(
         "codigo_repetido", F.col("doc_codigo").isNotNull()
         & (F.coalesce("stored", F.lit(False)) | (F.col("pos") != F.col("first_pos"))))
@@ -576,9 +586,13 @@ def _minor_groups(docs: DataFrame, patients: DataFrame) -> DataFrame:
     ka = _name_key(F.col("paciente.apellido"))
     rows = docs.select("*", kn.alias("kn"), ka.alias("ka"), F.trunc("nacimiento", "month").alias("km"),
                        F.when(kn.isNull() | ka.isNull(), F.col("pos")).alias("solo"))
-    candidates = patients.filter(F.col("cedula").isNull() | (F.col("cedula") == NO_ID)).groupBy(
-        _name_key(F.col("nombre")).alias("kn"), _name_key(F.col("apellido")).alias("ka"),
-        F.trunc(F.col("fecha_nacimiento"), "month").alias("km")).agg(
+    wanted = bounded_broadcast(rows.select("kn", "ka", "km").filter(
+        F.col("kn").isNotNull() & F.col("ka").isNotNull()).distinct())
+    stored = patients.filter(F.col("cedula").isNull() | (F.col("cedula") == NO_ID)).select(
+        "id", "cedula_representante", _name_key(F.col("nombre")).alias("kn"),
+        _name_key(F.col("apellido")).alias("ka"), F.trunc(F.col("fecha_nacimiento"), "month").alias("km")) \
+        .join(wanted, ["kn", "ka", "km"], "left_semi")
+    candidates = stored.groupBy("kn", "ka", "km").agg(
         F.min_by(F.struct(F.col("id").alias("match_id"),
                           digits_only(F.col("cedula_representante")).alias("match_g")), F.col("id")).alias("c"))
     return rows.join(candidates, ["kn", "ka", "km"], "left").select(
@@ -622,7 +636,8 @@ def ingest_visits(db: HealthData, docs: DataFrame, now=None) -> IngestResult:
     # Documents with national ID: lowest stored id with that ID, else a new one.
     adults = d.filter(F.col("doc_cedula").isNotNull()).withColumn("conflicto", F.lit(False))
     first_ok = adults.filter("pre_ok").groupBy("doc_cedula").agg(F.min("pos").alias("creator_pos"))
-    adults = adults.join(stored_ids(db.pacientes).withColumnRenamed("ref", "doc_cedula")
+    refs = adults.select(F.col("doc_cedula").alias("ref"))
+    adults = adults.join(stored_ids(db.pacientes, refs=refs).withColumnRenamed("ref", "doc_cedula")
                          .withColumnRenamed("paciente_id", "match_id"), "doc_cedula", "left") \
         .join(first_ok, "doc_cedula", "left").crossJoin(base) \
         .withColumn("pid", F.coalesce(F.col("match_id"), F.col("p_base") + F.col("creator_pos")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sanitas.functions.dates import midnight_days_before
 from sanitas.functions.text import fold_accents
 from sanitas.operators.common import top_k
-from sanitas.sources.tables import HealthData
+from sanitas.sources.tables import HealthData, bounded_broadcast
 
 DEFAULT_AS_OF = "2025-12-31"
 
@@ -92,16 +92,26 @@ def surveillance_feed(db: HealthData, as_of=DEFAULT_AS_OF, lapsed_k: int | None
                                              "titulo", "mensaje")
 
 
-def flag_chronic(db: HealthData, codes=CHRONIC_CODES) -> DataFrame:
-    """Every patient with ``tiene_cronica``: ever diagnosed with one of ``codes``."""
+def flag_chronic(db: HealthData, codes=CHRONIC_CODES, patients: DataFrame | None = None) -> DataFrame:
+    """``tiene_cronica`` per patient: ever diagnosed with one of ``codes``.
+
+    ``patients`` (an ``id`` column) restricts the work to those patients:
+    their visits are found first through a size-checked broadcast, so a page
+    of search results does not scan every visit's patient.
+    """
     ids = db.catalog("patologias_cie10").filter(F.col("codigo").isin(list(codes))) \
         .select(F.col("id").alias("patologia_id"))
     lines = db.tratamientos.select("registro_id", "patologia_id").join(F.broadcast(ids), "patologia_id",
                                                                        "left_semi")
     visits = db.registros.select(F.col("id").alias("registro_id"), "paciente_id")
+    people = db.pacientes.select("id")
+    if patients is not None:
+        wanted = bounded_broadcast(patients.select("id").distinct())
+        people = people.join(wanted, "id", "left_semi")
+        visits = visits.join(wanted.withColumnRenamed("id", "paciente_id"), "paciente_id", "left_semi")
     chronic = visits.join(lines.select("registro_id").distinct(), "registro_id", "left_semi") \
         .select(F.col("paciente_id").alias("id")).distinct().withColumn("flag", F.lit(True))
-    return db.pacientes.select("id").join(chronic, "id", "left").select(
+    return people.join(chronic, "id", "left").select(
         "id", F.coalesce("flag", F.lit(False)).alias("tiene_cronica"))
 
 
