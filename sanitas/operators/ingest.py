@@ -164,7 +164,8 @@ def resolve_sectors(docs: DataFrame, sectors: DataFrame, mode: str = "exacto") -
         "lote", "seq", "sector", "sector_id")
 
 
-def stored_ids(patients: DataFrame, active_only: bool = False, refs: DataFrame | None = None) -> DataFrame:
+def stored_ids(patients: DataFrame, active_only: bool = False, refs: DataFrame | None = None,
+               refs_bound: int | None = None) -> DataFrame:
     """Lowest patient id per digits-only national ID: ``ref, paciente_id``.
 
     Pre-aggregated per ID, so a repeated ID never multiplies document rows.
@@ -176,7 +177,8 @@ def stored_ids(patients: DataFrame, active_only: bool = False, refs: DataFrame |
     rows = rows.filter(F.col("cedula").isNotNull() & (F.col("cedula") != NO_ID)) \
         .select("id", digits_only(F.col("cedula")).alias("ref"))
     if refs is not None:
-        wanted = bounded_broadcast(refs.select("ref").filter(F.col("ref").isNotNull()).distinct())
+        wanted = bounded_broadcast(refs.select("ref").filter(F.col("ref").isNotNull()).distinct(),
+                                   bound=refs_bound)
         rows = rows.join(wanted, "ref", "left_semi")
     return rows.groupBy("ref").agg(F.min("id").alias("paciente_id")).filter(F.col("ref").isNotNull())
 
@@ -456,7 +458,7 @@ def generated_code(fecha: Column, visit_id: Column) -> Column:
                     F.lpad(F.hex(visit_id), VISIT_CODE_HEX_DIGITS, "0"))
 
 
-def first_claims(docs: DataFrame, stored_codes: DataFrame) -> DataFrame:
+def first_claims(docs: DataFrame, stored_codes: DataFrame, docs_bound: int | None = None) -> DataFrame:
     """Per document, whether its trimmed code is already taken.
 
     A code is taken when it is stored, or when an earlier document (by
@@ -467,7 +469,7 @@ def first_claims(docs: DataFrame, stored_codes: DataFrame) -> DataFrame:
     """
     coded = docs.filter(F.col("doc_codigo").isNotNull())
     firsts = coded.groupBy("doc_codigo").agg(F.min("pos").alias("first_pos"))
-    wanted = bounded_broadcast(coded.select("doc_codigo").distinct())
+    wanted = bounded_broadcast(coded.select("doc_codigo").distinct(), bound=docs_bound)
     taken = stored_codes.select(F.col("codigo").alias("doc_codigo")).join(wanted, "doc_codigo", "left_semi") \
         .distinct().withColumn("stored", F.lit(True))
     return docs.join(firsts, "doc_codigo", "left").join(taken, "doc_codigo", "left").withColumn(
@@ -576,7 +578,7 @@ def prepare_documents(docs: DataFrame) -> DataFrame:
     return positions(with_document_fields(docs), DOCUMENT_ORDER)
 
 
-def _minor_groups(docs: DataFrame, patients: DataFrame) -> DataFrame:
+def _minor_groups(docs: DataFrame, patients: DataFrame, docs_bound: int | None = None) -> DataFrame:
     """Resolution of documents without national ID by name and birth month.
 
     Returns per document: ``match_id``/``match_g`` of the stored candidate
@@ -587,7 +589,7 @@ def _minor_groups(docs: DataFrame, patients: DataFrame) -> DataFrame:
     rows = docs.select("*", kn.alias("kn"), ka.alias("ka"), F.trunc("nacimiento", "month").alias("km"),
                        F.when(kn.isNull() | ka.isNull(), F.col("pos")).alias("solo"))
     wanted = bounded_broadcast(rows.select("kn", "ka", "km").filter(
-        F.col("kn").isNotNull() & F.col("ka").isNotNull()).distinct())
+        F.col("kn").isNotNull() & F.col("ka").isNotNull()).distinct(), bound=docs_bound)
     stored = patients.filter(F.col("cedula").isNull() | (F.col("cedula") == NO_ID)).select(
         "id", "cedula_representante", _name_key(F.col("nombre")).alias("kn"),
         _name_key(F.col("apellido")).alias("ka"), F.trunc(F.col("fecha_nacimiento"), "month").alias("km")) \
@@ -609,16 +611,17 @@ def ingest_visits(db: HealthData, docs: DataFrame, now=None) -> IngestResult:
     resolve or create their patient, then write the visit, its diagnosis
     lines, prescriptions and, when sent, the patient's disability set.
     """
-    ts = F.col("recibido_en") if now is None else F.lit(now).cast("timestamp_ntz")
+    # The batch's size bounds every key set derived from it (one footer read).
+    n_docs = docs.count()
     lookup = F.broadcast(sector_lookup(db.catalog("sectores"), "exacto"))
     d = docs.withColumn("g", digits_only(F.col("guardian")))
     d = d.join(lookup, d["paciente.sector"] == lookup["clave"], "left").drop("clave") \
         .withColumnRenamed("sector_id", "sector_in")
-    d = first_claims(d, db.registros)
+    d = first_claims(d, db.registros, n_docs)
     d = d.withColumn("pre_ok", ~F.col("cert_invalido") & ~F.col("codigo_repetido"))
 
     # Children without national ID: stored match, or the group's first accepted document creates them.
-    minors = _minor_groups(d.filter(F.col("doc_cedula").isNull()), db.pacientes)
+    minors = _minor_groups(d.filter(F.col("doc_cedula").isNull()), db.pacientes, n_docs)
     group = ["kn", "ka", "km", "solo"]
     creators = minors.filter(F.col("pre_ok") & F.col("match_id").isNull()).groupBy(*group).agg(
         F.min_by(F.struct(F.col("pos").alias("creator_pos"), F.col("g").alias("creator_g")), F.col("pos")).alias("cr"))
@@ -637,7 +640,7 @@ def ingest_visits(db: HealthData, docs: DataFrame, now=None) -> IngestResult:
     adults = d.filter(F.col("doc_cedula").isNotNull()).withColumn("conflicto", F.lit(False))
     first_ok = adults.filter("pre_ok").groupBy("doc_cedula").agg(F.min("pos").alias("creator_pos"))
     refs = adults.select(F.col("doc_cedula").alias("ref"))
-    adults = adults.join(stored_ids(db.pacientes, refs=refs).withColumnRenamed("ref", "doc_cedula")
+    adults = adults.join(stored_ids(db.pacientes, refs=refs, refs_bound=n_docs).withColumnRenamed("ref", "doc_cedula")
                          .withColumnRenamed("paciente_id", "match_id"), "doc_cedula", "left") \
         .join(first_ok, "doc_cedula", "left").crossJoin(base) \
         .withColumn("pid", F.coalesce(F.col("match_id"), F.col("p_base") + F.col("creator_pos")))

@@ -92,7 +92,8 @@ def surveillance_feed(db: HealthData, as_of=DEFAULT_AS_OF, lapsed_k: int | None
                                              "titulo", "mensaje")
 
 
-def flag_chronic(db: HealthData, codes=CHRONIC_CODES, patients: DataFrame | None = None) -> DataFrame:
+def flag_chronic(db: HealthData, codes=CHRONIC_CODES, patients: DataFrame | None = None,
+                 patients_bound: int | None = None) -> DataFrame:
     """``tiene_cronica`` per patient: ever diagnosed with one of ``codes``.
 
     ``patients`` (an ``id`` column) restricts the work to those patients:
@@ -106,7 +107,7 @@ def flag_chronic(db: HealthData, codes=CHRONIC_CODES, patients: DataFrame | None
     visits = db.registros.select(F.col("id").alias("registro_id"), "paciente_id")
     people = db.pacientes.select("id")
     if patients is not None:
-        wanted = bounded_broadcast(patients.select("id").distinct())
+        wanted = bounded_broadcast(patients.select("id").distinct(), bound=patients_bound)
         people = people.join(wanted, "id", "left_semi")
         visits = visits.join(wanted.withColumnRenamed("id", "paciente_id"), "paciente_id", "left_semi")
     chronic = visits.join(lines.select("registro_id").distinct(), "registro_id", "left_semi") \

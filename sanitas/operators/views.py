@@ -58,7 +58,7 @@ def search_patients(db: HealthData, term: str = "ar", as_of=DEFAULT_AS_OF,
     page = db.active_patients().filter(hit).orderBy(*order).offset(offset).limit(limit)
     w = Window.orderBy(*order)
     page = page.withColumn("rank", (F.row_number().over(w) + offset).cast("int"))
-    chronic = flag_chronic(db, patients=page.select("id"))
+    chronic = flag_chronic(db, patients=page.select("id"), patients_bound=limit)
     return (page.join(F.broadcast(_sector_names(db)), "sector_id", "left")
             .join(chronic, "id", "left")
             .select("rank", "id", "cedula", "nombre", "apellido", "sector",

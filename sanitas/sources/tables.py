@@ -110,13 +110,18 @@ def open_dataset(spark: SparkSession, root: str) -> HealthData:
     return HealthData(spark, root)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      bound: int | None = None) -> DataFrame:
     """Broadcast ``df`` only if it holds at most ``max_rows`` rows.
 
     For small derived frames (a request list, a seed catalog) whose size is
-    not known in advance. ``limit(max_rows + 1)`` bounds the cost of the check.
+    not known in advance. ``bound`` is an upper bound already known to the
+    caller (for instance the row count of the batch the frame derives from);
+    when given, no extra job runs. Otherwise ``limit(max_rows + 1)`` bounds
+    the cost of counting.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    size = bound if bound is not None else df.limit(max_rows + 1).count()
+    if size <= max_rows:
         return F.broadcast(df)
     return df
 
