@@ -312,19 +312,26 @@ def pathology_share(db: HealthData, period: Period = Period()) -> DataFrame:
         (F.lit(100.0) * F.col("pacientes") / F.col("all_patients")).alias("pct_pacientes"))
 
 
-def approx_sector_month_patients(db: HealthData, rsd: float = 0.01) -> DataFrame:
-    """Visits and HyperLogLog++ distinct patients per (sector, month).
-
-    ``rsd`` is the sketch's relative standard deviation; 0.01 keeps every
-    estimate well within 5% of the exact count while each group carries a
-    fixed-size sketch instead of a set of ids through the shuffle.
+def approx_sector_month_patients(db: HealthData, lg_config_k: int = 14, with_sketch: bool = False) -> DataFrame:
+    """Visits and sketch-estimated distinct patients per (sector, month).
+
+    Each group keeps an HLL sketch (Apache DataSketches, ``2^lg_config_k``
+    buckets, at most a few KB) instead of a set of ids. The sketch is exact
+    while a group is small (it stores coupons until it switches to buckets)
+    and has about 0.8% relative standard error at ``lg_config_k=14`` once
+    large, so every estimate stays well within 5%. With ``with_sketch`` the
+    binary sketch is returned too: sketches merge (``hll_union_agg``), so
+    quarters, years or districts roll up without rescanning visits.
     """
     visits = db.registros.select("paciente_id", month_start(F.col("fecha")).alias("mes"))
     sectors = db.pacientes.select(F.col("id").alias("paciente_id"), "sector_id")
-    return (visits.join(sectors, "paciente_id", "left")
-            .groupBy("sector_id", "mes")
-            .agg(F.count(F.lit(1)).alias("visitas"),
-                 F.approx_count_distinct("paciente_id", rsd).cast("double").alias("pacientes_estimados")))
+    grouped = (visits.join(sectors, "paciente_id", "left")
+               .groupBy("sector_id", "mes")
+               .agg(F.count(F.lit(1)).alias("visitas"),
+                    F.hll_sketch_agg("paciente_id", lg_config_k).alias("sketch")))
+    out = grouped.withColumn("pacientes_estimados", F.hll_sketch_estimate("sketch").cast("double"))
+    cols = ["sector_id", "mes", "visitas", "pacientes_estimados"] + (["sketch"] if with_sketch else [])
+    return out.select(*cols)
 
 
 def medication_gaps(db: HealthData, k: int = 10) -> DataFrame:

@@ -388,19 +388,23 @@ def upsert_unidentified_patients(db: HealthData, docs: DataFrame) -> DataFrame:
     groups = rows.groupBy(*key).agg(
         F.min(o).alias("first"),
         _first(F.col("guardian"), F.when(F.col("guardian").isNotNull(), o)).alias("g_first"),
-        F.collect_set("guardian").alias("gs"))
+        F.min("guardian").alias("g_min"), F.max("guardian").alias("g_max"))
     stored = db.active_patients().groupBy("nombre", "apellido", "fecha_nacimiento").agg(
         F.min_by(F.struct(F.col("id"), digits_only(F.col("cedula_representante")).alias("g")),
                  F.col("id")).alias("s"))
     joined = groups.join(stored, key, "left")
-    all_g = F.array_distinct(F.array_compact(F.concat(F.array(F.col("s.g")), F.col("gs"))))
+    # Two different guardians exist exactly when the smallest and largest
+    # non-NULL guardian of the group (stored one included) differ; min and max
+    # keep the state per group constant however many records it has.
+    g_low = F.least(F.col("g_min"), F.col("s.g"))
+    g_high = F.greatest(F.col("g_max"), F.col("s.g"))
     base = next_id(db.pacientes)
     new_keys = positions(joined.filter(F.col("s").isNull()).select(
         *key, F.col("first.recibido_en").alias("r"), F.col("first.lote").alias("l"),
         F.col("first.seq").alias("q")), ["r", "l", "q"], "npos").crossJoin(base) \
         .select(*[F.col(k).alias(f"n_{k}") for k in key], (F.col("base") + F.col("npos")).alias("nuevo_id"))
     out = joined.join(new_keys, [F.col(k).eqNullSafe(F.col(f"n_{k}")) for k in key], "left")
-    rejected = F.size(all_g) > 1
+    rejected = F.coalesce(g_low != g_high, F.lit(False))
     return out.select(
         *key,
         F.coalesce(F.col("s.id"), F.when(~rejected, F.col("nuevo_id"))).alias("paciente_id"),

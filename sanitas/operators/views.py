@@ -104,11 +104,16 @@ def history_rows(db: HealthData) -> DataFrame:
         ["paciente_id"], [F.col("fecha").desc_nulls_last(), F.desc("registro_id")], "visit_rank")
     meds = db.medicamentos.select(F.col("id").alias("medicamento_id"), "tratamiento_id",
                                   F.col("nombre").alias("medicamento"))
-    return (patients.join(visits, "paciente_id", "left")
-            .join(_classified_lines(db), "registro_id", "left")
-            .join(meds, "tratamiento_id", "left")
-            .select("paciente_id", "registro_id", "fecha", "visit_rank", "tratamiento_id",
-                    "codigo", "patologia", "categoria", "medicamento_id", "medicamento"))
+    cols = ["paciente_id", "registro_id", "fecha", "visit_rank", "tratamiento_id",
+            "codigo", "patologia", "categoria", "medicamento_id", "medicamento"]
+    seen = (visits.join(_classified_lines(db), "registro_id", "left")
+            .join(meds, "tratamiento_id", "left").select(*cols))
+    # Patients without visits are added by an anti-join rather than a left join
+    # from patients, so visits stay on the side adaptive execution can split
+    # when one patient holds a large share of them.
+    unseen = patients.join(visits.select("paciente_id"), "paciente_id", "left_anti")
+    return seen.unionByName(unseen.select(
+        "paciente_id", *[F.lit(None).cast(seen.schema[c].dataType).alias(c) for c in cols[1:]]))
 
 
 def nested_histories(db: HealthData) -> DataFrame:

@@ -47,3 +47,17 @@ CASES = [
 def test_report_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), duckdb_over(folder), sql)
+
+
+@pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
+def test_approx_distinct_patients_within_five_percent(spark, request, which):
+    folder = request.getfixturevalue(which)
+    con = duckdb_over(folder)
+    exact = {(r[0], str(r[1])): r[2] for r in con.execute(
+        "SELECT p.sector_id, CAST(date_trunc('month', r.fecha) AS DATE), count(DISTINCT r.paciente_id) "
+        "FROM registros r LEFT JOIN pacientes p ON p.id = r.paciente_id GROUP BY 1, 2").fetchall()}
+    got = R.approx_sector_month_patients_job(spark, folder).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        e = exact[(r["sector_id"], str(r["mes"]))]
+        assert abs(r["pacientes_estimados"] - e) <= 0.05 * e, (r, e)
