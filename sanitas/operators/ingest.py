@@ -286,15 +286,21 @@ def patient_image(prefix: str = "") -> Column:
 def audit_changes(before: DataFrame, after: DataFrame, touched: DataFrame, now) -> DataFrame:
     """One change-log row per touched patient id with old and new images.
 
-    ``touched`` lists ``id`` values written by a job. An id absent from
-    ``before`` is an INSERT; otherwise an UPDATE, even when nothing changed.
-    A soft delete is an UPDATE too.
+    ``touched`` lists ``id`` values written by a job (with a ``fecha`` column
+    when ``now`` is None). An id absent from ``before`` is an INSERT;
+    otherwise an UPDATE, even when nothing changed. A soft delete is an
+    UPDATE too.
     """
     old = before.join(touched, "id", "left_semi").select(
         "id", F.col("cedula").alias("old_cedula"), patient_image().alias("datos_anteriores"))
     new = after.join(touched, "id", "left_semi").select(
         "id", F.col("cedula").alias("new_cedula"), patient_image().alias("datos_nuevos"))
-    ts = F.lit(now).cast("timestamp_ntz") if not isinstance(now, Column) else now
+    if now is None:
+        # Time of the write per patient, carried by ``touched`` as ``fecha``.
+        new = new.join(touched.select("id", F.col("fecha").alias("_ts")), "id")
+        ts = F.col("_ts")
+    else:
+        ts = F.lit(now).cast("timestamp_ntz") if not isinstance(now, Column) else now
     return new.join(old, "id", "left").select(
         F.col("id").alias("paciente_id"),
         F.when(F.col("datos_anteriores").isNull(), F.col("new_cedula")).otherwise(F.col("old_cedula"))
@@ -559,7 +565,9 @@ class IngestResult:
 
     ``status`` has one row per input document; the table frames are the next
     versions (``pacientes``, ``paciente_discapacidades``) or the rows to append
-    (``registros``, ``tratamientos``, ``medicamentos``).
+    (``registros``, ``tratamientos``, ``medicamentos``). The change frames
+    carry only what this run wrote: inserted or updated patient rows, the
+    patients whose disability set was replaced, and their new rows.
     """
 
     status: DataFrame
@@ -570,6 +578,9 @@ class IngestResult:
     paciente_discapacidades: DataFrame
     audit: DataFrame
     batches: DataFrame
+    patient_changes: DataFrame
+    disability_replaced: DataFrame
+    disability_rows: DataFrame
 
 
 def prepare_documents(docs: DataFrame) -> DataFrame:
@@ -706,9 +717,8 @@ def ingest_visits(db: HealthData, docs: DataFrame, now=None) -> IngestResult:
         F.when(by_id, F.coalesce("f_vig", F.lit(False))).otherwise(F.col("last_vig"))
         .alias("requiere_vigilancia_constante"))
     pacientes = _replace_rows(stored, updated, new)
-    touched = folded.select(F.col("pid").alias("id"))
-    audit_time = F.lit(now).cast("timestamp_ntz") if now is not None else F.current_timestamp().cast("timestamp_ntz")
-    audit = audit_changes(stored, pacientes, touched, audit_time)
+    touched = folded.select(F.col("pid").alias("id"), F.col("last_seen").alias("fecha"))
+    audit = audit_changes(stored, pacientes, touched, now)
 
     # Visits, diagnosis lines and prescriptions of accepted documents.
     r_base = next_id(db.registros).select(F.col("base").alias("r_base"))
@@ -747,7 +757,8 @@ def ingest_visits(db: HealthData, docs: DataFrame, now=None) -> IngestResult:
     fresh = disability_sets(winners, "paciente_id", ["pos", "recibido_en"]).crossJoin(F.broadcast(d_base)).select(
         "*", (F.col("d_base") + F.col("pos") * F.col("w_dis") + F.col("i")).alias("id"),
         F.col("recibido_en").alias("created_at"))
-    discapacidades = apply_disability_sets(db.paciente_discapacidades, winners.select("paciente_id"), fresh)
+    replaced = winners.select("paciente_id").distinct()
+    discapacidades = apply_disability_sets(db.paciente_discapacidades, replaced, fresh)
 
     motivo = (F.when(F.col("cert_invalido"), "certificado_sin_numero")
               .when(F.col("codigo_repetido"), "codigo_repetido")
@@ -759,4 +770,8 @@ def ingest_visits(db: HealthData, docs: DataFrame, now=None) -> IngestResult:
     batches = resolved.groupBy("lote").agg(
         F.count(F.lit(1)).alias("recibidos"), F.count_if("aceptado").alias("aceptados"),
         F.count_if(~F.col("aceptado")).alias("rechazados"))
-    return IngestResult(status, pacientes, registros, tratamientos, medicamentos, discapacidades, audit, batches)
+    changes = updated.select(*PATIENT_COLUMNS).unionByName(new.select(*PATIENT_COLUMNS))
+    cols = ["id", "paciente_id", "discapacidad_id", "posee_certificado_conapdis", "numero_certificado",
+            "observaciones", "created_at"]
+    return IngestResult(status, pacientes, registros, tratamientos, medicamentos, discapacidades, audit, batches,
+                        changes, replaced, fresh.select(*cols))

@@ -4,9 +4,18 @@ Each micro-batch runs the batch ingest against the registry version left by
 the committed micro-batches before it. Versions live below one output folder:
 
 * appended tables (visits, lines, prescriptions) as ``<tabla>_nuevos/batch_id=<n>``;
-* rewritten tables (patients, disabilities) as ``<tabla>/batch_id=<n>``;
+* patients as a change log ``pacientes_cambios/batch_id=<n>`` of inserted or
+  updated rows: the current row of a patient is its latest change, else the
+  stored row;
+* disabilities as replaced sets: ``discapacidades_reemplazos/batch_id=<n>``
+  (patients whose set was replaced) and ``discapacidades_filas/batch_id=<n>``
+  (their new rows): a patient's current set is the one of its latest
+  replacement, else the stored set;
 * ``estado/batch_id=<n>`` the per-document outcome, ``_versiones`` the commit log.
 
+Every write is append-only and proportional to the micro-batch, never to
+the registry.
+
 A micro-batch reads only versions with a smaller batch id and overwrites only
 its own ``batch_id`` folders, so a micro-batch replayed after a failure
 produces the same version again; the checkpoint makes the stream resume after
@@ -25,7 +34,6 @@ from sanitas.sources.schemas import SCHEMAS, VISIT_DOCUMENT
 from sanitas.sources.tables import HealthData
 from sanitas.streaming.common import BATCH_COL, run_available
 
-REWRITTEN = ["pacientes", "paciente_discapacidades"]
 APPENDED = ["registros", "tratamientos", "medicamentos"]
 
 STATUS_SCHEMA = T.StructType([
@@ -48,24 +56,38 @@ def _last_committed(spark: SparkSession, out: str, batch_id: int) -> int | None:
         return None
 
 
+def _log(spark: SparkSession, out: str, name: str, schema: T.StructType, last: int) -> DataFrame:
+    return spark.read.schema(_with_batch(schema)).parquet(f"{out}/{name}").filter(F.col(BATCH_COL) <= last)
+
+
+REPLACED_SCHEMA = T.StructType([T.StructField("paciente_id", T.LongType())])
+
+
 def registry_before(spark: SparkSession, base: HealthData, out: str, batch_id: int) -> HealthData:
     """The registry as committed by micro-batches with an id below ``batch_id``."""
     last = _last_committed(spark, out, batch_id)
     if last is None:
         return base
     frames = {}
-    for name in REWRITTEN:
-        frames[name] = spark.read.schema(_with_batch(SCHEMAS[name])).parquet(f"{out}/{name}") \
-            .filter(F.col(BATCH_COL) == last).drop(BATCH_COL)
+    changes = _log(spark, out, "pacientes_cambios", SCHEMAS["pacientes"], last)
+    latest = changes.groupBy("id").agg(F.max_by(F.struct(*[c for c in SCHEMAS["pacientes"].fieldNames()
+                                                           if c != "id"]), F.col(BATCH_COL)).alias("r"))
+    latest = latest.select("id", "r.*")
+    frames["pacientes"] = base.pacientes.join(latest.select("id"), "id", "left_anti").unionByName(latest)
+    replaced = _log(spark, out, "discapacidades_reemplazos", REPLACED_SCHEMA, last) \
+        .groupBy("paciente_id").agg(F.max(BATCH_COL).alias(BATCH_COL))
+    rows = _log(spark, out, "discapacidades_filas", SCHEMAS["paciente_discapacidades"], last) \
+        .join(replaced, ["paciente_id", BATCH_COL], "left_semi").drop(BATCH_COL)
+    frames["paciente_discapacidades"] = base.paciente_discapacidades.join(
+        replaced.select("paciente_id"), "paciente_id", "left_anti").unionByName(rows)
     for name in APPENDED:
-        added = spark.read.schema(_with_batch(SCHEMAS[name])).parquet(f"{out}/{name}_nuevos") \
-            .filter(F.col(BATCH_COL) <= last).drop(BATCH_COL)
+        added = _log(spark, out, f"{name}_nuevos", SCHEMAS[name], last).drop(BATCH_COL)
         frames[name] = base.table(name).unionByName(added)
     return base.replace(**frames)
 
 
 def apply_batch(spark: SparkSession, base: HealthData, out: str, docs: DataFrame, batch_id: int) -> None:
-    """Ingest one micro-batch of documents and commit its registry version."""
+    """Ingest one micro-batch of documents and commit its changes."""
     db = registry_before(spark, base, out, batch_id)
     part = f"{BATCH_COL}={batch_id}"
     prepared_path = f"{out}/_documentos/{part}"
@@ -73,9 +95,11 @@ def apply_batch(spark: SparkSession, base: HealthData, out: str, docs: DataFrame
     prepared.write.mode("overwrite").parquet(prepared_path)
     prepared = spark.read.schema(prepared.schema).parquet(prepared_path)
     result = ing.ingest_visits(db, prepared)
-    for name in REWRITTEN:
-        getattr(result, name).select(*SCHEMAS[name].fieldNames()).write.mode("overwrite") \
-            .parquet(f"{out}/{name}/{part}")
+    result.patient_changes.select(*SCHEMAS["pacientes"].fieldNames()).write.mode("overwrite") \
+        .parquet(f"{out}/pacientes_cambios/{part}")
+    result.disability_replaced.write.mode("overwrite").parquet(f"{out}/discapacidades_reemplazos/{part}")
+    result.disability_rows.select(*SCHEMAS["paciente_discapacidades"].fieldNames()).write.mode("overwrite") \
+        .parquet(f"{out}/discapacidades_filas/{part}")
     for name in APPENDED:
         getattr(result, name).select(*SCHEMAS[name].fieldNames()).write.mode("overwrite") \
             .parquet(f"{out}/{name}_nuevos/{part}")

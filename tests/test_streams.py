@@ -68,3 +68,19 @@ def test_visit_stream_with_restart_matches_batch(spark, small_dir):
     visits = spark.read.parquet(f"{root}/out/registros_nuevos")
     assert visits.count() == batch.filter("aceptado").count()
     assert visits.select("codigo").distinct().count() == visits.count()
+
+
+def test_visit_stream_registry_matches_batch_registry(spark, odd_dir):
+    db = open_dataset(spark, odd_dir)
+    docs = read_documents(spark, odd_dir)
+    root = new_output_dir(spark, "test-visit-stream-registry")
+    stage_arrivals(docs, "recibido_en", f"{root}/in", 3)
+    sv.run_visit_stream(spark, db, f"{root}/in", f"{root}/out")
+    streamed = sv.registry_before(spark, db, f"{root}/out", 10 ** 9)
+    batched, _ = D.run_ingest(spark, db, docs, new_output_dir(spark, "test-batch-registry"))
+    for name, key in [("pacientes", ["cedula", "nombre", "apellido", "sector_id", "activo"]),
+                      ("paciente_discapacidades", ["discapacidad_id", "posee_certificado_conapdis"]),
+                      ("registros", ["usuario_id", "fecha", "observaciones"])]:
+        a = streamed.table(name).select(*key)
+        b = batched.table(name).select(*key)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
