@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sanitas.functions.dates import midnight_days_before
+from sanitas.functions.dates import as_date, midnight_days_before
+from sanitas.functions.numbers import mean_1dp
 from sanitas.functions.text import fold_accents
 from sanitas.operators.common import top_k
 from sanitas.sources.tables import HealthData, bounded_broadcast
@@ -143,3 +144,23 @@ def suggest_codes(db: HealthData, k: int = 3) -> DataFrame:
     return (scores.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("registro_id", "rank", "codigo", "puntaje",
                     (F.col("puntaje") / F.col("n_words")).alias("confianza")))
+
+
+def lapsed_chronic_patients(db: HealthData, as_of=DEFAULT_AS_OF, days: int = 90) -> DataFrame:
+    """Chronic patients overdue for follow-up, per sector.
+
+    Active patients ever diagnosed with a chronic code (I10 or E11) whose
+    latest visit is before midnight ``days`` days before ``as_of``. One row
+    per sector of such patients (NULL for patients without sector):
+    ``pacientes`` and ``dias_promedio``, the mean days since their last visit
+    to ``as_of``, half-up to one decimal.
+    """
+    cutoff = midnight_days_before(as_of, days)
+    last = db.registros.groupBy("paciente_id").agg(F.max("fecha").alias("ultima")) \
+        .filter(F.col("ultima") < cutoff).withColumnRenamed("paciente_id", "id")
+    chronic = flag_chronic(db).filter("tiene_cronica").select("id")
+    people = db.active_patients().select("id", "sector_id").join(chronic, "id", "left_semi")
+    lapsed = people.join(last, "id").select(
+        "sector_id", F.datediff(as_date(as_of), F.col("ultima").cast("date")).alias("dias"))
+    per = lapsed.groupBy("sector_id").agg(F.count(F.lit(1)).alias("pacientes"), F.sum("dias").alias("s"))
+    return per.select("sector_id", "pacientes", mean_1dp(F.col("s"), F.col("pacientes")).alias("dias_promedio"))

@@ -493,6 +493,22 @@ FROM pacientes p
 """
 
 
+def lapsed_chronic_patients_job(spark: SparkSession, path: str) -> DataFrame:
+    return surv.lapsed_chronic_patients(open_dataset(spark, path))
+
+
+LAPSED_CHRONIC_PATIENTS_SQL = f"""
+WITH c AS (SELECT DISTINCT r.paciente_id FROM registros r JOIN tratamientos t ON t.registro_id = r.id
+           JOIN patologias_cie10 pc ON pc.id = t.patologia_id WHERE pc.codigo IN ('I10', 'E11')),
+l AS (SELECT paciente_id, max(fecha) AS ultima FROM registros GROUP BY paciente_id
+      HAVING max(fecha) < TIMESTAMP '2025-10-02 00:00:00'),
+x AS (SELECT p.sector_id, date_diff('day', CAST(l.ultima AS DATE), DATE '2025-12-31') AS dias
+      FROM pacientes p JOIN l ON l.paciente_id = p.id WHERE p.activo AND p.id IN (SELECT paciente_id FROM c))
+SELECT sector_id, count(*) AS pacientes, {decimal_1dp('sum(dias)', 'count(*)')} AS dias_promedio
+FROM x GROUP BY sector_id
+"""
+
+
 def suggest_codes_job(spark: SparkSession, path: str) -> DataFrame:
     return surv.suggest_codes(open_dataset(spark, path))
 

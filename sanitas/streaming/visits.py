@@ -31,7 +31,8 @@ from pyspark.sql import types as T
 
 from sanitas.operators import ingest as ing
 from sanitas.sources.schemas import SCHEMAS, VISIT_DOCUMENT
-from sanitas.sources.tables import HealthData
+from sanitas.sources.sinks import write_table
+from sanitas.sources.tables import HealthData, open_dataset
 from sanitas.streaming.common import BATCH_COL, run_available
 
 APPENDED = ["registros", "tratamientos", "medicamentos"]
@@ -124,3 +125,16 @@ def run_visit_stream(spark: SparkSession, base: HealthData, source: str, out: st
 def stream_status(spark: SparkSession, out: str) -> DataFrame:
     """Per-document outcomes of every committed micro-batch."""
     return spark.read.schema(_with_batch(STATUS_SCHEMA)).parquet(f"{out}/estado").drop(BATCH_COL)
+
+
+def compact(spark: SparkSession, base: HealthData, out: str, target: str) -> HealthData:
+    """Fold every committed change log into whole tables under ``target``.
+
+    The result is a plain data folder (one Parquet file set per table) that
+    can serve as the base of a new stream, so reads of the current version
+    stop growing with the number of micro-batches.
+    """
+    current = registry_before(spark, base, out, 2 ** 62)
+    for name in ["pacientes", "paciente_discapacidades", *APPENDED]:
+        write_table(current.table(name), target, name)
+    return open_dataset(spark, target)

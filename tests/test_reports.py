@@ -39,6 +39,7 @@ CASES = [
     (R.surveillance_feed_job, R.SURVEILLANCE_FEED_SQL),
     (R.flag_chronic_job, R.FLAG_CHRONIC_SQL),
     (R.suggest_codes_job, R.SUGGEST_CODES_SQL),
+    (R.lapsed_chronic_patients_job, R.LAPSED_CHRONIC_PATIENTS_SQL),
 ]
 
 

@@ -76,7 +76,7 @@ def test_visit_stream_registry_matches_batch_registry(spark, odd_dir):
     root = new_output_dir(spark, "test-visit-stream-registry")
     stage_arrivals(docs, "recibido_en", f"{root}/in", 3)
     sv.run_visit_stream(spark, db, f"{root}/in", f"{root}/out")
-    streamed = sv.registry_before(spark, db, f"{root}/out", 10 ** 9)
+    streamed = sv.compact(spark, db, f"{root}/out", new_output_dir(spark, "test-compacted"))
     batched, _ = D.run_ingest(spark, db, docs, new_output_dir(spark, "test-batch-registry"))
     for name, key in [("pacientes", ["cedula", "nombre", "apellido", "sector_id", "activo"]),
                       ("paciente_discapacidades", ["discapacidad_id", "posee_certificado_conapdis"]),
