@@ -19,7 +19,7 @@ from sanitas.streaming import outbreaks as so
 from sanitas.streaming import visits as sv
 from sanitas.streaming.common import stage_arrivals
 
-ARRIVAL_CHUNKS = 4
+ARRIVAL_CHUNKS = 3
 
 
 def stream_alert_state_job(spark: SparkSession, path: str) -> DataFrame:

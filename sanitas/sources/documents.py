@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sanitas.functions.dates import as_date, parse_dmy_date, parse_iso_date, parse_visit_time
 from sanitas.functions.text import digits_only, trimmed
@@ -35,7 +36,6 @@ def read_document_json(spark: SparkSession, path: str) -> tuple[DataFrame, DataF
     quarantine frame with the raw text and a reason.
     """
     doc_fields = [f for f in VISIT_DOCUMENT.fields if f.name not in ("lote", "seq", "recibido_en", "usuario_id")]
-    from pyspark.sql import types as T
     batch = T.StructType([
         T.StructField("lote", T.StringType()), T.StructField("recibido_en", T.TimestampNTZType()),
         T.StructField("usuario_id", T.LongType()),
@@ -54,7 +54,7 @@ def read_document_json(spark: SparkSession, path: str) -> tuple[DataFrame, DataF
     return docs.select(*VISIT_DOCUMENT.fieldNames()), bad
 
 
-def national_id(docs_cols=None) -> Column:
+def national_id() -> Column:
     """Digits of ``paciente.cedula``, else of ``paciente_cedula``; NULL when none."""
     return F.coalesce(digits_only(F.col("paciente.cedula")), digits_only(F.col("paciente_cedula")))
 
