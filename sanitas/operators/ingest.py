@@ -133,9 +133,10 @@ def explode_medications(docs: DataFrame, keys: list[str] = ("lote", "seq")) -> D
 # ---------------------------------------------------------------- resolution
 
 
-def resolve_birth_dates(docs: DataFrame, as_of="2026-01-01") -> DataFrame:
-    """Birth date of each document's patient and the rule that gave it."""
-    birth, origin = birth_date_and_origin(as_of)
+def resolve_birth_dates(docs: DataFrame, as_of="2026-01-01", mode: str = "visita") -> DataFrame:
+    """Birth date of each document's patient and the rule that gave it (see
+    :func:`~sanitas.sources.documents.birth_date_and_origin` for the modes)."""
+    birth, origin = birth_date_and_origin(as_of, mode)
     return docs.filter(F.col("paciente").isNotNull()).select(
         "lote", "seq", birth.alias("fecha_nacimiento"), origin.alias("origen"))
 

@@ -153,15 +153,29 @@ def nested_histories(db: HealthData) -> DataFrame:
                    F.array().cast(f"array<{visit_type}>")).alias("visitas"))
 
 
-def list_visits(db: HealthData, limit: int = 50, offset: int = 0) -> DataFrame:
+def viewer_scope(visits: DataFrame, viewer: tuple[int, str] | None, own_role: str = "vocero") -> DataFrame:
+    """Visits a viewer ``(usuario_id, rol)`` may see: a field worker only their own."""
+    if viewer is None or viewer[1] != own_role:
+        return visits
+    return visits.filter(F.col("usuario_id") == F.lit(viewer[0]))
+
+
+def list_visits(db: HealthData, limit: int = 50, offset: int = 0, cedula: str | None = None,
+                viewer: tuple[int, str] | None = None) -> DataFrame:
     """A page of visits, newest first, with patient and headline diagnosis.
 
     The headline is the visit's lowest-id line; missing names read
-    ``Consulta General``. The page is cut first, so the line and catalog
-    lookups touch only the page's visits.
+    ``Consulta General``. ``cedula`` keeps one patient's visits (matched on
+    the stored national ID); ``viewer`` applies the field-worker scope. The
+    page is cut first, so the line and catalog lookups touch only the page's
+    visits.
     """
     order = [F.desc("fecha"), F.desc("id")]
-    page = db.registros.select("id", "codigo", "fecha", "paciente_id").orderBy(*order) \
+    visits = viewer_scope(db.registros, viewer)
+    if cedula is not None:
+        owners = db.pacientes.filter(F.col("cedula") == F.lit(cedula)).select(F.col("id").alias("paciente_id"))
+        visits = visits.join(F.broadcast(owners), "paciente_id", "left_semi")
+    page = visits.select("id", "codigo", "fecha", "paciente_id").orderBy(*order) \
         .offset(offset).limit(limit)
     page = page.withColumn("rank", (F.row_number().over(Window.orderBy(*order)) + offset).cast("int"))
     ids = F.broadcast(page.select(F.col("id").alias("registro_id")))
@@ -181,10 +195,11 @@ def list_visits(db: HealthData, limit: int = 50, offset: int = 0) -> DataFrame:
                     F.coalesce("categoria", F.lit(GENERAL_CONSULTATION)).alias("categoria")))
 
 
-def visit_details(db: HealthData) -> DataFrame:
+def visit_details(db: HealthData, viewer: tuple[int, str] | None = None) -> DataFrame:
     """Every visit -> line -> prescription; lines named by their free text.
 
-    Unlike histories, lines of uncategorised codes are kept.
+    Unlike histories, lines of uncategorised codes are kept. ``viewer``
+    applies the field-worker scope.
     """
     codes = db.catalog("patologias_cie10").select(F.col("id").alias("patologia_id"), "codigo",
                                                  F.col("nombre").alias("catalogo"))
@@ -192,7 +207,7 @@ def visit_details(db: HealthData) -> DataFrame:
                                    "descripcion").join(codes, "patologia_id", "left")
     meds = db.medicamentos.select(F.col("id").alias("medicamento_id"), "tratamiento_id",
                                   F.col("nombre").alias("medicamento"), "dosis")
-    visits = db.registros.select(F.col("id").alias("registro_id"), "paciente_id")
+    visits = viewer_scope(db.registros, viewer).select(F.col("id").alias("registro_id"), "paciente_id")
     return (visits.join(lines, "registro_id", "left").join(meds, "tratamiento_id", "left")
             .select("registro_id", "paciente_id", "tratamiento_id", "codigo",
                     F.coalesce("descripcion", "catalogo").alias("diagnostico"),

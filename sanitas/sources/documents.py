@@ -64,16 +64,24 @@ def guardian_id() -> Column:
     return F.coalesce(trimmed(F.col("paciente.cedula_representante")), trimmed(F.col("cedula_representante")))
 
 
-def birth_date_and_origin(as_of) -> tuple[Column, Column]:
-    """Birth date on the visit path and the rule that produced it.
-
-    ISO ``fecha_nacimiento``, else ``D/M/YYYY`` ``fechaNacimiento``, else
-    1 January of (as-of year - age) for a positive age, else the as-of date.
+def birth_date_and_origin(as_of, mode: str = "visita") -> tuple[Column, Column]:
+    """Birth date and the rule that produced it.
+
+    Visit path (``mode="visita"``): ISO ``fecha_nacimiento``, else
+    ``D/M/YYYY`` ``fechaNacimiento``, else 1 January of (as-of year - age) for
+    a positive age, else the as-of date. Registry path (``"registro"``): the
+    ISO date, else 1 January of (as-of year - age) for any age including 0,
+    else NULL.
     """
     iso = parse_iso_date(F.col("paciente.fecha_nacimiento"))
-    dmy = parse_dmy_date(F.col("paciente.fechaNacimiento"))
     edad = F.col("paciente.edad")
     a = as_date(as_of) if not isinstance(as_of, Column) else as_of
+    if mode == "registro":
+        from_age = F.when(edad >= 0, F.make_date(F.year(a) - edad, F.lit(1), F.lit(1)))
+        birth = F.coalesce(iso, from_age)
+        origin = F.when(iso.isNotNull(), "iso").when(from_age.isNotNull(), "edad")
+        return birth, origin
+    dmy = parse_dmy_date(F.col("paciente.fechaNacimiento"))
     from_age = F.when(edad > 0, F.make_date(F.year(a) - edad, F.lit(1), F.lit(1)))
     birth = F.coalesce(iso, dmy, from_age, a)
     origin = (F.when(iso.isNotNull(), "iso").when(dmy.isNotNull(), "dmy")

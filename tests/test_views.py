@@ -30,3 +30,38 @@ CASES = [
 def test_view_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), duckdb_over(folder), sql)
+
+
+def test_viewer_scope_and_patient_filter(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from sanitas.operators import views as vw
+    from sanitas.sources.tables import open_dataset
+    db = open_dataset(spark, small_dir)
+    author = db.registros.groupBy("usuario_id").count().orderBy(F.desc("count"), "usuario_id").first()
+    mine = vw.visit_details(db, viewer=(author["usuario_id"], "vocero")).select("registro_id").distinct().count()
+    assert mine == author["count"]
+    everyone = vw.visit_details(db, viewer=(author["usuario_id"], "medico")).select("registro_id").distinct()
+    assert everyone.count() == db.registros.count()
+    patient = db.pacientes.filter(F.col("cedula").isNotNull()).join(
+        db.registros.select(F.col("paciente_id").alias("id")), "id", "left_semi").orderBy("id").first()
+    page = vw.list_visits(db, cedula=patient["cedula"]).collect()
+    assert page and all(r["cedula"] == patient["cedula"] for r in page)
+
+
+def test_registry_birth_dates(spark):
+    import datetime as dt
+
+    from sanitas.operators.ingest import resolve_birth_dates
+    from sanitas.sources.schemas import VISIT_DOCUMENT
+    # Made-up documents for the test.
+    rows = [{"lote": "x", "seq": i, "paciente": p} for i, p in enumerate([
+        {"fecha_nacimiento": "2001-02-03", "edad": 5},
+        {"fecha_nacimiento": None, "fechaNacimiento": "4/5/2006", "edad": 0},
+        {"fecha_nacimiento": "2001-02-31", "edad": None}])]
+    docs = spark.createDataFrame(rows, VISIT_DOCUMENT)
+    reg = {r["seq"]: (r["fecha_nacimiento"], r["origen"]) for r in
+           resolve_birth_dates(docs, "2026-01-01", "registro").collect()}
+    assert reg == {0: (dt.date(2001, 2, 3), "iso"), 1: (dt.date(2026, 1, 1), "edad"), 2: (None, None)}
+    vis = {r["seq"]: (r["fecha_nacimiento"], r["origen"]) for r in resolve_birth_dates(docs).collect()}
+    assert vis == {0: (dt.date(2001, 2, 3), "iso"), 1: (dt.date(2006, 5, 4), "dmy"), 2: (dt.date(2026, 1, 1), "hoy")}
