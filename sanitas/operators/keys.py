@@ -1,4 +1,4 @@
-"""Surrogate keys for new rows without a single-partition step.
+"""Surrogate keys and global positions without a single-partition step.
 
 New ids follow arrival order and never collide with stored ones: they start
 after the largest stored id. Positions in a global order are computed the
@@ -18,8 +18,13 @@ from pyspark.sql import functions as F
 def positions(df: DataFrame, order: list[str | Column], name: str = "pos") -> DataFrame:
     """Add the 0-based position of each row in ``order`` (which must be unique)."""
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The tagged rows are checkpointed (written to the shared folder) so the
+    # per-partition counts and the numbering read one fixed partitioning: two
+    # evaluations of a range partitioning may sample different boundaries
+    # when the input order is not deterministic, and a lost executor would
+    # otherwise recompute rows into other partitions.
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()) \
-        .withColumn("_part", F.shiftright(F.col("_mid"), 33))
+        .withColumn("_part", F.shiftright(F.col("_mid"), 33)).checkpoint()
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_off"))
     return (tagged.join(F.broadcast(offsets), "_part")
