@@ -138,7 +138,7 @@ def import_icd(codes: DataFrame, categories: DataFrame, entries: DataFrame) -> t
     """
     cats = ensure_fallback_category(categories)
     chapters = entries.filter(F.col("level") == 0).select(F.col("code").alias("capitulo"), "description") \
-        .groupBy("capitulo").agg(F.first("description").alias("descripcion"))
+        .groupBy("capitulo").agg(F.min("description").alias("descripcion"))
     leaves = entries.filter(F.col("level") == ICD_CODE_LEVEL).withColumn("orden", F.monotonically_increasing_id())
     named = leaves.select(F.col("code").alias("codigo"), F.col("code_0").alias("capitulo"),
                           F.coalesce("description", "name").alias("nombre"), "orden")
