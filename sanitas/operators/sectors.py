@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sanitas.functions.numbers import mean_1dp
+from sanitas.functions.numbers import mean_1dp, percent_1dp
 from sanitas.operators.common import age_band, band_order, patient_age, top_k_per_group
+from sanitas.operators.dashboard import chronic_category_patients
 from sanitas.sources.tables import HealthData
 
 DEFAULT_AS_OF = "2025-12-31"
@@ -110,3 +111,21 @@ def sector_report(db: HealthData, as_of=DEFAULT_AS_OF) -> DataFrame:
                     F.coalesce("patologias", empty_top).alias("patologias"),
                     F.coalesce("medicamentos", empty_top).alias("medicamentos"),
                     "visitas"))
+
+
+def sector_chronic_burden(db: HealthData) -> DataFrame:
+    """Per sector: active residents, those ever diagnosed in a chronic category, and their share.
+
+    Chronic categories are those that raise dashboard triage (cardiovascular
+    and metabolic). One row per sector in ``sectores``; ``porcentaje`` is
+    half-up to one decimal, 0 for an empty sector.
+    """
+    chronic = chronic_category_patients(db).withColumnRenamed("paciente_id", "id").withColumn("cronico", F.lit(True))
+    residents = _residents(db).select("id", "sector_id").join(chronic, "id", "left")
+    agg = residents.groupBy("sector_id").agg(F.count(F.lit(1)).alias("residentes"),
+                                             F.count_if(F.col("cronico").isNotNull()).alias("cronicos"))
+    zero = F.lit(0).cast("bigint")
+    return db.catalog("sectores").select(F.col("id").alias("sector_id")).join(agg, "sector_id", "left").select(
+        "sector_id", F.coalesce("residentes", zero).alias("residentes"),
+        F.coalesce("cronicos", zero).alias("cronicos"),
+        percent_1dp(F.coalesce("cronicos", zero), F.coalesce("residentes", zero)).alias("porcentaje"))

@@ -280,6 +280,23 @@ GROUP BY s.id
 """
 
 
+def sector_chronic_burden_job(spark: SparkSession, path: str) -> DataFrame:
+    return sec.sector_chronic_burden(open_dataset(spark, path))
+
+
+SECTOR_CHRONIC_BURDEN_SQL = f"""
+WITH c AS (SELECT DISTINCT r.paciente_id FROM tratamientos t JOIN registros r ON r.id = t.registro_id
+           JOIN patologias_cie10 p ON p.id = t.patologia_id JOIN categorias_cie10 k ON k.id = p.categoria_id
+           WHERE k.nombre IN ('Cardiovasculares', 'Metabólicas')),
+a AS (SELECT p.sector_id, count(*) AS residentes,
+             count(*) FILTER (WHERE p.id IN (SELECT paciente_id FROM c)) AS cronicos
+      FROM pacientes p WHERE p.activo AND p.sector_id IS NOT NULL GROUP BY p.sector_id)
+SELECT s.id AS sector_id, coalesce(a.residentes, 0) AS residentes, coalesce(a.cronicos, 0) AS cronicos,
+       {decimal_1dp('coalesce(a.cronicos, 0)', 'coalesce(a.residentes, 0)', 100, 4)} AS porcentaje
+FROM sectores s LEFT JOIN a ON a.sector_id = s.id
+"""
+
+
 def sector_report_job(spark: SparkSession, path: str) -> DataFrame:
     return sec.sector_report(open_dataset(spark, path))
 

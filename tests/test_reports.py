@@ -40,6 +40,7 @@ CASES = [
     (R.flag_chronic_job, R.FLAG_CHRONIC_SQL),
     (R.suggest_codes_job, R.SUGGEST_CODES_SQL),
     (R.lapsed_chronic_patients_job, R.LAPSED_CHRONIC_PATIENTS_SQL),
+    (R.sector_chronic_burden_job, R.SECTOR_CHRONIC_BURDEN_SQL),
 ]
 
 
