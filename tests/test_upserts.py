@@ -100,3 +100,70 @@ def test_visit_path_upsert_matches_sequential_fold(spark, request, which):
         r = got[ced]
         assert (r["es_nuevo"], r["nombre"], r["apellido"], r["sexo"], r["sector_id"], r["activo"]) == \
             (s["nuevo"], s["nombre"], s["apellido"], s["sexo"], s["sector_id"], s["activo"]), ced
+
+
+def _trim(v):
+    if v is None:
+        return None
+    t = v.strip(" \t\n\x0b\f\r\xa0")
+    return t or None
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_visit_headers_match_sequential_claims(spark, request, which):
+    folder = request.getfixturevalue(which)
+    docs, _, _ = _load(folder)
+    codes = set(pq.read_table(f"{folder}/registros.parquet", columns=["codigo"]).column(0).to_pylist())
+    expected = {}
+    for d in docs:
+        code = _trim(d["codigo"])
+        ok = code is None or code not in codes
+        if code is not None:
+            codes.add(code)
+        expected.setdefault((d["lote"], d["seq"]), []).append((ok, code if ok else None))
+    got = {}
+    for r in ing.append_visit_headers(read_documents(spark, folder), open_dataset(spark, folder).registros).collect():
+        got.setdefault((r["lote"], r["seq"]), []).append(r)
+    assert set(got) == set(expected)
+    generated = []
+    for key, outcomes in expected.items():
+        rows = got[key]
+        assert sorted(r["aceptado"] for r in rows) == sorted(ok for ok, _ in outcomes), key
+        for r in rows:
+            if r["aceptado"] and _trim(next(d for d in docs if (d["lote"], d["seq"]) == key)["codigo"]) is None:
+                generated.append(r["codigo"])
+            assert r["fecha_visita"] is not None
+    assert len(set(generated)) == len(generated)
+    assert not set(generated) & set(pq.read_table(f"{folder}/registros.parquet", columns=["codigo"]).column(0)
+                                    .to_pylist())
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_disability_replacement_matches_sequential_model(spark, request, which):
+    folder = request.getfixturevalue(which)
+    docs, patients, _ = _load(folder)
+    stored = pq.read_table(f"{folder}/paciente_discapacidades.parquet").to_pylist()
+    sets = {}
+    for row in stored:
+        sets.setdefault(row["paciente_id"], {})[row["discapacidad_id"]] = row["posee_certificado_conapdis"]
+    last = {}
+    for d in docs:
+        p = d["paciente"]
+        if not p or p["discapacidades"] is None:
+            continue
+        ced = _digits(p["cedula"])
+        match = _lowest(patients, ced) if ced else None
+        if match:
+            last[match["id"]] = p["discapacidades"]
+    for pid, entries in last.items():
+        if any(e["posee_certificado_conapdis"] and _trim(e["numero_certificado"]) is None for e in entries):
+            continue
+        new = {}
+        for e in entries:
+            if e["discapacidad_id"] is not None and e["discapacidad_id"] not in new:
+                new[e["discapacidad_id"]] = bool(e["posee_certificado_conapdis"])
+        sets[pid] = new
+    expected = sorted((pid, t, c) for pid, s in sets.items() for t, c in s.items())
+    table = ing.replace_disabilities(open_dataset(spark, folder), read_documents(spark, folder))
+    got = sorted((r["paciente_id"], r["discapacidad_id"], r["posee_certificado_conapdis"]) for r in table.collect())
+    assert got == expected
