@@ -587,11 +587,13 @@ class IngestResult:
 def prepare_documents(docs: DataFrame) -> DataFrame:
     """Documents with derived fields and their global arrival position ``pos``.
 
-    The result is what :func:`ingest_visits` consumes; write it out and read
-    it back before ingesting so every table derives from one fixed set of
+    ``docs`` must be a deterministic read (documents read from files, as by
+    :func:`~sanitas.sources.documents.read_documents` or a file stream). The
+    result is what :func:`ingest_visits` consumes; write it out and read it
+    back before ingesting so every table derives from one fixed set of
     positions.
     """
-    return positions(with_document_fields(docs), DOCUMENT_ORDER)
+    return positions(with_document_fields(docs), DOCUMENT_ORDER, stable_input=True)
 
 
 def _minor_groups(docs: DataFrame, patients: DataFrame, docs_bound: int | None = None) -> DataFrame:
