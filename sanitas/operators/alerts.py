@@ -1,9 +1,9 @@
 """Emergency alerts rebuilt from their event log.
 
-Events arrive late and some are delivered twice. Copies are dropped by event
-id, the current state of each alert is the valid update with the latest
-event time (ties by event id), and invalid raises go to a quarantine frame
-with their reason.
+Events arrive late and some are delivered twice. The current state of each
+alert is the valid update with the latest event time (ties by event id),
+computed with order- and duplicate-insensitive aggregates, and invalid
+raises go to a quarantine frame with their reason.
 """
 
 from __future__ import annotations
@@ -34,32 +34,46 @@ def split_raises(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return raises.filter(F.col("motivo").isNull()).drop("motivo"), raises.filter(F.col("motivo").isNotNull())
 
 
-def latest_updates(events: DataFrame) -> DataFrame:
-    """Per alert, the valid update with the latest event time (ties: higher event id)."""
-    updates = events.filter((F.col("evento") == UPDATE) & F.col("estado").isin(CLOSING_STATES))
+def alert_aggregation(events: DataFrame) -> DataFrame:
+    """Per alert: the valid raise (``r``) and the latest valid update (``u``).
+
+    Two ``max_by`` aggregates ordered by (event time, event id): insensitive
+    to arrival order and to repeated deliveries, so the same aggregation
+    serves batch reads and streams, without a de-duplication shuffle.
+    """
     order = F.struct("fecha", "event_id")
-    return updates.groupBy("alerta_id").agg(
-        F.max_by(F.struct(F.col("estado"), F.col("atendida_por"), F.col("fecha").alias("fecha_atencion"),
-                          F.col("observaciones")), order).alias("u"))
+    valid_raise = (F.col("evento") == RAISE) & raise_rejection(events).isNull()
+    valid_update = (F.col("evento") == UPDATE) & F.col("estado").isin(CLOSING_STATES)
+    return events.groupBy("alerta_id").agg(
+        F.max_by(F.struct("tipo", "paciente_id", "usuario_id", "fecha"), F.when(valid_raise, order)).alias("r"),
+        F.max_by(F.struct("estado", "atendida_por", F.col("fecha").alias("fecha_atencion"), "observaciones"),
+                 F.when(valid_update, order)).alias("u"))
+
+
+def state_rows(agg: DataFrame) -> DataFrame:
+    """Flat alert state from :func:`alert_aggregation`, with ``existe`` for a valid raise."""
+    return agg.select(
+        "alerta_id", F.col("r.tipo").alias("tipo"), F.col("r.paciente_id").alias("paciente_id"),
+        F.col("r.usuario_id").alias("usuario_id"), F.col("r.fecha").alias("fecha"),
+        F.coalesce(F.col("u.estado"), F.lit(OPEN_STATE)).alias("estado"),
+        F.col("u.atendida_por").alias("atendida_por"), F.col("u.fecha_atencion").alias("fecha_atencion"),
+        F.col("u.observaciones").alias("observaciones"), F.col("r").isNotNull().alias("existe"))
+
+
+STATE_COLUMNS = ["alerta_id", "tipo", "paciente_id", "usuario_id", "fecha", "estado", "atendida_por",
+                 "fecha_atencion", "observaciones"]
 
 
 def alert_state(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(current state of every valid alert, quarantined raise events).
 
-    Repeated deliveries are dropped first, so a replayed update changes
-    nothing; the update order is event time, never arrival.
+    One aggregation per alert; a replayed event changes nothing, and the
+    update order is event time, never arrival. The quarantine lists each
+    rejected raise once, with its reason.
     """
-    unique = events.dropDuplicates(["event_id"])
-    valid, rejected = split_raises(unique)
-    state = valid.select("alerta_id", "tipo", "paciente_id", "usuario_id", "fecha", "latitud", "longitud",
-                         "direccion").join(latest_updates(unique), "alerta_id", "left")
-    out = state.select(
-        "alerta_id", "tipo", "paciente_id", "usuario_id", "fecha",
-        F.coalesce(F.col("u.estado"), F.lit(OPEN_STATE)).alias("estado"),
-        F.col("u.atendida_por").alias("atendida_por"),
-        F.col("u.fecha_atencion").alias("fecha_atencion"),
-        F.col("u.observaciones").alias("observaciones"))
-    return out, rejected
+    state = state_rows(alert_aggregation(events)).filter("existe").select(*STATE_COLUMNS)
+    _, rejected = split_raises(events)
+    return state, rejected.dropDuplicates(["event_id"])
 
 
 def list_alerts(state: DataFrame, patients: DataFrame, estado: str | None = None,

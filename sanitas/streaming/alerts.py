@@ -1,8 +1,8 @@
 """Alert state as a streaming aggregation.
 
-Events arrive late and twice. The state per alert is two ``max_by``
-aggregates ordered by event time (ties by event id): the valid raise and the
-latest valid update. Both are insensitive to arrival order and to repeated
+Events arrive late and twice. The state per alert is the batch aggregation
+of :mod:`sanitas.operators.alerts` (the valid raise and the latest valid
+update, by event time), which is insensitive to arrival order and repeated
 deliveries, so no de-duplication state is needed. State is kept per alert
 indefinitely because a closed alert may change again.
 """
@@ -12,33 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanitas.operators.alerts import CLOSING_STATES, OPEN_STATE, RAISE, UPDATE, raise_rejection
+from sanitas.operators.alerts import RAISE, STATE_COLUMNS, alert_aggregation, raise_rejection, state_rows
 from sanitas.sources.schemas import SCHEMAS
 from sanitas.streaming.common import current_state, run_available, write_changes
 
-STATE_COLUMNS = ["alerta_id", "tipo", "paciente_id", "usuario_id", "fecha", "estado", "atendida_por",
-                 "fecha_atencion", "observaciones"]
-
-
-def alert_aggregation(events: DataFrame) -> DataFrame:
-    """Per alert: the valid raise and the latest valid update (batch or stream)."""
-    order = F.struct("fecha", "event_id")
-    valid_raise = (F.col("evento") == RAISE) & raise_rejection(events).isNull()
-    valid_update = (F.col("evento") == UPDATE) & F.col("estado").isin(CLOSING_STATES)
-    return events.groupBy("alerta_id").agg(
-        F.max_by(F.struct("tipo", "paciente_id", "usuario_id", "fecha"), F.when(valid_raise, order)).alias("r"),
-        F.max_by(F.struct("estado", "atendida_por", F.col("fecha").alias("fecha_atencion"), "observaciones"),
-                 F.when(valid_update, order)).alias("u"))
-
-
-def state_rows(agg: DataFrame) -> DataFrame:
-    return agg.select(
-        "alerta_id", F.col("r.tipo").alias("tipo"), F.col("r.paciente_id").alias("paciente_id"),
-        F.col("r.usuario_id").alias("usuario_id"), F.col("r.fecha").alias("fecha"),
-        F.coalesce(F.col("u.estado"), F.lit(OPEN_STATE)).alias("estado"),
-        F.col("u.atendida_por").alias("atendida_por"), F.col("u.fecha_atencion").alias("fecha_atencion"),
-        F.col("u.observaciones").alias("observaciones"), F.col("r").isNotNull().alias("existe"))
-
 
 def run_alert_stream(spark: SparkSession, source: str, out: str, max_files: int = 1) -> None:
     """Consume event files in ``source`` into the change log ``out/estado``.
