@@ -14,14 +14,31 @@ from sanitas.sources.schemas import SCHEMAS
 from sanitas.sources.tables import HealthData, table_path
 
 
+# Within-file sort order of fact tables: rows that queries filter or join
+# together sit in the same Parquet row groups, so min/max statistics let the
+# reader skip the rest (visits by time, children by their parent key).
+SORT_KEYS = {
+    "registros": ["fecha", "id"],
+    "tratamientos": ["registro_id", "id"],
+    "medicamentos": ["tratamiento_id", "id"],
+    "registro_vacunacion": ["paciente_id", "id"],
+    "pacientes": ["id"],
+}
+
+
 def write_table(df: DataFrame, root: str, name: str) -> str:
     """Save one table version as ``<root>/<name>.parquet`` and return the path.
 
-    Columns are written in the declared order of the table's schema.
+    Columns are written in the declared order of the table's schema, and
+    fact tables are sorted within each output file by :data:`SORT_KEYS`
+    (a per-partition sort, no shuffle).
     """
     path = table_path(root, name)
     cols = [f.name for f in SCHEMAS[name].fields] if name in SCHEMAS else df.columns
-    df.select(*cols).write.mode("overwrite").parquet(path)
+    out = df.select(*cols)
+    if name in SORT_KEYS:
+        out = out.sortWithinPartitions(*SORT_KEYS[name])
+    out.write.mode("overwrite").parquet(path)
     return path
 
 
