@@ -65,3 +65,26 @@ def test_registry_birth_dates(spark):
     assert reg == {0: (dt.date(2001, 2, 3), "iso"), 1: (dt.date(2026, 1, 1), "edad"), 2: (None, None)}
     vis = {r["seq"]: (r["fecha_nacimiento"], r["origen"]) for r in resolve_birth_dates(docs).collect()}
     assert vis == {0: (dt.date(2001, 2, 3), "iso"), 1: (dt.date(2006, 5, 4), "dmy"), 2: (dt.date(2026, 1, 1), "hoy")}
+
+
+def test_nested_histories_agree_with_flat_rows(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from sanitas.operators import views as vw
+    from sanitas.sources.tables import open_dataset
+    db = open_dataset(spark, small_dir)
+    docs = {r["paciente_id"]: r for r in vw.nested_histories(db).collect()}
+    flat = vw.history_rows(db).filter(F.col("registro_id").isNotNull()).collect()
+    by_patient = {}
+    for r in flat:
+        by_patient.setdefault(r["paciente_id"], {}).setdefault(r["registro_id"], (r["visit_rank"], set()))
+        if r["tratamiento_id"] is not None:
+            by_patient[r["paciente_id"]][r["registro_id"]][1].add(r["tratamiento_id"])
+    assert set(docs) == set(r["paciente_id"] for r in vw.history_rows(db).select("paciente_id").collect())
+    for pid, doc in docs.items():
+        visits = by_patient.get(pid, {})
+        assert [v["id"] for v in doc["visitas"]] == sorted(visits, key=lambda k: visits[k][0])
+        for v in doc["visitas"]:
+            ids = [t["id"] for t in v["tratamientos"]]
+            assert ids == sorted(visits[v["id"]][1])
+            assert all(m["id"] is not None for t in v["tratamientos"] for m in t["medicamentos"])
