@@ -41,6 +41,10 @@ DEFAULT_NAME = "S/N"
 DEFAULT_SURNAME = "S/A"
 DEFAULT_SEX = "Masculino"
 
+# Upper bound on the passes that release codes of documents rejected for a
+# guardian conflict (each pass is one more round of keyed aggregates).
+MAX_CLAIM_PASSES = 4
+
 # Placeholder stored instead of a national ID for some children.
 NO_ID = "-"
 
@@ -635,38 +639,68 @@ def ingest_visits(db: HealthData, docs: DataFrame, now=None) -> IngestResult:
     d = docs.withColumn("g", digits_only(F.col("guardian")))
     d = d.join(lookup, d["paciente.sector"] == lookup["clave"], "left").drop("clave") \
         .withColumnRenamed("sector_id", "sector_in")
-    d = first_claims(d, db.registros, n_docs)
-    d = d.withColumn("pre_ok", ~F.col("cert_invalido") & ~F.col("codigo_repetido"))
+    coded = d.filter(F.col("doc_codigo").isNotNull())
+    wanted = bounded_broadcast(coded.select("doc_codigo").distinct(), bound=n_docs)
+    stored_codes = db.registros.select(F.col("codigo").alias("doc_codigo")).join(wanted, "doc_codigo", "left_semi") \
+        .distinct().withColumn("guardado", F.lit(True))
+    d = d.join(stored_codes, "doc_codigo", "left").withColumn("guardado", F.coalesce("guardado", F.lit(False)))
 
-    # Children without national ID: stored match, or the group's first accepted document creates them.
+    # Patient matches do not depend on which documents are accepted: found once.
     minors = _minor_groups(d.filter(F.col("doc_cedula").isNull()), db.pacientes, n_docs)
-    group = ["kn", "ka", "km", "solo"]
-    creators = minors.filter(F.col("pre_ok") & F.col("match_id").isNull()).groupBy(*group).agg(
-        F.min_by(F.struct(F.col("pos").alias("creator_pos"), F.col("g").alias("creator_g")), F.col("pos")).alias("cr"))
-    minors = minors.join(creators, [minors[k].eqNullSafe(creators[k]) for k in group], "left") \
-        .select(minors["*"], F.col("cr.creator_pos"), F.col("cr.creator_g"))
-    ref_g = F.when(F.col("match_id").isNotNull(), F.col("match_g")).otherwise(F.col("creator_g"))
-    conflict = (F.col("match_id").isNotNull() | (F.col("creator_pos") != F.col("pos"))) & \
-        ref_g.isNotNull() & F.col("g").isNotNull() & (ref_g != F.col("g"))
-    minors = minors.withColumn("conflicto", F.coalesce(conflict, F.lit(False)))
-
+    refs = d.filter(F.col("doc_cedula").isNotNull()).select(F.col("doc_cedula").alias("ref"))
+    adults = d.filter(F.col("doc_cedula").isNotNull()).join(
+        stored_ids(db.pacientes, refs=refs, refs_bound=n_docs).withColumnRenamed("ref", "doc_cedula")
+        .withColumnRenamed("paciente_id", "match_id"), "doc_cedula", "left") \
+        .withColumn("match_g", F.lit(None).cast("string"))
+    for c in ["kn", "ka", "km", "solo"]:
+        adults = adults.withColumn(c, F.lit(None).cast(minors.schema[c].dataType))
+    matched = adults.withColumn("menor", F.lit(False)).unionByName(minors.withColumn("menor", F.lit(True))) \
+        .checkpoint()
     base = next_id(db.pacientes).select(F.col("base").alias("p_base"))
-    minors = minors.crossJoin(base).withColumn(
-        "pid", F.coalesce(F.col("match_id"), F.col("p_base") + F.col("creator_pos")))
-
-    # Documents with national ID: lowest stored id with that ID, else a new one.
-    adults = d.filter(F.col("doc_cedula").isNotNull()).withColumn("conflicto", F.lit(False))
-    first_ok = adults.filter("pre_ok").groupBy("doc_cedula").agg(F.min("pos").alias("creator_pos"))
-    refs = adults.select(F.col("doc_cedula").alias("ref"))
-    adults = adults.join(stored_ids(db.pacientes, refs=refs, refs_bound=n_docs).withColumnRenamed("ref", "doc_cedula")
-                         .withColumnRenamed("paciente_id", "match_id"), "doc_cedula", "left") \
-        .join(first_ok, "doc_cedula", "left").crossJoin(base) \
-        .withColumn("pid", F.coalesce(F.col("match_id"), F.col("p_base") + F.col("creator_pos")))
-
-    cols = [c for c in d.columns] + ["match_id", "creator_pos", "conflicto", "pid"]
-    resolved = adults.select(*cols).unionByName(minors.select(*cols))
-    accepted_flag = F.col("pre_ok") & ~F.col("conflicto")
-    resolved = resolved.withColumn("aceptado", accepted_flag).checkpoint()
+
+    def decide(claimers: DataFrame) -> DataFrame:
+        """Outcome of every document given the documents allowed to claim codes."""
+        first = claimers.filter(F.col("doc_codigo").isNotNull()).groupBy("doc_codigo").agg(
+            F.min("pos").alias("first_pos"))
+        m = matched.join(first, "doc_codigo", "left").withColumn(
+            "codigo_repetido", F.col("doc_codigo").isNotNull()
+            & (F.col("guardado") | F.coalesce(F.col("first_pos") < F.col("pos"), F.lit(False)))) \
+            .withColumn("pre_ok", ~F.col("cert_invalido") & ~F.col("codigo_repetido"))
+        # Children without national ID: stored match, or the group's first accepted document creates them.
+        group = ["kn", "ka", "km", "solo"]
+        kids = m.filter("menor")
+        creators = kids.filter(F.col("pre_ok") & F.col("match_id").isNull()).groupBy(*group).agg(
+            F.min_by(F.struct(F.col("pos").alias("creator_pos"), F.col("g").alias("creator_g")),
+                     F.col("pos")).alias("cr"))
+        kids = kids.join(creators, [kids[k].eqNullSafe(creators[k]) for k in group], "left") \
+            .select(kids["*"], F.col("cr.creator_pos"), F.col("cr.creator_g"))
+        ref_g = F.when(F.col("match_id").isNotNull(), F.col("match_g")).otherwise(F.col("creator_g"))
+        conflict = (F.col("match_id").isNotNull() | (F.col("creator_pos") != F.col("pos"))) & \
+            ref_g.isNotNull() & F.col("g").isNotNull() & (ref_g != F.col("g"))
+        kids = kids.withColumn("conflicto", F.coalesce(conflict, F.lit(False))).drop("creator_g")
+        # Documents with national ID: lowest stored id with that ID, else the first accepted one creates it.
+        grown = m.filter(~F.col("menor"))
+        first_ok = grown.filter("pre_ok").groupBy("doc_cedula").agg(F.min("pos").alias("creator_pos"))
+        grown = grown.join(first_ok, "doc_cedula", "left").withColumn("conflicto", F.lit(False))
+        out = grown.unionByName(kids.select(*grown.columns))
+        return out.crossJoin(base).withColumn(
+            "pid", F.coalesce(F.col("match_id"), F.col("p_base") + F.col("creator_pos"))) \
+            .withColumn("aceptado", F.col("pre_ok") & ~F.col("conflicto")).drop("p_base")
+
+    # Codes claimed by documents later rejected for a guardian conflict are
+    # released and the outcomes recomputed, until no outcome changes; in
+    # practice this settles after one extra pass, if any.
+    resolved = decide(matched.filter(~F.col("cert_invalido")).select("doc_codigo", "pos")).checkpoint()
+    for _ in range(MAX_CLAIM_PASSES):
+        released = resolved.filter(F.col("conflicto") & F.col("doc_codigo").isNotNull() & ~F.col("codigo_repetido"))
+        if released.limit(1).count() == 0:
+            break
+        again = decide(resolved.filter("aceptado").select("doc_codigo", "pos")).checkpoint()
+        changed = again.join(resolved.select("pos", F.col("aceptado").alias("antes")), "pos") \
+            .filter(F.col("aceptado") != F.col("antes")).limit(1).count()
+        resolved = again
+        if changed == 0:
+            break
     acc = resolved.filter("aceptado")
     o = F.col("pos")
 

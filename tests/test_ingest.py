@@ -166,3 +166,34 @@ def test_sync_writes_only_accepted_documents(spark, small_dir):
     assert updated.pacientes.select("id").distinct().count() == updated.pacientes.count()
     lines = spark.read.parquet(f"{out}/tratamientos_nuevos.parquet")
     assert lines.join(written, lines.registro_id == written.id, "left_anti").count() == 0
+
+
+def test_code_of_a_conflicting_document_stays_free(spark):
+    import datetime as dt
+
+    from sanitas.operators import ingest as ing
+    from sanitas.sources.schemas import SCHEMAS, VISIT_DOCUMENT
+    from sanitas.sources.tables import HealthData
+
+    # Made-up registry and documents for the test.
+    child = (1, None, "Ana", "Paz", dt.date(2020, 5, 3), "Femenino", None, None, None, "111", True, None, None, False)
+    tables = {name: spark.createDataFrame([], SCHEMAS[name]) for name in
+              ["registros", "tratamientos", "medicamentos", "paciente_discapacidades", "sectores"]}
+    tables["pacientes"] = spark.createDataFrame([child], SCHEMAS["pacientes"])
+    tables["patologias_cie10"] = spark.createDataFrame([(4, "Z00.0", "Control", None, None)],
+                                                       SCHEMAS["patologias_cie10"])
+    db = HealthData(spark, None, tables)
+    t0 = dt.datetime(2025, 8, 1, 10, 0)
+
+    def doc(seq, code, patient):
+        return {"lote": "b", "seq": seq, "recibido_en": t0, "usuario_id": 9, "codigo": code,
+                "fecha": "2025-08-01T09:00:00", "paciente": patient, "tratamientos": []}
+    rows = [doc(0, "X-1", {"nombre": "ana", "apellido": "paz ", "fecha_nacimiento": "2020-05-20",
+                           "cedula_representante": "222"}),
+            doc(1, "X-1", {"cedula": "555", "nombre": "Luis", "apellido": "Mora", "fecha_nacimiento": "1990-01-01"}),
+            doc(2, "X-1", {"cedula": "556", "nombre": "Eva", "apellido": "Sol", "fecha_nacimiento": "1991-01-01"})]
+    docs = spark.createDataFrame(rows, VISIT_DOCUMENT)
+    status = {r["seq"]: r for r in ing.ingest_visits(db, ing.prepare_documents(docs)).status.collect()}
+    assert (status[0]["aceptado"], status[0]["motivo"]) == (False, "representante_distinto")
+    assert status[1]["aceptado"] and status[1]["motivo"] is None
+    assert (status[2]["aceptado"], status[2]["motivo"]) == (False, "codigo_repetido")
