@@ -21,7 +21,9 @@ from sanitas.sources.tables import HealthData, open_dataset, table_path
 
 
 def read_visit_documents_job(spark: SparkSession, path: str) -> DataFrame:
-    flat, _ = flatten_documents(read_documents(spark, path))
+    """Flatten the stored documents; unreadable ones are written to a quarantine folder."""
+    flat, quarantine = flatten_documents(read_documents(spark, path))
+    quarantine.write.mode("overwrite").parquet(f"{new_output_dir(spark, 'quarantine-documents')}/cuarentena")
     return flat
 
 
@@ -39,7 +41,9 @@ def resolve_patient_refs_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def validate_patient_documents_job(spark: SparkSession, path: str) -> DataFrame:
-    checked, _ = ing.validate_patient_documents(read_documents(spark, path))
+    """Check every patient record; invalid ones are written to a quarantine folder."""
+    checked, quarantine = ing.validate_patient_documents(read_documents(spark, path))
+    quarantine.write.mode("overwrite").parquet(f"{new_output_dir(spark, 'quarantine-patients')}/cuarentena")
     return checked
 
 

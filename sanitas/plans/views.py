@@ -201,7 +201,9 @@ FROM cat_vacunas_mpps
 
 
 def alert_state_job(spark: SparkSession, path: str) -> DataFrame:
-    state, _ = al.alert_state(open_dataset(spark, path).alerta_eventos)
+    """Current alert state; rejected raise events are written to a quarantine folder."""
+    state, rejected = al.alert_state(open_dataset(spark, path).alerta_eventos)
+    rejected.write.mode("overwrite").parquet(f"{new_output_dir(spark, 'quarantine-alerts')}/cuarentena")
     return state
 
 
