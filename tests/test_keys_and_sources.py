@@ -65,3 +65,20 @@ def test_load_report_counts_defaults(spark, odd_dir):
     assert rows["pacientes"]["con_defecto"] == db.pacientes.filter(
         "activo IS NULL OR requiere_vigilancia_constante IS NULL").count()
     assert rows["registros"]["con_defecto"] == 0
+
+
+def test_classify_icd_by_prefix_letter_and_fallback(spark):
+    from sanitas.sources.catalogs import classify_icd, ensure_fallback_category
+    from sanitas.sources.schemas import SCHEMAS
+    cats = spark.createDataFrame([(1, "Cardiovasculares", None, None), (2, "Metabólicas", None, None),
+                                  (3, "Nutricionales", None, None)], SCHEMAS["categorias_cie10"])
+    cats = ensure_fallback_category(cats)
+    codes = spark.createDataFrame([("E11",), ("E45",), ("I10",), ("C50",), ("U07",)], "codigo string")
+    out = {r["codigo"]: (r["categoria"], r["regla"]) for r in classify_icd(codes, cats).collect()}
+    assert out["E11"] == ("Metabólicas", "prefijo2")
+    assert out["E45"] == ("Nutricionales", "prefijo2")
+    assert out["I10"] == ("Cardiovasculares", "letra")
+    assert out["C50"] == ("Generales / Otros", "letra")
+    assert out["U07"] == ("Generales / Otros", "general")
+    ids = {r["nombre"]: r["id"] for r in cats.collect()}
+    assert ids["Generales / Otros"] == 4
