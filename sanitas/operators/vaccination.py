@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sanitas.functions.dates import as_date, card_months, completed_months, completed_years
-from sanitas.functions.numbers import percent_1dp
+from sanitas.functions.numbers import decimal_tenths, percent_1dp, tenths_half_up
 from sanitas.operators.common import top_k
 from sanitas.operators.keys import rank_within
 from sanitas.sources.tables import HealthData
@@ -122,3 +122,31 @@ def vaccination_cards(db: HealthData, as_of=DEFAULT_AS_OF) -> DataFrame:
     return patients.join(ranked, "paciente_id", "left").select(
         "paciente_id", "meses", "dosis_id", "vacuna", "numero_dosis", "dosis_totales",
         "fecha_aplicacion", "dose_rank")
+
+
+# A first dose given more than this many days after it fell due counts as late.
+LATE_AFTER_DAYS = 30
+
+
+def dose_schedule_delays(db: HealthData, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Days between the due date and the application of cohort children's first doses.
+
+    A vaccine's first dose falls due ``edad_minima_meses`` months after birth
+    (vaccines without a minimum age are left out). Per vaccine: ``dosis``
+    (first doses given), ``dias_promedio`` (mean delay, half-up to one
+    decimal; negative when given early) and ``tardias`` (more than 30 days late).
+    """
+    cohort = child_cohort(db, as_of).select("paciente_id", "fecha_nacimiento")
+    vaccines = db.catalog("cat_vacunas_mpps").filter(F.col("edad_minima_meses").isNotNull()).select(
+        F.col("id").alias("vacuna_id"), "nombre", "edad_minima_meses")
+    first = db.registro_vacunacion.filter(F.col("numero_dosis") == 1).select(
+        "paciente_id", "vacuna_id", "fecha_aplicacion")
+    delays = first.join(cohort, "paciente_id").join(vaccines, "vacuna_id").select(
+        "vacuna_id", "nombre",
+        F.datediff(F.col("fecha_aplicacion"), F.add_months(F.col("fecha_nacimiento"), F.col("edad_minima_meses")))
+        .alias("dias"))
+    per = delays.groupBy("vacuna_id", "nombre").agg(
+        F.count(F.lit(1)).alias("dosis"), F.sum("dias").alias("s"),
+        F.count_if(F.col("dias") > LATE_AFTER_DAYS).alias("tardias"))
+    return per.select("vacuna_id", "nombre", "dosis",
+                      decimal_tenths(tenths_half_up(F.col("s"), F.col("dosis")), 8).alias("dias_promedio"), "tardias")

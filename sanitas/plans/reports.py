@@ -401,6 +401,24 @@ LEFT JOIN cat_vacunas_mpps v ON v.id = d.vacuna_id
 WHERE p.activo
 """
 
+def dose_schedule_delays_job(spark: SparkSession, path: str) -> DataFrame:
+    return vac.dose_schedule_delays(open_dataset(spark, path))
+
+
+DOSE_SCHEDULE_DELAYS_SQL = f"""
+WITH c AS ({_COHORT}),
+d AS (SELECT v.id AS vacuna_id, v.nombre,
+             date_diff('day', CAST(p.fecha_nacimiento + to_months(v.edad_minima_meses) AS DATE), r.fecha_aplicacion) AS dias
+      FROM registro_vacunacion r JOIN c ON c.paciente_id = r.paciente_id
+      JOIN pacientes p ON p.id = r.paciente_id
+      JOIN cat_vacunas_mpps v ON v.id = r.vacuna_id
+      WHERE r.numero_dosis = 1 AND v.edad_minima_meses IS NOT NULL)
+SELECT vacuna_id, nombre, count(*) AS dosis, {decimal_1dp('sum(dias)', 'count(*)', 1, 8)} AS dias_promedio,
+       count(*) FILTER (WHERE dias > 30) AS tardias
+FROM d GROUP BY vacuna_id, nombre
+"""
+
+
 # ---------------------------------------------------------------- disability
 
 

@@ -41,6 +41,7 @@ CASES = [
     (R.suggest_codes_job, R.SUGGEST_CODES_SQL),
     (R.lapsed_chronic_patients_job, R.LAPSED_CHRONIC_PATIENTS_SQL),
     (R.sector_chronic_burden_job, R.SECTOR_CHRONIC_BURDEN_SQL),
+    (R.dose_schedule_delays_job, R.DOSE_SCHEDULE_DELAYS_SQL),
 ]
 
 
