@@ -82,3 +82,10 @@ def test_classify_icd_by_prefix_letter_and_fallback(spark):
     assert out["U07"] == ("Generales / Otros", "general")
     ids = {r["nombre"]: r["id"] for r in cats.collect()}
     assert ids["Generales / Otros"] == 4
+
+
+def test_command_line_lists_jobs():
+    from sanitas.__main__ import jobs
+    names = jobs()
+    for name in ["dashboard", "sector_report", "ingest_visit_documents", "stream_outbreaks", "check_constraints"]:
+        assert name in names and callable(names[name])
