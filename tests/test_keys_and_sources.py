@@ -89,3 +89,20 @@ def test_command_line_lists_jobs():
     names = jobs()
     for name in ["dashboard", "sector_report", "ingest_visit_documents", "stream_outbreaks", "check_constraints"]:
         assert name in names and callable(names[name])
+
+
+def test_sync_catalog_adds_only_absent_keys_and_is_idempotent(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from sanitas.sources.catalogs import sync_catalog
+    sectors = open_dataset(spark, small_dir).sectores
+    seed = sectors.select(F.upper("nombre").alias("nombre"), "latitud", "longitud", "created_at",
+                          F.col("id").alias("orden")).unionByName(
+        sectors.select("nombre", "latitud", "longitud", "created_at", (F.col("id") + 1000).alias("orden")))
+    report, table = sync_catalog(sectors, seed)
+    added = {r["nombre"] for r in report.filter("nuevo").collect()}
+    assert added == {r["nombre"].upper() for r in sectors.collect()} - {r["nombre"] for r in sectors.collect()}
+    assert table.count() == sectors.count() + len(added)
+    assert table.select("id").distinct().count() == table.count()
+    again, table2 = sync_catalog(table, seed)
+    assert again.filter("nuevo").count() == 0 and table2.count() == table.count()
