@@ -96,18 +96,18 @@ def _similar(shared, left, right, percent: int):
     return 100 * shared >= percent * (left + right - shared)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the sizes of their full shingle sets and of what they share."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    both = pairs.join(left, "a").join(right, "b")
-    shared = F.size(F.array_intersect("left", "right"))
-    return both.where(_similar(shared, F.size("left"), F.size("right"), percent)).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").select(
+        "a", "b", F.size("left").alias("left"), F.size("right").alias("right"),
+        F.size(F.array_intersect("left", "right")).alias("shared"))
 
 
 def _links(documents: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
     """Confirmed links that join every component of the documents with different sets."""
-    seats = firsts.select("doc_id", F.posexplode("bands").alias("band", "bucket"), "bands")
+    seats = firsts.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
     crowded = seats.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     seats = stored(seats.join(crowded, "bucket"))
     involved = bounded(stored(seats.select("doc_id").distinct()))
@@ -121,33 +121,38 @@ def _links(documents: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
                .select("doc_id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
                .where(100 * F.col("common") >= percent * F.col("size")))
     seats = stored(seats.join(profile, "doc_id"))
+    possible = _similar(F.least("x.common", "y.common"), F.col("x.size"), F.col("y.size"), percent)
+    meet = (F.col("x.bucket") == F.col("y.bucket")) & possible
 
-    def possible(a: str, b: str):
-        shared = F.least(f"{a}.common", f"{b}.common")
-        return _similar(shared, F.col(f"{a}.size"), F.col(f"{b}.size"), percent)
-
-    centres = seats.groupBy("bucket").agg(F.min(F.struct(
-        (F.col("size") - F.col("common")).alias("own"), "doc_id", "size", "common")).alias("c")).select("bucket", "c.*")
-    pairs = (seats.alias("x").join(centres.alias("y"), (F.col("x.bucket") == F.col("y.bucket"))
-                                   & (F.col("x.doc_id") != F.col("y.doc_id")) & possible("x", "y"))
+    centres = stored(seats.groupBy("bucket").agg(F.min(F.struct(
+        (F.col("size") - F.col("common")).alias("own"), "doc_id", "size", "common")).alias("c")).select("bucket", "c.*"))
+    pairs = (seats.alias("x").join(centres.alias("y"), meet & (F.col("x.doc_id") != F.col("y.doc_id")))
              .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
-    links = stored(_confirmed(pairs, sets, percent))
+    stars = stored(_compared(pairs, sets))
+    alike = _similar(F.col("shared"), F.col("left"), F.col("right"), percent)
+    links = stars.where(alike).select("a", "b")
 
-    labels = components(links)
-    label = F.coalesce("component_id", "doc_id")
-    seats = seats.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("label", label)
-    # The label with most members of a bucket stands aside: the others are
+    # The component with most members of a bucket stands aside: the others are
     # compared with it and with each other, its own members are not.
-    per_label = seats.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-    main = per_label.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("m"), F.count("*").alias("labels"))
-    seats = stored(seats.join(main.where("labels > 1").select("bucket", F.col("m.label").alias("main")), "bucket"))
-    x_first = (F.col("y.label") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id"))
+    seats = seats.join(components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+        "label", F.coalesce("component_id", "doc_id"))
+    main = (seats.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+            .groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("m"), F.count("*").alias("labels"))
+            .where("labels > 1").select("bucket", F.col("m.label").alias("main")))
+    # Jaccard distance obeys the triangle inequality, so documents whose
+    # distances to the centre differ too much cannot be similar.
+    far = stars.select(F.col("a").alias("doc_id"), F.col("b").alias("centre"),
+                       (1 - F.col("shared") / (F.col("left") + F.col("right") - F.col("shared"))).alias("far"))
+    seats = stored(seats.join(main, "bucket").join(centres.select("bucket", F.col("doc_id").alias("centre")), "bucket")
+                   .join(far, ["doc_id", "centre"], "left").join(firsts.select("doc_id", "bands"), "doc_id"))
+    near = F.coalesce(F.abs(F.col("x.far") - F.col("y.far")) <= 1 - percent / 100 + 1e-9, F.lit(True))
+    once = (F.col("y.label") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id"))
     # A pair is taken up only in the first band on which it agrees.
     agree = F.array_position(F.zip_with("x.bands", "y.bands", lambda p, q: p == q), True) == F.col("x.band") + 1
-    rest = (seats.where("label <> main").alias("x").join(
-        seats.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.label") != F.col("y.label"))
-        & x_first & possible("x", "y") & agree).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
-    return links.unionByName(_confirmed(rest, sets, percent))
+    rest = (seats.where("label <> main").alias("x")
+            .join(seats.alias("y"), meet & (F.col("x.label") != F.col("y.label")) & once & near & agree)
+            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
+    return links.unionByName(_compared(rest, sets).where(alike).select("a", "b"))
 
 
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:

@@ -41,7 +41,8 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = split_words(batch.column("text"))
         hashes, bounds = words.hashes(), words.bounds
-        total = [[int(windows(x[low:high], high - low)[0]) if high > low else 0 for x in (hashes, mix(hashes))]
+        both = hashes, mix(hashes)
+        total = [[int(windows(x[low:high], high - low)[0]) if high > low else 0 for x in both]
                  for low, high in zip(bounds, bounds[1:], strict=False)]
         pairs = np.array(total, dtype=np.uint64).reshape(-1, 2).view(np.int64)
         yield pa.RecordBatch.from_arrays(
@@ -155,8 +156,8 @@ def without_repeats(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFram
 
     found = stored(near.select(*KEY, "text").join(around, KEY).mapInArrow(
         _windows_around(width), f"{key}, start long, window long"))
-    firsts = (found.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where("first < last").select("window", "first"))
+    firsts = bounded(stored(found.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                            .where("first < last").select("window", "first")))
     starts = stored(found.join(firsts, "window").where("doc_id > first")
                     .groupBy(*KEY).agg(F.collect_set("start").alias("starts")))
 
