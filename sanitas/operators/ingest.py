@@ -41,10 +41,6 @@ DEFAULT_NAME = "S/N"
 DEFAULT_SURNAME = "S/A"
 DEFAULT_SEX = "Masculino"
 
-# Upper bound on the passes that release codes of documents rejected for a
-# guardian conflict (each pass is one more round of keyed aggregates).
-MAX_CLAIM_PASSES = 4
-
 # Placeholder stored instead of a national ID for some children.
 NO_ID = "-"
 
@@ -101,7 +97,8 @@ def explode_diagnoses(docs: DataFrame, codes: DataFrame, keys: list[str] = ("lot
     catalog = codes.select(F.col("codigo").alias("codigo_pedido"), F.col("id").alias("_pid"))
     fallback = codes.filter(F.col("codigo") == FALLBACK_CODE).select(
         F.col("id").alias("_fid"), F.col("codigo").alias("_fcode")).limit(1)
-    resolved = lines.join(catalog, "codigo_pedido", "left").crossJoin(F.broadcast(fallback))
+    # An outer join: a catalog without the fallback code must not cost any line.
+    resolved = lines.join(catalog, "codigo_pedido", "left").join(F.broadcast(fallback), F.lit(True), "left")
     return resolved.select(
         *keys, "pos",
         F.when(F.col("_pid").isNotNull(), F.col("codigo_pedido")).otherwise(F.lit(FALLBACK_CODE)).alias("codigo"),
@@ -254,9 +251,9 @@ def link_minor_patients(docs: DataFrame, patients: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- registry upserts
 
 
-def _incoming_patients(docs: DataFrame, id_col: Column, sectors: DataFrame, as_of) -> DataFrame:
+def _incoming_patients(docs: DataFrame, id_col: Column, sectors: DataFrame, as_of, mode: str = "visita") -> DataFrame:
     """Patient records of documents with their ID, exact sector id and birth date."""
-    birth, _ = birth_date_and_origin(as_of)
+    birth, _ = birth_date_and_origin(as_of, mode)
     rows = docs.filter(F.col("paciente").isNotNull()).select(
         "lote", "seq", "recibido_en", id_col.alias("cedula"),
         *[F.col(f"paciente.{c}").alias(c) for c in PATIENT_DOC_FIELDS],
@@ -270,11 +267,13 @@ def _incoming_patients(docs: DataFrame, id_col: Column, sectors: DataFrame, as_o
 
 @dataclass
 class UpsertResult:
-    """Per-key outcome, the next patient table and the change log of touched rows."""
+    """Per-key outcome, the next patient table, the change log of touched rows
+    and the documents turned down, with a reason."""
 
     outcome: DataFrame
     pacientes: DataFrame
     audit: DataFrame
+    rejected: DataFrame
 
 
 PATIENT_COLUMNS = ["id", "cedula", "nombre", "apellido", "fecha_nacimiento", "sexo", "telefono", "direccion",
@@ -324,18 +323,22 @@ def _replace_rows(stored: DataFrame, updated: DataFrame, new: DataFrame) -> Data
 def upsert_patients(db: HealthData, docs: DataFrame, now="2026-01-01 00:00:00") -> UpsertResult:
     """Registry upsert by national ID (``paciente.cedula`` digits).
 
-    Per ID the last record supplies names and birth date; sex, phone, sector,
-    address and guardian take the last non-NULL value, else the stored one.
-    The matched row (lowest stored id with that ID) is reactivated; unknown
-    IDs are inserted.
+    Records without a name or surname are turned down. Per ID the last record
+    supplies the names; birth date, sex, phone, sector, address and guardian
+    take the last non-NULL value, else the stored one. A new patient without
+    any birth date gets the date of the run. The matched row (lowest stored id
+    with that ID) is reactivated; unknown IDs are inserted.
     """
     ts = F.lit(now).cast("timestamp_ntz")
     rows = _incoming_patients(docs, digits_only(F.col("paciente.cedula")), db.catalog("sectores"),
-                              F.lit(now).cast("date")).filter(F.col("cedula").isNotNull())
+                              F.lit(now).cast("date"), "registro").filter(F.col("cedula").isNotNull())
+    named = (F.coalesce("nombre", F.lit("")) != "") & (F.coalesce("apellido", F.lit("")) != "")
+    rejected = rows.filter(~named).select("lote", "seq", "cedula", F.lit("sin_nombre_o_apellido").alias("motivo"))
+    rows = rows.filter(named)
     o = _order()
     folded = rows.groupBy("cedula").agg(
         F.max_by("nombre", o).alias("f_nombre"), F.max_by("apellido", o).alias("f_apellido"),
-        F.max_by("nacimiento", o).alias("f_nacimiento"),
+        _last_non_null("nacimiento", o).alias("f_nacimiento"),
         _last_non_null("sexo", o).alias("f_sexo"), _last_non_null("telefono", o).alias("f_telefono"),
         _last_non_null("sector_in", o).alias("f_sector"), _last_non_null("direccion", o).alias("f_direccion"),
         _last_non_null("guardian", o).alias("f_guardian"), F.min(o).alias("first"))
@@ -353,7 +356,8 @@ def upsert_patients(db: HealthData, docs: DataFrame, now="2026-01-01 00:00:00")
         stored, F.col("paciente_id") == stored["id"])
     updated_k = upd.select(
         "k", "id", "cedula", F.col("f_nombre").alias("nombre"), F.col("f_apellido").alias("apellido"),
-        F.col("f_nacimiento").alias("fecha_nacimiento"), F.coalesce("f_sexo", "sexo").alias("sexo"),
+        F.coalesce("f_nacimiento", "fecha_nacimiento").alias("fecha_nacimiento"),
+        F.coalesce("f_sexo", "sexo").alias("sexo"),
         F.coalesce("f_telefono", "telefono").alias("telefono"),
         F.coalesce("f_direccion", "direccion").alias("direccion"),
         F.coalesce("f_sector", "sector_id").alias("sector_id"),
@@ -362,7 +366,8 @@ def upsert_patients(db: HealthData, docs: DataFrame, now="2026-01-01 00:00:00")
     updated = updated_k.drop("k")
     new = keyed.filter(F.col("es_nuevo")).select(
         F.col("paciente_id").alias("id"), "cedula", F.col("f_nombre").alias("nombre"),
-        F.col("f_apellido").alias("apellido"), F.col("f_nacimiento").alias("fecha_nacimiento"),
+        F.col("f_apellido").alias("apellido"),
+        F.coalesce("f_nacimiento", F.lit(now).cast("date")).alias("fecha_nacimiento"),
         F.col("f_sexo").alias("sexo"), F.col("f_telefono").alias("telefono"),
         F.col("f_direccion").alias("direccion"), F.col("f_sector").alias("sector_id"),
         F.col("f_guardian").alias("cedula_representante"), F.lit(True).alias("activo"),
@@ -375,7 +380,7 @@ def upsert_patients(db: HealthData, docs: DataFrame, now="2026-01-01 00:00:00")
         new.select("cedula", F.col("id").alias("paciente_id"), "nombre", "apellido", "sector_id",
                    F.lit(True).alias("activo"), F.lit(True).alias("es_nuevo")))
     touched = updated.select("id").unionByName(new.select("id"))
-    return UpsertResult(outcome, after, audit_changes(stored, after, touched, ts))
+    return UpsertResult(outcome, after, audit_changes(stored, after, touched, ts), rejected)
 
 
 def upsert_unidentified_patients(db: HealthData, docs: DataFrame) -> DataFrame:
@@ -473,6 +478,14 @@ def generated_code(fecha: Column, visit_id: Column) -> Column:
                     F.lpad(F.hex(visit_id), VISIT_CODE_HEX_DIGITS, "0"))
 
 
+def _join_codes(docs: DataFrame, by_code: DataFrame) -> DataFrame:
+    """Left join on ``doc_codigo``; the many documents without a code are
+    spread by position instead of meeting in one partition."""
+    spread = F.coalesce("doc_codigo", F.concat(F.lit("\0"), F.col("pos").cast("string")))
+    return docs.withColumn("_clave", spread).join(by_code.withColumnRenamed("doc_codigo", "_clave"), "_clave", "left") \
+        .drop("_clave")
+
+
 def first_claims(docs: DataFrame, stored_codes: DataFrame, docs_bound: int | None = None) -> DataFrame:
     """Per document, whether its trimmed code is already taken.
 
@@ -487,7 +500,7 @@ def first_claims(docs: DataFrame, stored_codes: DataFrame, docs_bound: int | Non
     wanted = bounded_broadcast(coded.select("doc_codigo").distinct(), bound=docs_bound)
     taken = stored_codes.select(F.col("codigo").alias("doc_codigo")).join(wanted, "doc_codigo", "left_semi") \
         .distinct().withColumn("stored", F.lit(True))
-    return docs.join(firsts, "doc_codigo", "left").join(taken, "doc_codigo", "left").withColumn(
+    return _join_codes(_join_codes(docs, firsts), taken).withColumn(
         "codigo_repetido", F.col("doc_codigo").isNotNull()
         & (F.coalesce("stored", F.lit(False)) | (F.col("pos") != F.col("first_pos"))))
 
@@ -542,10 +555,10 @@ def replace_disabilities(db: HealthData, docs: DataFrame) -> DataFrame:
         "lote", "seq", "recibido_en", digits_only(F.col("paciente.cedula")).alias("ref"), "paciente",
         blank_certificate().alias("invalida"))
     rows = rows.join(stored_ids(db.pacientes), "ref")
-    last = rows.groupBy("paciente_id").agg(F.max_by(F.struct("lote", "seq", "invalida"), _order()).alias("w"))
-    winners = rows.join(last.select("paciente_id", F.col("w.lote").alias("lote"), F.col("w.seq").alias("seq"),
-                                    F.col("w.invalida").alias("w_inv")), ["paciente_id", "lote", "seq"]) \
-        .filter(~F.col("w_inv"))
+    # The whole winning list travels with the aggregate: joining back on batch
+    # and sequence number could merge two documents that share them.
+    winners = rows.groupBy("paciente_id").agg(F.max_by(F.struct("paciente", "invalida"), F.struct(
+        *DOCUMENT_ORDER, F.xxhash64("paciente"))).alias("w")).select("paciente_id", "w.*").filter(~F.col("invalida"))
     sets = disability_sets(winners)
     base = next_id(db.paciente_discapacidades)
     fresh = positions(sets, ["paciente_id", "discapacidad_id"], "npos").crossJoin(base).select(
@@ -591,13 +604,13 @@ class IngestResult:
 def prepare_documents(docs: DataFrame) -> DataFrame:
     """Documents with derived fields and their global arrival position ``pos``.
 
-    ``docs`` must be a deterministic read (documents read from files, as by
-    :func:`~sanitas.sources.documents.read_documents` or a file stream). The
-    result is what :func:`ingest_visits` consumes; write it out and read it
+    The result is what :func:`ingest_visits` consumes; write it out and read it
     back before ingesting so every table derives from one fixed set of
-    positions.
+    positions. Documents that share batch and sequence number are ordered by
+    their content, so batch and stream runs number them alike.
     """
-    return positions(with_document_fields(docs), DOCUMENT_ORDER, stable_input=True)
+    content = F.xxhash64(*docs.columns)
+    return positions(with_document_fields(docs), [*DOCUMENT_ORDER, content])
 
 
 def _minor_groups(docs: DataFrame, patients: DataFrame, docs_bound: int | None = None) -> DataFrame:
@@ -643,7 +656,7 @@ def ingest_visits(db: HealthData, docs: DataFrame, now=None) -> IngestResult:
     wanted = bounded_broadcast(coded.select("doc_codigo").distinct(), bound=n_docs)
     stored_codes = db.registros.select(F.col("codigo").alias("doc_codigo")).join(wanted, "doc_codigo", "left_semi") \
         .distinct().withColumn("guardado", F.lit(True))
-    d = d.join(stored_codes, "doc_codigo", "left").withColumn("guardado", F.coalesce("guardado", F.lit(False)))
+    d = _join_codes(d, stored_codes).withColumn("guardado", F.coalesce("guardado", F.lit(False)))
 
     # Patient matches do not depend on which documents are accepted: found once.
     minors = _minor_groups(d.filter(F.col("doc_cedula").isNull()), db.pacientes, n_docs)
@@ -662,7 +675,7 @@ def ingest_visits(db: HealthData, docs: DataFrame, now=None) -> IngestResult:
         """Outcome of every document given the documents allowed to claim codes."""
         first = claimers.filter(F.col("doc_codigo").isNotNull()).groupBy("doc_codigo").agg(
             F.min("pos").alias("first_pos"))
-        m = matched.join(first, "doc_codigo", "left").withColumn(
+        m = _join_codes(matched, first).withColumn(
             "codigo_repetido", F.col("doc_codigo").isNotNull()
             & (F.col("guardado") | F.coalesce(F.col("first_pos") < F.col("pos"), F.lit(False)))) \
             .withColumn("pre_ok", ~F.col("cert_invalido") & ~F.col("codigo_repetido"))
@@ -688,19 +701,17 @@ def ingest_visits(db: HealthData, docs: DataFrame, now=None) -> IngestResult:
             .withColumn("aceptado", F.col("pre_ok") & ~F.col("conflicto")).drop("p_base")
 
     # Codes claimed by documents later rejected for a guardian conflict are
-    # released and the outcomes recomputed, until no outcome changes; in
-    # practice this settles after one extra pass, if any.
+    # released and the outcomes recomputed until none changes. An outcome
+    # depends on earlier documents only, so each pass settles at least one
+    # more document of a chain and the loop ends.
     resolved = decide(matched.filter(~F.col("cert_invalido")).select("doc_codigo", "pos")).checkpoint()
-    for _ in range(MAX_CLAIM_PASSES):
-        released = resolved.filter(F.col("conflicto") & F.col("doc_codigo").isNotNull() & ~F.col("codigo_repetido"))
-        if released.limit(1).count() == 0:
-            break
+    released = resolved.filter(F.col("conflicto") & F.col("doc_codigo").isNotNull() & ~F.col("codigo_repetido"))
+    unsettled = released.limit(1).count()
+    while unsettled:
         again = decide(resolved.filter("aceptado").select("doc_codigo", "pos")).checkpoint()
-        changed = again.join(resolved.select("pos", F.col("aceptado").alias("antes")), "pos") \
+        unsettled = again.join(resolved.select("pos", F.col("aceptado").alias("antes")), "pos") \
             .filter(F.col("aceptado") != F.col("antes")).limit(1).count()
         resolved = again
-        if changed == 0:
-            break
     acc = resolved.filter("aceptado")
     o = F.col("pos")
 

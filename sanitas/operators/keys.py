@@ -15,23 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def positions(df: DataFrame, order: list[str | Column], name: str = "pos", stable_input: bool = False) -> DataFrame:
-    """Add the 0-based position of each row in ``order`` (which must be unique).
-
-    ``stable_input`` tells that ``df`` is a deterministic read (a file scan
-    with row-wise projections and filters): every evaluation then samples the
-    same range boundaries, and the checkpoint below is skipped.
-    """
+def positions(df: DataFrame, order: list[str | Column], name: str = "pos") -> DataFrame:
+    """Add the 0-based position of each row in ``order`` (which must be unique)."""
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     # The tagged rows are checkpointed (written to the shared folder) so the
     # per-partition counts and the numbering read one fixed partitioning: two
-    # evaluations of a range partitioning may sample different boundaries
-    # when the input order is not deterministic, and a lost executor would
-    # otherwise recompute rows into other partitions.
+    # evaluations of a range partitioning may sample different boundaries or
+    # coalesce into different partitions, and rows would then lose their
+    # offset or share a position.
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()) \
-        .withColumn("_part", F.shiftright(F.col("_mid"), 33))
-    if not stable_input:
-        tagged = tagged.checkpoint()
+        .withColumn("_part", F.shiftright(F.col("_mid"), 33)).checkpoint()
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_off"))
     return (tagged.join(F.broadcast(offsets), "_part")

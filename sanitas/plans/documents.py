@@ -66,6 +66,7 @@ def upsert_patients_job(spark: SparkSession, path: str) -> DataFrame:
     out = new_output_dir(spark, "upsert")
     write_table(result.pacientes, out, "pacientes")
     result.audit.write.mode("overwrite").parquet(f"{out}/auditoria_pacientes")
+    result.rejected.write.mode("overwrite").parquet(f"{out}/rechazados")
     return result.outcome
 
 

@@ -22,6 +22,14 @@ def test_positions_are_a_dense_global_order(spark):
     assert got.count() == 5000
 
 
+def test_positions_hold_for_wide_rows_in_many_partitions(spark, tmp_path):
+    spark.range(0, 20000, 1, 16).select((F.col("id") % 97).alias("k"), F.col("id").alias("v"), F.repeat(
+        F.sha2(F.col("id").cast("string"), 256), 20).alias("text")).write.parquet(str(tmp_path / "wide"))
+    got = positions(spark.read.parquet(str(tmp_path / "wide")), ["k", "v"])
+    assert got.agg(F.count("*"), F.count_distinct("pos"), F.max("pos"), F.count("text")).first()[:] == (
+        20000, 20000, 19999, 20000)
+
+
 def test_rank_within_matches_window_with_a_hot_group(spark):
     # One group holds half of all rows.
     df = spark.range(0, 4000).select(F.when(F.col("id") % 2 == 0, F.lit(1)).otherwise(F.col("id") % 37)

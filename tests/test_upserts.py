@@ -6,6 +6,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sanitas.operators import ingest as ing
 from sanitas.sources.documents import read_documents
@@ -40,7 +41,7 @@ def test_registry_upsert_matches_sequential_fold(spark, request, which):
     for d in docs:
         p = d["paciente"]
         ced = _digits(p["cedula"]) if p else None
-        if not ced:
+        if not ced or not p["nombre"] or not p["apellido"]:
             continue
         if ced not in state:
             match = _lowest(patients, ced)
@@ -65,6 +66,21 @@ def test_registry_upsert_matches_sequential_fold(spark, request, which):
     assert min(new_ids, default=10 ** 18) > max(p["id"] for p in patients)
 
 
+def test_registry_upsert_keeps_birth_dates_that_documents_lack(spark, small_dir):
+    db = open_dataset(spark, small_dir)
+    known = db.pacientes.filter("cedula rlike '^[0-9]+$'").orderBy("id").first()
+    docs = read_documents(spark, small_dir)
+    # Made-up documents: one without date or age, one without a surname.
+    sent = {"cedula": known["cedula"], "nombre": "Ana", "apellido": "Paz", "fecha_nacimiento": "31/02/2019"}
+    rows = [{"lote": "x", "seq": 1, "paciente": sent}, {"lote": "x", "seq": 2, "paciente": {**sent, "apellido": ""}}]
+    result = ing.upsert_patients(db, spark.createDataFrame(rows, docs.schema))
+    lowest = db.pacientes.filter(F.regexp_replace("cedula", "[^0-9]", "") == known["cedula"]).orderBy("id").first()
+    after = result.pacientes.filter(F.col("id") == lowest["id"]).first()
+    assert (after["nombre"], after["fecha_nacimiento"]) == ("Ana", lowest["fecha_nacimiento"])
+    assert f'"fecha_nacimiento":"{lowest["fecha_nacimiento"]}"' in result.audit.first()["datos_nuevos"]
+    assert [(r["seq"], r["motivo"]) for r in result.rejected.collect()] == [(2, "sin_nombre_o_apellido")]
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_visit_path_upsert_matches_sequential_fold(spark, request, which):
     folder = request.getfixturevalue(which)
