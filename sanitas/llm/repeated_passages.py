@@ -143,8 +143,8 @@ def without_repeats(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFram
     key = "doc_id long, text_key long"
     sequences = stored(texts.mapInArrow(_sequences, f"{key}, n_words long, text_a long, text_b long")
                        .where(F.col("n_words") >= width))
-    repeated = (sequences.groupBy(*same).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                .where("first < last").drop("last"))
+    repeated = bounded(stored(sequences.groupBy(*same).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                              .where("first < last").drop("last")))
     copies = bounded(stored(sequences.join(repeated, same).where("doc_id > first").select(*KEY, "n_words").distinct()))
 
     anchors = (texts.mapInArrow(_anchor_lists(width), f"{key}, anchors array<long>")
