@@ -149,15 +149,15 @@ def without_repeats(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFram
 
     anchors = (texts.mapInArrow(_anchor_lists(width), f"{key}, anchors array<long>")
                .join(copies, KEY, "left_anti").select(*KEY, F.explode("anchors").alias("anchor")))
-    shared = bounded(stored(anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-                            .where("low < high").select("anchor")))
+    shared = stored(anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                    .where("low < high").select("anchor"))
     around = stored(anchors.join(shared, "anchor").groupBy(*KEY).agg(F.collect_set("anchor").alias("anchors")))
     near = stored(rows.join(bounded(around.select(*KEY)), KEY, "left_semi"))
 
     found = stored(near.select(*KEY, "text").join(around, KEY).mapInArrow(
         _windows_around(width), f"{key}, start long, window long"))
-    firsts = bounded(stored(found.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                            .where("first < last").select("window", "first")))
+    firsts = stored(found.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                    .where("first < last").select("window", "first"))
     starts = stored(found.join(firsts, "window").where("doc_id > first")
                     .groupBy(*KEY).agg(F.collect_set("start").alias("starts")))
 
