@@ -10,6 +10,7 @@ a duplicate group) are aggregates per key, never windows over a whole table.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -520,3 +521,30 @@ def delete_rows(db: HealthData, table: str, ids: DataFrame) -> tuple[HealthData,
             F.lit(name).alias("tabla"), F.lit("referencia_nula").alias("accion"), "filas")
         report = report.unionByName(part)
     return db.replace(**frames), report
+
+
+# The reference that each table's rows may not leave open: column and table.
+PARENTS = {"pacientes": ("sector_id", "sectores"), "registros": ("paciente_id", "pacientes"),
+           "tratamientos": ("registro_id", "registros"), "medicamentos": ("tratamiento_id", "tratamientos"),
+           "paciente_discapacidades": ("paciente_id", "pacientes")}
+
+
+def compare_versions(before: HealthData, after: HealthData) -> DataFrame:
+    """Per table: rows before and after a write, and what the later version has wrong.
+
+    ``huerfanas`` counts rows whose reference names no row, ``repetidas`` rows
+    beyond the first of each id.
+    """
+    parts = []
+    for name, (column, parent) in PARENTS.items():
+        rows = after.table(name)
+        stored = before.table(name).agg(F.count(F.lit(1)).alias("antes"))
+        per_id = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+        ids = per_id.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("despues"),
+                         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("repetidas"))
+        orphans = rows.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("_ref")).agg(
+            F.count(F.lit(1)).alias("n")).join(after.table(parent).select(F.col("id").alias("_ref")), "_ref", "left_anti") \
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("huerfanas"))
+        parts.append(stored.crossJoin(ids).crossJoin(orphans).select(
+            F.lit(name).alias("tabla"), "antes", "despues", "huerfanas", "repetidas"))
+    return reduce(DataFrame.unionByName, parts)

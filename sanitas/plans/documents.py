@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from sanitas.operators import ingest as ing
 from sanitas.operators import surveillance as surv
-from sanitas.session import new_output_dir
+from sanitas.operators.registry import compare_versions
+from sanitas.session import new_output_dir, shared_dir
 from sanitas.sources.documents import flatten_documents, read_documents, with_document_fields
 from sanitas.sources.schemas import SCHEMAS
 from sanitas.sources.sinks import write_table
-from sanitas.sources.tables import HealthData, open_dataset, table_path
+from sanitas.sources.tables import HealthData, open_dataset
+from sanitas.sources.versions import commit_version, log_changes
 
 
 def read_visit_documents_job(spark: SparkSession, path: str) -> DataFrame:
@@ -71,12 +73,10 @@ def upsert_patients_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def patient_audit_log_job(spark: SparkSession, path: str) -> DataFrame:
-    """Change-log rows of a registry upsert, appended to the audit table and read back."""
-    db = open_dataset(spark, path)
-    result = ing.upsert_patients(db, read_documents(spark, path))
-    out = new_output_dir(spark, "audit")
-    result.audit.write.mode("append").parquet(f"{out}/auditoria_pacientes")
-    return spark.read.schema(result.audit.schema).parquet(f"{out}/auditoria_pacientes")
+    """Change-log rows of a registry upsert, added to the lasting audit table and read back."""
+    result = ing.upsert_patients(open_dataset(spark, path), read_documents(spark, path))
+    write_id = new_output_dir(spark, "audit").rsplit("/", 1)[-1]
+    return log_changes(result.audit, f"{shared_dir(spark)}/sanitas-registro", write_id)
 
 
 def upsert_unidentified_patients_job(spark: SparkSession, path: str) -> DataFrame:
@@ -107,36 +107,29 @@ APPENDED = ["registros", "tratamientos", "medicamentos"]
 
 
 def run_ingest(spark: SparkSession, db: HealthData, docs: DataFrame, out: str,
-               now=None) -> tuple[HealthData, DataFrame]:
+               now=None, registry: str | None = None) -> tuple[HealthData, DataFrame]:
     """Run one sync over ``docs`` and persist everything below ``out``.
 
     Steps: prepared documents with their arrival positions are written first
     and read back, so all outputs derive from one fixed numbering; then the
-    rewritten tables, the appended rows (as separate ``*_nuevos`` folders),
-    the audit rows, batch counts and per-document status. Returns the bundle
-    of the new registry version (stored rows plus appended ones) and the
-    status read back from disk. Rejected documents write nothing.
+    audit rows, batch counts and per-document status; last the tables, which
+    take effect together as the next version of ``registry`` (``out`` unless
+    given; see :mod:`sanitas.sources.versions`). Returns that version, opened
+    from storage, and the status. Rejected documents write nothing.
     """
+    registry = registry or out
     prepared_path = f"{out}/_documentos"
     prepared = ing.prepare_documents(docs)
     prepared.write.mode("overwrite").parquet(prepared_path)
     prepared = spark.read.schema(prepared.schema).parquet(prepared_path)
     result = ing.ingest_visits(db, prepared, now)
-    frames = {}
-    for name in REWRITTEN:
-        frame = getattr(result, name)
-        write_table(frame, out, name)
-        frames[name] = spark.read.schema(SCHEMAS[name]).parquet(table_path(out, name))
-    for name in APPENDED:
-        new_rows = getattr(result, name)
-        write_table(new_rows, out, f"{name}_nuevos")
-        written = spark.read.schema(SCHEMAS[name]).parquet(table_path(out, f"{name}_nuevos"))
-        frames[name] = db.table(name).unionByName(written)
-    result.audit.write.mode("overwrite").parquet(f"{out}/auditoria_pacientes")
+    log_changes(result.audit, registry, out.rstrip("/").rsplit("/", 1)[-1])
     result.batches.write.mode("overwrite").parquet(f"{out}/lotes")
     result.status.write.mode("overwrite").parquet(f"{out}/estado")
     status = spark.read.schema(result.status.schema).parquet(f"{out}/estado")
-    return db.replace(**frames), status
+    updated = commit_version(db, registry, out, {name: getattr(result, name) for name in REWRITTEN},
+                             {name: getattr(result, name) for name in APPENDED})
+    return updated, status
 
 
 def ingest_visit_documents_job(spark: SparkSession, path: str) -> DataFrame:
@@ -145,6 +138,13 @@ def ingest_visit_documents_job(spark: SparkSession, path: str) -> DataFrame:
     return status
 
 
+def commit_synced_registry_job(spark: SparkSession, path: str) -> DataFrame:
+    """Sync all pending documents, reopen the committed registry and report its tables."""
+    db = open_dataset(spark, path)
+    updated, _ = run_ingest(spark, db, read_documents(spark, path), new_output_dir(spark, "commit"))
+    return compare_versions(db, updated)
+
+
 def daily_surveillance_run_job(spark: SparkSession, path: str) -> DataFrame:
     """Ingest all pending documents, then publish the surveillance feed on the new tables."""
     db = open_dataset(spark, path)

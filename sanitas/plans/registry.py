@@ -17,6 +17,7 @@ from sanitas.sources.documents import read_documents
 from sanitas.sources.schemas import SCHEMAS
 from sanitas.sources.sinks import write_table
 from sanitas.sources.tables import HealthData, load_report, open_dataset, table_path
+from sanitas.sources.versions import commit_version
 
 
 def _persist(spark: SparkSession, db: HealthData, out: str, names: list[str]) -> HealthData:
@@ -180,12 +181,16 @@ def canonize_names(spark: SparkSession, db: HealthData, names: DataFrame) -> Dat
     return report
 
 
+def add_diagnoses(spark: SparkSession, db: HealthData, requests: DataFrame, out: str) -> tuple[HealthData, DataFrame]:
+    """Append diagnoses to stored visits; return the committed version and the added lines."""
+    report, lines, meds, rejected = reg.add_diagnoses(db, requests)
+    report.write.mode("overwrite").parquet(f"{out}/agregados")
+    rejected.write.mode("overwrite").parquet(f"{out}/rechazados")
+    updated = commit_version(db, out, out, {}, {"tratamientos": lines, "medicamentos": meds})
+    return updated, spark.read.schema(report.schema).parquet(f"{out}/agregados")
+
+
 def add_diagnoses_job(spark: SparkSession, path: str) -> DataFrame:
     """Append the diagnoses of documents that name a stored visit by code."""
-    db = open_dataset(spark, path)
-    report, lines, meds, _ = reg.add_diagnoses(db, read_documents(spark, path))
-    out = new_output_dir(spark, "add-diagnoses")
-    report.write.mode("overwrite").parquet(f"{out}/agregados")
-    lines.write.mode("overwrite").parquet(f"{out}/tratamientos_nuevos")
-    meds.write.mode("overwrite").parquet(f"{out}/medicamentos_nuevos")
-    return spark.read.schema(report.schema).parquet(f"{out}/agregados")
+    return add_diagnoses(spark, open_dataset(spark, path), read_documents(spark, path),
+                         new_output_dir(spark, "add-diagnoses"))[1]

@@ -24,11 +24,6 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-
-
 def with_defaults(df: DataFrame, name: str) -> DataFrame:
     """Fill the schema's column defaults where a value is missing."""
     defaults = COLUMN_DEFAULTS.get(name, {})
@@ -47,17 +42,31 @@ class HealthData:
 
     def __init__(self, spark: SparkSession, root: str | None,
                  frames: dict[str, DataFrame] | None = None,
-                 sizes: dict[str, int] | None = None):
+                 sizes: dict[str, int] | None = None,
+                 files: dict[str, list[str]] | None = None):
         self.spark = spark
         self.root = root
+        self._replaced = set(frames or {})
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._sizes: dict[str, int] = dict(sizes or {})
+        self._files: dict[str, list[str]] = dict(files or {})
+
+    def files(self, name: str) -> list[str]:
+        """Parquet paths that hold the table; none for one held in memory."""
+        if name in self._replaced:
+            return []
+        return self._files.get(name) or ([table_path(self.root, name)] if self.root else [])
+
+    def in_memory(self) -> list[str]:
+        """Names of the tables that have no files of their own."""
+        return sorted(self._replaced)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.root is None:
+            paths = self.files(name)
+            if not paths:
                 raise KeyError(f"table {name} is not loaded")
-            self._frames[name] = read_table(self.spark, self.root, name)
+            self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -67,8 +76,8 @@ class HealthData:
 
     def replace(self, **frames: DataFrame) -> "HealthData":
         sizes = {k: v for k, v in self._sizes.items() if k not in frames}
-        merged = {**self._frames, **frames}
-        return HealthData(self.spark, self.root, merged, sizes)
+        merged = {**{k: self._frames[k] for k in self._replaced}, **frames}
+        return HealthData(self.spark, self.root, merged, sizes, self._files)
 
     def catalog(self, name: str) -> DataFrame:
         """A catalog table, broadcast when its row count is within bounds.
@@ -152,5 +161,5 @@ def load_report(db: HealthData) -> DataFrame:
     return out
 
 
-__all__ = ["HealthData", "open_dataset", "read_table", "read_jdbc_table", "with_defaults", "table_path",
+__all__ = ["HealthData", "open_dataset", "read_jdbc_table", "with_defaults", "table_path",
            "bounded_broadcast", "load_report", "CATALOGS", "MAX_BROADCAST_ROWS"]

@@ -197,3 +197,39 @@ def test_code_of_a_conflicting_document_stays_free(spark):
     assert (status[0]["aceptado"], status[0]["motivo"]) == (False, "representante_distinto")
     assert status[1]["aceptado"] and status[1]["motivo"] is None
     assert (status[2]["aceptado"], status[2]["motivo"]) == (False, "codigo_repetido")
+
+
+def test_committed_versions_open_with_old_and_new_rows(spark, small_dir):
+    from sanitas.plans.registry import add_diagnoses
+    from sanitas.sources.versions import open_version
+
+    db = open_dataset(spark, small_dir)
+    docs = D.read_documents(spark, small_dir)
+    registry = D.new_output_dir(spark, "test-registry")
+    first, status = D.run_ingest(spark, db, docs, D.new_output_dir(spark, "test-run"), registry=registry)
+    opened = open_version(spark, registry)
+    accepted = status.filter("aceptado").count()
+    assert opened.registros.count() == db.registros.count() + accepted
+    assert db.registros.select("id", "codigo").exceptAll(opened.registros.select("id", "codigo")).count() == 0
+    # A second run over the same documents adds a second version and its own audit rows.
+    second, again = D.run_ingest(spark, opened, docs, D.new_output_dir(spark, "test-run"), registry=registry)
+    assert second.registros.count() == opened.registros.count() + again.filter("aceptado").count()
+    assert spark.read.parquet(f"{registry}/auditoria_pacientes").select("escritura").distinct().count() == 2
+    # A run that breaks off before its commit leaves files, but no new version.
+    first.registros.limit(1).write.parquet(f"{registry}/registros.parquet")
+    assert open_version(spark, registry).registros.count() == second.registros.count()
+    out = D.new_output_dir(spark, "test-lines")
+    _, added = add_diagnoses(spark, second, docs, out)
+    assert open_version(spark, out).tratamientos.count() == second.tratamientos.count() + added.count() \
+        > second.tratamientos.count()
+
+
+def test_sync_adds_no_orphans_and_repeats_no_id(spark, odd_dir):
+    from sanitas.operators.registry import compare_versions
+
+    db = open_dataset(spark, odd_dir)
+    stored = {r["tabla"]: r for r in compare_versions(db, db).collect()}
+    for row in D.commit_synced_registry_job(spark, odd_dir).collect():
+        before = stored[row["tabla"]]
+        assert row["antes"] == before["despues"]
+        assert (row["huerfanas"], row["repetidas"]) == (before["huerfanas"], before["repetidas"]), row
