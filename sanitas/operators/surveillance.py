@@ -134,8 +134,10 @@ def suggest_codes(db: HealthData, k: int = 3) -> DataFrame:
     exploded to (visit, word) and equi-joined on the word, then scored per
     (visit, code). No visit-by-code pairs are formed beyond shared words.
     """
+    # Dealt by visit before the words are exploded: scoring and ranking reuse that partitioning.
     notes = db.registros.filter(F.col("observaciones").isNotNull()).select(
-        F.col("id").alias("registro_id"), F.explode(_words(F.col("observaciones"))).alias("word"))
+        F.col("id").alias("registro_id"), "observaciones").repartition("registro_id").select(
+        "registro_id", F.explode(_words(F.col("observaciones"))).alias("word"))
     catalog = db.catalog("patologias_cie10").select("codigo", _words(F.col("nombre")).alias("ws"))
     index = catalog.select("codigo", F.size("ws").alias("n_words"), F.explode("ws").alias("word"))
     scores = notes.join(F.broadcast(index), "word").groupBy("registro_id", "codigo", "n_words") \
@@ -164,3 +166,61 @@ def lapsed_chronic_patients(db: HealthData, as_of=DEFAULT_AS_OF, days: int = 90)
         "sector_id", F.datediff(as_date(as_of), F.col("ultima").cast("date")).alias("dias"))
     per = lapsed.groupBy("sector_id").agg(F.count(F.lit(1)).alias("pacientes"), F.sum("dias").alias("s"))
     return per.select("sector_id", "pacientes", mean_1dp(F.col("s"), F.col("pacientes")).alias("dias_promedio"))
+
+
+# A week is rated against this many weeks before it; the quartiles are the
+# 13th, 26th and 39th of their counts in ascending order.
+BASELINE_WEEKS = 52
+QUARTILE_RANKS = {"q1": 13, "mediana": 26, "q3": 39}
+
+
+def weekly_outbreak_zones(db: HealthData, min_cases: int = 3) -> DataFrame:
+    """Endemic channel: each sector's weekly cases of a disease against its preceding year.
+
+    Weeks run from Monday; weeks without cases count 0 in the baseline. Rated
+    are weeks with ``min_cases`` or more that have a full year of visits
+    before them: ``exito`` up to the first quartile, ``seguridad`` up to the
+    median, ``alerta`` up to the third quartile, else ``epidemia``.
+    """
+    week = F.trunc("fecha", "week")
+    visits = db.registros.select(F.col("id").alias("registro_id"), "paciente_id", week.alias("semana"))
+    lines = db.tratamientos.select("registro_id", "patologia_id").join(visits, "registro_id") \
+        .groupBy("paciente_id", "patologia_id", "semana").agg(F.count(F.lit(1)).alias("n"))
+    patients = db.pacientes.select(F.col("id").alias("paciente_id"), "sector_id")
+    sectors = db.catalog("sectores").select(F.col("id").alias("sector_id"), F.col("nombre").alias("sector"))
+    codes = db.catalog("patologias_cie10").select(F.col("id").alias("patologia_id"),
+                                                 F.col("nombre").alias("patologia"))
+    weekly = lines.join(patients, "paciente_id").join(sectors, "sector_id").join(codes, "patologia_id") \
+        .groupBy("sector", "patologia", "semana").agg(F.sum("n").cast("bigint").alias("casos"))
+    # One row per week with cases is left, so a year before any week is at most 52 of them.
+    year = Window.partitionBy("sector", "patologia").orderBy(F.unix_date("semana")) \
+        .rangeBetween(-7 * BASELINE_WEEKS, -1)
+    rated = weekly.withColumn("previas", F.sort_array(F.collect_list("casos").over(year)))
+    empty = F.lit(BASELINE_WEEKS) - F.size("previas")
+    first = db.registros.agg(F.date_add(F.trunc(F.min("fecha"), "week"), 7 * BASELINE_WEEKS).alias("desde"))
+    rated = rated.filter(F.col("casos") >= min_cases).join(F.broadcast(first), F.col("semana") >= F.col("desde")) \
+        .withColumns({name: F.when(empty >= rank, F.lit(0).cast("bigint")).otherwise(
+            F.get("previas", F.lit(rank - 1) - empty)) for name, rank in QUARTILE_RANKS.items()})
+    zone = (F.when(F.col("casos") <= F.col("q1"), "exito").when(F.col("casos") <= F.col("mediana"), "seguridad")
+            .when(F.col("casos") <= F.col("q3"), "alerta").otherwise("epidemia"))
+    return rated.select("sector", "patologia", "semana", "casos", *QUARTILE_RANKS, zone.alias("zona"))
+
+
+def medication_shortages(db: HealthData) -> DataFrame:
+    """Required against unavailable prescriptions per sector, month and medication.
+
+    Names are compared in lower case with single spaces. Groups without an
+    unavailable prescription are left out; a missing flag means available.
+    """
+    name = F.trim(F.regexp_replace(F.lower("nombre"), r"\s+", " "))
+    meds = db.medicamentos.select("tratamiento_id", name.alias("nombre"),
+                                  (~F.coalesce("disponibilidad", F.lit(True))).cast("int").alias("falta"))
+    lines = db.tratamientos.select(F.col("id").alias("tratamiento_id"), "registro_id")
+    visits = db.registros.select(F.col("id").alias("registro_id"), "paciente_id", F.trunc("fecha", "month").alias("mes"))
+    # One row per patient, month and name: distinct patients need no second pass over prescriptions.
+    per_patient = meds.join(lines, "tratamiento_id").join(visits, "registro_id") \
+        .groupBy("paciente_id", "mes", "nombre").agg(F.count(F.lit(1)).alias("n"), F.sum("falta").alias("falta"))
+    patients = db.pacientes.select(F.col("id").alias("paciente_id"), "sector_id")
+    return per_patient.join(patients, "paciente_id").groupBy("sector_id", "mes", "nombre").agg(
+        F.sum("n").cast("bigint").alias("requeridas"), F.sum("falta").cast("bigint").alias("faltantes"),
+        F.count_if(F.col("falta") > 0).alias("pacientes_afectados")).filter("faltantes > 0")

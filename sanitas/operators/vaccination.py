@@ -150,3 +150,23 @@ def dose_schedule_delays(db: HealthData, as_of=DEFAULT_AS_OF) -> DataFrame:
         F.count_if(F.col("dias") > LATE_AFTER_DAYS).alias("tardias"))
     return per.select("vacuna_id", "nombre", "dosis",
                       decimal_tenths(tenths_half_up(F.col("s"), F.col("dosis")), 8).alias("dias_promedio"), "tardias")
+
+
+def vaccine_dose_demand(db: HealthData, as_of="2025-12-31", months: int = 6) -> DataFrame:
+    """Doses that cohort children need per sector, vaccine and calendar month.
+
+    A child's outstanding doses of a vaccine all count in the month in which
+    the vaccine falls due (birth month plus minimum age); what fell due
+    earlier counts in the month of ``as_of``. Months run from that one to
+    ``months`` later.
+    """
+    month = F.trunc(as_date(as_of), "month")
+    vaccines = db.catalog("cat_vacunas_mpps").select(
+        F.col("id").alias("vacuna_id"), F.coalesce("edad_minima_meses", F.lit(0)).alias("minimo"),
+        required_doses(F.col("dosis_totales")).alias("requeridas"))
+    due = F.add_months(F.trunc("fecha_nacimiento", "month"), F.col("minimo"))
+    wanted = child_cohort(db, as_of).join(vaccines, due <= F.add_months(month, months)) \
+        .join(dose_counts(db), ["paciente_id", "vacuna_id"], "left") \
+        .withColumn("faltan", F.col("requeridas") - F.coalesce("recibidas", F.lit(0))).filter("faltan > 0")
+    return wanted.groupBy("sector_id", "vacuna_id", F.greatest(due, month).alias("mes")).agg(
+        F.count(F.lit(1)).alias("ninos"), F.sum("faltan").cast("bigint").alias("dosis"))

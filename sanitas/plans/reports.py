@@ -563,3 +563,58 @@ SELECT r.registro_id, CAST(r.rank AS INTEGER) AS rank, r.codigo, CAST(r.puntaje
        r.puntaje / cn.n_words AS confianza
 FROM r JOIN cn ON cn.codigo = r.codigo WHERE r.rank <= 3
 """
+
+
+def vaccine_dose_demand_job(spark: SparkSession, path: str) -> DataFrame:
+    return vac.vaccine_dose_demand(open_dataset(spark, path))
+
+
+VACCINE_DOSE_DEMAND_SQL = """
+WITH d AS (SELECT paciente_id, vacuna_id, count(*) AS recibidas FROM registro_vacunacion GROUP BY 1, 2),
+n AS (SELECT p.sector_id, v.id AS vacuna_id,
+             CASE WHEN coalesce(v.dosis_totales, 0) = 0 THEN 1 ELSE v.dosis_totales END - coalesce(d.recibidas, 0) AS dosis,
+             greatest(DATE '2025-12-01', CAST(date_trunc('month', p.fecha_nacimiento)
+                      + to_months(CAST(coalesce(v.edad_minima_meses, 0) AS INTEGER)) AS DATE)) AS mes
+      FROM pacientes p CROSS JOIN cat_vacunas_mpps v
+      LEFT JOIN d ON d.paciente_id = p.id AND d.vacuna_id = v.id
+      WHERE p.activo AND p.fecha_nacimiento >= DATE '2013-12-31')
+SELECT sector_id, vacuna_id, mes, count(*) AS ninos, CAST(sum(dosis) AS BIGINT) AS dosis
+FROM n WHERE dosis > 0 AND mes <= DATE '2026-06-01' GROUP BY ALL
+"""
+
+
+def weekly_outbreak_zones_job(spark: SparkSession, path: str) -> DataFrame:
+    return surv.weekly_outbreak_zones(open_dataset(spark, path))
+
+
+WEEKLY_OUTBREAK_ZONES_SQL = """
+WITH c AS (SELECT s.nombre AS sector, pc.nombre AS patologia, CAST(date_trunc('week', r.fecha) AS DATE) AS semana,
+                  count(*) AS casos
+           FROM tratamientos t JOIN registros r ON r.id = t.registro_id
+           JOIN pacientes p ON p.id = r.paciente_id JOIN sectores s ON s.id = p.sector_id
+           JOIN patologias_cie10 pc ON pc.id = t.patologia_id GROUP BY 1, 2, 3),
+b AS (SELECT c.sector, c.patologia, c.semana, c.casos, list_sort(list(coalesce(p.casos, 0))) AS l
+      FROM c CROSS JOIN generate_series(1, 52) g(i)
+      LEFT JOIN c p ON p.sector = c.sector AND p.patologia = c.patologia AND p.semana = c.semana - CAST(7 * i AS INTEGER)
+      WHERE c.casos >= 3 AND c.semana >= (SELECT CAST(date_trunc('week', min(fecha)) AS DATE) + 364 FROM registros)
+      GROUP BY 1, 2, 3, 4)
+SELECT sector, patologia, semana, casos, l[13] AS q1, l[26] AS mediana, l[39] AS q3,
+       CASE WHEN casos <= l[13] THEN 'exito' WHEN casos <= l[26] THEN 'seguridad' WHEN casos <= l[39] THEN 'alerta'
+            ELSE 'epidemia' END AS zona
+FROM b
+"""
+
+
+def medication_shortages_job(spark: SparkSession, path: str) -> DataFrame:
+    return surv.medication_shortages(open_dataset(spark, path))
+
+
+MEDICATION_SHORTAGES_SQL = r"""
+SELECT p.sector_id, CAST(date_trunc('month', r.fecha) AS DATE) AS mes,
+       trim(regexp_replace(lower(m.nombre), '\s+', ' ', 'g')) AS nombre, count(*) AS requeridas,
+       count(*) FILTER (WHERE NOT m.disponibilidad) AS faltantes,
+       count(DISTINCT r.paciente_id) FILTER (WHERE NOT m.disponibilidad) AS pacientes_afectados
+FROM medicamentos m JOIN tratamientos t ON t.id = m.tratamiento_id JOIN registros r ON r.id = t.registro_id
+JOIN pacientes p ON p.id = r.paciente_id
+GROUP BY 1, 2, 3 HAVING count(*) FILTER (WHERE NOT m.disponibilidad) > 0
+"""

@@ -43,10 +43,11 @@ def enrich_lines(lines: DataFrame, db: HealthData, visits: DataFrame | None = No
 
 def window_counts(enriched: DataFrame) -> DataFrame:
     """Lines per (eight-day window, sector, pathology), keyed by the window's last day."""
-    day = F.col("fecha").cast("date")
-    days = F.sequence(day, F.date_add(day, WINDOW_DAYS - 1))
-    return enriched.select(F.explode(days).alias("dia"), "sector", "patologia") \
-        .groupBy("dia", "sector", "patologia").agg(F.count(F.lit(1)).alias("casos"))
+    daily = enriched.groupBy(F.col("fecha").cast("date").alias("fecha"), "sector", "patologia") \
+        .agg(F.count(F.lit(1)).alias("n"))
+    days = F.sequence("fecha", F.date_add("fecha", WINDOW_DAYS - 1))
+    return daily.select(F.explode(days).alias("dia"), "sector", "patologia", "n") \
+        .groupBy("dia", "sector", "patologia").agg(F.sum("n").alias("casos"))
 
 
 def run_outbreak_stream(spark: SparkSession, db: HealthData, source: str, out: str, max_files: int = 1) -> None:

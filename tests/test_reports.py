@@ -42,6 +42,9 @@ CASES = [
     (R.lapsed_chronic_patients_job, R.LAPSED_CHRONIC_PATIENTS_SQL),
     (R.sector_chronic_burden_job, R.SECTOR_CHRONIC_BURDEN_SQL),
     (R.dose_schedule_delays_job, R.DOSE_SCHEDULE_DELAYS_SQL),
+    (R.vaccine_dose_demand_job, R.VACCINE_DOSE_DEMAND_SQL),
+    (R.weekly_outbreak_zones_job, R.WEEKLY_OUTBREAK_ZONES_SQL),
+    (R.medication_shortages_job, R.MEDICATION_SHORTAGES_SQL),
 ]
 
 
