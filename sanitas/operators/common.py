@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sanitas.functions.dates import as_timestamp, completed_years
+from sanitas.operators.keys import positions
 from sanitas.sources.tables import HealthData
 
 # Dashboard age bands as (label, display order); ages are completed years.
@@ -97,10 +98,12 @@ def top_k(df: DataFrame, order: list[Column], k: int | None, rank_col: str = "ra
 
     ``orderBy().limit()`` plans as a per-partition top-k plus a final merge,
     so only ``k`` rows per partition move; the rank is numbered on those.
+    Without ``k`` all rows are numbered, by distributed positions; ``order``
+    must then be unique.
     """
-    ranked = df.orderBy(*order)
-    if k is not None:
-        ranked = ranked.limit(k)
+    if k is None:
+        return positions(df, order, "_pos").withColumn(rank_col, (F.col("_pos") + 1).cast("int")).drop("_pos")
+    ranked = df.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return ranked.withColumn(rank_col, F.row_number().over(w))
 

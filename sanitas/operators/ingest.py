@@ -192,6 +192,20 @@ def resolve_patient_refs(docs: DataFrame, patients: DataFrame) -> DataFrame:
         "lote", "seq", "ref", "paciente_id")
 
 
+def resolve_mixed_refs(refs: DataFrame, patients: DataFrame) -> DataFrame:
+    """Active patient that each distinct ``ref`` text names, by its digits.
+
+    A national ID (lowest patient id that has it) wins over an equal registry
+    number; ``por`` tells which matched. Texts without digits match nobody.
+    """
+    texts = refs.select("ref").distinct().withColumn("digits", digits_only(F.col("ref")))
+    by_id = stored_ids(patients, active_only=True).select(F.col("ref").alias("digits"), F.col("paciente_id").alias("c"))
+    by_number = patients.filter("activo").select(F.col("id").cast("string").alias("digits"), F.col("id").alias("n"))
+    found = texts.join(by_id, "digits", "left").join(by_number, "digits", "left")
+    return found.select("ref", F.coalesce("c", "n").alias("paciente_id"),
+                        F.when(F.col("c").isNotNull(), "cedula").when(F.col("n").isNotNull(), "id").alias("por"))
+
+
 def validate_patient_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every broken rule per patient record, in a fixed order; and the invalid ones.
 

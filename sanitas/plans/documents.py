@@ -15,7 +15,7 @@ from sanitas.operators import ingest as ing
 from sanitas.operators import surveillance as surv
 from sanitas.operators.registry import compare_versions
 from sanitas.session import new_output_dir, shared_dir
-from sanitas.sources.documents import flatten_documents, read_documents, with_document_fields
+from sanitas.sources.documents import flatten_documents, parse_submissions, read_documents, with_document_fields
 from sanitas.sources.schemas import SCHEMAS
 from sanitas.sources.sinks import write_table
 from sanitas.sources.tables import HealthData, open_dataset
@@ -29,6 +29,17 @@ def read_visit_documents_job(spark: SparkSession, path: str) -> DataFrame:
     return flat
 
 
+def read_submissions(spark: SparkSession, texts: DataFrame) -> DataFrame:
+    """Report what each JSON submission (``lote``, ``texto``) holds; quarantine rejected ones with their text."""
+    read = parse_submissions(texts)
+    read.filter(F.col("motivo").isNotNull()).select("lote", "texto", "motivo").write.mode("overwrite").parquet(
+        f"{new_output_dir(spark, 'quarantine-submissions')}/cuarentena")
+    lines = F.aggregate("documentos", F.lit(0).cast("bigint"),
+                        lambda n, d: n + F.size(F.coalesce(d["tratamientos"], F.array())))
+    return read.select("lote", "forma", F.size("documentos").cast("bigint").alias("documentos"),
+                       lines.alias("diagnosticos"), F.col("motivo").isNull().alias("aceptado"), "motivo")
+
+
 def resolve_birth_dates_job(spark: SparkSession, path: str) -> DataFrame:
     return ing.resolve_birth_dates(read_documents(spark, path))
 

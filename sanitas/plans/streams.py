@@ -1,14 +1,16 @@
 """Streaming jobs replayed over stored tables.
 
-A stored table is first staged as arrival-ordered files (by its arrival
-time column) below the session's shared folder; the streaming query then
-consumes them oldest first, one file per micro-batch, with its checkpoint and
-change log next to them. The returned frame is the final state read from the
+A stored table is staged chunk by chunk in arrival order below the session's
+shared folder; after each chunk the streaming query resumes from its
+checkpoint and takes what is new as one micro-batch. Checkpoint and change log
+lie next to the chunks. The returned frame is the final state read from the
 change log.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sanitas.session import new_output_dir
@@ -19,14 +21,22 @@ from sanitas.streaming import outbreaks as so
 from sanitas.streaming import visits as sv
 from sanitas.streaming.common import stage_arrivals
 
-ARRIVAL_CHUNKS = 3
+# A replayed table arrives in at least this many chunks, of at most so many rows.
+MIN_CHUNKS = 3
+CHUNK_ROWS = 20_000_000
+
+
+def _replay(df: DataFrame, time_col: str, folder: str, consume: Callable[[], None]) -> None:
+    """Stage ``df`` in arrival order and let the stream consume each chunk as it lands."""
+    chunks = max(MIN_CHUNKS, -(-df.count() // CHUNK_ROWS))
+    stage_arrivals(df, time_col, folder, chunks, after=consume)
 
 
 def stream_alert_state_job(spark: SparkSession, path: str) -> DataFrame:
     db = open_dataset(spark, path)
     root = new_output_dir(spark, "alert-stream")
-    stage_arrivals(db.alerta_eventos, "recibido_en", f"{root}/entrada", ARRIVAL_CHUNKS)
-    sa.run_alert_stream(spark, f"{root}/entrada", f"{root}/salida")
+    _replay(db.alerta_eventos, "recibido_en", f"{root}/entrada",
+            lambda: sa.run_alert_stream(spark, f"{root}/entrada", f"{root}/salida"))
     return sa.alert_state_from_log(spark, f"{root}/salida").select(
         "alerta_id", "estado", "atendida_por", "fecha_atencion")
 
@@ -46,8 +56,8 @@ FROM r LEFT JOIN u ON u.alerta_id = r.alerta_id
 def stream_outbreaks_job(spark: SparkSession, path: str) -> DataFrame:
     db = open_dataset(spark, path)
     root = new_output_dir(spark, "outbreak-stream")
-    stage_arrivals(db.tratamientos, "created_at", f"{root}/entrada", ARRIVAL_CHUNKS)
-    so.run_outbreak_stream(spark, db, f"{root}/entrada", f"{root}/salida")
+    _replay(db.tratamientos, "created_at", f"{root}/entrada",
+            lambda: so.run_outbreak_stream(spark, db, f"{root}/entrada", f"{root}/salida"))
     return so.outbreaks_from_log(spark, db, f"{root}/salida")
 
 
@@ -66,6 +76,6 @@ GROUP BY dia, sector, patologia HAVING count(*) >= 3
 def stream_visit_documents_job(spark: SparkSession, path: str) -> DataFrame:
     db = open_dataset(spark, path)
     root = new_output_dir(spark, "visit-stream")
-    stage_arrivals(read_documents(spark, path), "recibido_en", f"{root}/entrada", ARRIVAL_CHUNKS)
-    sv.run_visit_stream(spark, db, f"{root}/entrada", f"{root}/salida")
+    _replay(read_documents(spark, path), "recibido_en", f"{root}/entrada",
+            lambda: sv.run_visit_stream(spark, db, f"{root}/entrada", f"{root}/salida"))
     return sv.stream_status(spark, f"{root}/salida")

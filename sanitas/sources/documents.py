@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sanitas.functions.dates import as_date, parse_dmy_date, parse_iso_date, parse_visit_time
+from sanitas.functions.json_values import parse
 from sanitas.functions.text import digits_only, trimmed
 from sanitas.sources.schemas import VISIT_DOCUMENT
 from sanitas.sources.tables import table_path
@@ -27,30 +28,48 @@ def read_documents(spark: SparkSession, root: str, name: str = "visitas_entrante
     return spark.read.schema(VISIT_DOCUMENT).parquet(table_path(root, name))
 
 
+# Fields a device sends per visit; batch, position, arrival and sender belong to the submission.
+SENT_FIELDS = [f for f in VISIT_DOCUMENT.fields if f.name not in ("lote", "seq", "recibido_en", "usuario_id")]
+
+
+def parse_submissions(texts: DataFrame, column: str = "texto") -> DataFrame:
+    """Read JSON submissions, each a bare visit document or a batch of them.
+
+    A batch has the field ``registros_offline``. Adds ``forma`` (``lote``,
+    ``suelto``, or NULL when the text is no JSON or no visit), ``documentos``
+    (an array, empty when rejected) and ``motivo``, the reason of a rejection.
+    """
+    text = F.col(column)
+    parsed = parse(text)
+    keys = F.coalesce(F.map_keys(F.try_variant_get(parsed, "$", "map<string,variant>")),
+                      F.array().cast("array<string>"))
+    batch = F.array_contains(keys, "registros_offline")
+    bare = ~batch & F.arrays_overlap(keys, F.array(*[F.lit(f.name) for f in SENT_FIELDS]))
+    listed = F.size(F.try_variant_get(parsed, "$.registros_offline", "array<variant>"))
+    reason = (F.when(parsed.isNull(), "json_invalido").when(~batch & ~bare, "sin_registros")
+              .when(batch & listed.isNull(), "registros_no_es_lista").when(batch & (listed <= 0), "lote_vacio"))
+    visit = T.StructType(SENT_FIELDS)
+    many = F.from_json(text, T.StructType([T.StructField("registros_offline", T.ArrayType(visit))]))
+    read = F.when(batch, many["registros_offline"]).otherwise(F.array(F.from_json(text, visit)))
+    return texts.withColumns({
+        "forma": F.when(batch, "lote").when(bare, "suelto"), "motivo": reason,
+        "documentos": F.when(reason.isNull(), read).otherwise(F.array().cast(T.ArrayType(visit)))})
+
+
 def read_document_json(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Raw JSON sync batches: ``(documents, quarantine)``.
+    """Raw JSON submissions, one per line: ``(documents, quarantine)``.
 
-    Each line is one batch object ``{"lote", "recibido_en", "usuario_id",
-    "registros_offline": [...]}`` whose array is exploded with positions as
-    ``seq``. Lines that do not parse, or whose array is missing, go to the
-    quarantine frame with the raw text and a reason.
+    ``lote``, ``recibido_en`` and ``usuario_id`` are read from the submission,
+    ``seq`` is the position in its batch. Rejected lines go to the quarantine
+    frame with their text and a reason.
     """
-    doc_fields = [f for f in VISIT_DOCUMENT.fields if f.name not in ("lote", "seq", "recibido_en", "usuario_id")]
-    batch = T.StructType([
-        T.StructField("lote", T.StringType()), T.StructField("recibido_en", T.TimestampNTZType()),
-        T.StructField("usuario_id", T.LongType()),
-        T.StructField("registros_offline", T.ArrayType(T.StructType(doc_fields))),
-        T.StructField("_corrupt", T.StringType())])
-    raw = (spark.read.schema(batch).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", "_corrupt").json(path))
-    bad = raw.filter(F.col("_corrupt").isNotNull() | F.col("registros_offline").isNull()).select(
-        "lote", F.when(F.col("_corrupt").isNotNull(), "json_invalido").otherwise("sin_registros").alias("motivo"),
-        F.col("_corrupt").alias("texto"))
-    good = raw.filter(F.col("_corrupt").isNull() & F.col("registros_offline").isNotNull())
-    docs = good.select("lote", "recibido_en", "usuario_id",
-                       F.posexplode("registros_offline").alias("seq", "d")).select(
-        "lote", F.col("seq").cast("bigint"), "recibido_en", "usuario_id",
-        *[F.col("d")[f.name].alias(f.name) for f in doc_fields])
+    head = T.StructType([T.StructField("lote", T.StringType()), T.StructField("recibido_en", T.TimestampNTZType()),
+                         T.StructField("usuario_id", T.LongType())])
+    read = parse_submissions(spark.read.text(path).withColumnRenamed("value", "texto")) \
+        .withColumn("cabeza", F.from_json("texto", head))
+    bad = read.filter(F.col("motivo").isNotNull()).select("cabeza.lote", "motivo", "texto")
+    docs = read.select("cabeza.*", F.posexplode("documentos").alias("seq", "d")).select(
+        "lote", F.col("seq").cast("bigint").alias("seq"), "recibido_en", "usuario_id", "d.*")
     return docs.select(*VISIT_DOCUMENT.fieldNames()), bad
 
 

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from sanitas.operators.alerts import RAISE, STATE_COLUMNS, alert_aggregation, raise_rejection, state_rows
 from sanitas.sources.schemas import SCHEMAS
-from sanitas.streaming.common import current_state, run_available, write_changes
+from sanitas.streaming.common import current_state, files_per_batch, run_available, write_changes
 
 
-def run_alert_stream(spark: SparkSession, source: str, out: str, max_files: int = 1) -> None:
+def run_alert_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> None:
     """Consume event files in ``source`` into the change log ``out/estado``.
 
     Rejected raises are appended to ``out/rechazos`` with their reason.
@@ -25,7 +25,7 @@ def run_alert_stream(spark: SparkSession, source: str, out: str, max_files: int
     committed micro-batch.
     """
     events = spark.readStream.schema(SCHEMAS["alerta_eventos"])\
-        .option("maxFilesPerTrigger", max_files).option("recursiveFileLookup", "true").parquet(source)
+        .options(**files_per_batch(max_files)).option("recursiveFileLookup", "true").parquet(source)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_changes(state_rows(batch), batch_id, f"{out}/estado")

@@ -9,6 +9,8 @@ failure rewrites the same version instead of adding a second one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,11 +19,12 @@ BATCH_COL = "batch_id"
 
 
 def stage_arrivals(df: DataFrame, time_col: str, folder: str, chunks: int = 4,
-                   first: int = 0, last: int | None = None) -> list[str]:
+                   first: int = 0, last: int | None = None, after: Callable[[], None] | None = None) -> list[str]:
     """Write ``df`` as ``chunks`` Parquet folders in arrival order, oldest first.
 
-    A file stream source picks files up by modification time, so writing the
-    chunks one after another replays the table as it arrived. Boundaries are
+    A chunk has as many files as the write has tasks. ``after`` runs once a
+    chunk is complete: a stream started there takes the chunk as one
+    micro-batch and so replays the table as it arrived. Boundaries are
     approximate quantiles of ``time_col`` (a handful of values reach the
     driver, never rows). ``first``/``last`` write only part of the chunks, so
     a caller can stage more later, as new arrivals.
@@ -45,8 +48,10 @@ def stage_arrivals(df: DataFrame, time_col: str, folder: str, chunks: int = 4,
         else:
             cond = (epoch > F.lit(lo)) & (epoch <= F.lit(hi))
         path = f"{folder}/llegada-{i:05d}"
-        df.filter(cond).coalesce(1).write.mode("overwrite").parquet(path)
+        df.filter(cond).write.mode("overwrite").parquet(path)
         written.append(path)
+        if after:
+            after()
     return written
 
 
@@ -66,6 +71,11 @@ def current_state(spark: SparkSession, root: str, keys: list[str], schema: T.Str
     return latest.select(*keys, *[F.col(f"s.{c}").alias(c) for c in cols])
 
 
+def files_per_batch(max_files: int | None) -> dict[str, int]:
+    """Reader option for a micro-batch's size; without a number it takes all files that have arrived."""
+    return {"maxFilesPerTrigger": max_files} if max_files else {}
+
+
 def run_available(query_builder, checkpoint: str) -> None:
     """Start a query on everything available now and wait for it to finish."""
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

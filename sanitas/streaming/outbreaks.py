@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from sanitas.sources.schemas import SCHEMAS
 from sanitas.sources.tables import HealthData, bounded_broadcast
-from sanitas.streaming.common import BATCH_COL, run_available, write_changes
+from sanitas.streaming.common import BATCH_COL, files_per_batch, run_available, write_changes
 
 WINDOW_DAYS = 8
 MIN_CASES = 3
@@ -50,10 +50,10 @@ def window_counts(enriched: DataFrame) -> DataFrame:
         .groupBy("dia", "sector", "patologia").agg(F.sum("n").alias("casos"))
 
 
-def run_outbreak_stream(spark: SparkSession, db: HealthData, source: str, out: str, max_files: int = 1) -> None:
+def run_outbreak_stream(spark: SparkSession, db: HealthData, source: str, out: str, max_files: int | None = None) -> None:
     """Consume diagnosis-line files in ``source`` into the count log ``out/conteos``."""
     lines = spark.readStream.schema(SCHEMAS["tratamientos"]) \
-        .option("maxFilesPerTrigger", max_files).option("recursiveFileLookup", "true").parquet(source)
+        .options(**files_per_batch(max_files)).option("recursiveFileLookup", "true").parquet(source)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         ids = bounded_broadcast(batch.select(F.col("registro_id").alias("id")).distinct())

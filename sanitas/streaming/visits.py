@@ -33,7 +33,7 @@ from sanitas.operators import ingest as ing
 from sanitas.sources.schemas import SCHEMAS, VISIT_DOCUMENT
 from sanitas.sources.sinks import write_table
 from sanitas.sources.tables import HealthData, open_dataset
-from sanitas.streaming.common import BATCH_COL, run_available
+from sanitas.streaming.common import BATCH_COL, files_per_batch, run_available
 
 APPENDED = ["registros", "tratamientos", "medicamentos"]
 
@@ -111,9 +111,9 @@ def apply_batch(spark: SparkSession, base: HealthData, out: str, docs: DataFrame
         .parquet(f"{out}/_versiones/{part}")
 
 
-def run_visit_stream(spark: SparkSession, base: HealthData, source: str, out: str, max_files: int = 1) -> None:
+def run_visit_stream(spark: SparkSession, base: HealthData, source: str, out: str, max_files: int | None = None) -> None:
     """Consume document files from ``source`` (oldest first) into versions below ``out``."""
-    docs = spark.readStream.schema(VISIT_DOCUMENT).option("maxFilesPerTrigger", max_files) \
+    docs = spark.readStream.schema(VISIT_DOCUMENT).options(**files_per_batch(max_files)) \
         .option("recursiveFileLookup", "true").parquet(source)
 
     def apply(batch: DataFrame, batch_id: int) -> None:

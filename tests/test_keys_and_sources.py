@@ -54,12 +54,15 @@ def test_json_sync_batches_with_quarantine(spark):
         for b in batches:
             fh.write(json.dumps(b) + "\n")
         fh.write("{not json\n")
+        fh.write('{"lote": "b3", "registros_offline": []}\n{"lote": "b4", "registros_offline": "x"}\n')
+        fh.write('{"lote": "b5", "paciente_cedula": "55", "tratamientos": null}\n')
     docs, bad = read_document_json(spark, folder)
     rows = {(r["lote"], r["seq"]): r for r in docs.collect()}
-    assert set(rows) == {("b1", 0), ("b1", 1)}
+    assert set(rows) == {("b1", 0), ("b1", 1), ("b5", 0)}
     assert rows[("b1", 0)]["paciente"]["cedula"] == "V-1.234"
-    assert {r["motivo"] for r in bad.collect()} == {"sin_registros", "json_invalido"}
-    flat, quarantine = flatten_documents(docs)
+    assert {(r["lote"], r["motivo"]) for r in bad.collect()} == {
+        ("b2", "sin_registros"), (None, "json_invalido"), ("b3", "lote_vacio"), ("b4", "registros_no_es_lista")}
+    flat, quarantine = flatten_documents(docs.filter("lote = 'b1'"))
     got = {r["seq"]: r for r in flat.collect()}
     assert got[0]["legible"] and got[0]["cedula"] == "1234" and got[0]["n_medicamentos"] == 1
     assert not got[1]["legible"]

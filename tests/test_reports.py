@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sanitas.plans import reports as R
+from sanitas.sources.tables import open_dataset
 from tests.compare import assert_same, duckdb_over
 
 CASES = [
@@ -67,3 +68,12 @@ def test_approx_distinct_patients_within_five_percent(spark, request, which):
     for r in got:
         e = exact[(r["sector_id"], str(r["mes"]))]
         assert abs(r["pacientes_estimados"] - e) <= 0.05 * e, (r, e)
+
+
+def test_all_lapsed_patients_rank_like_the_first_ten(spark, small_dir):
+    from sanitas.operators.surveillance import lapsed_patients
+
+    everyone = lapsed_patients(open_dataset(spark, small_dir), k=None)
+    n = everyone.count()
+    assert n > 10 and {r["rank"] for r in everyone.select("rank").collect()} == set(range(1, n + 1))
+    assert sorted(everyone.filter("rank <= 10").collect()) == sorted(R.lapsed_patients_job(spark, small_dir).collect())
