@@ -397,49 +397,63 @@ def upsert_patients(db: HealthData, docs: DataFrame, now="2026-01-01 00:00:00")
     return UpsertResult(outcome, after, audit_changes(stored, after, touched, ts), rejected)
 
 
-def upsert_unidentified_patients(db: HealthData, docs: DataFrame) -> DataFrame:
+def upsert_unidentified_patients(db: HealthData, docs: DataFrame, now="2026-01-01 00:00:00") -> UpsertResult:
     """Registry path without national ID: match on exact name, surname and birth date.
 
-    Records without an ISO birth date are skipped. A group is rejected when two
-    different non-NULL guardians appear among its records and the stored row.
+    Records without an ISO birth date are skipped. A group of equal records
+    updates the active patient with the lowest id that it matches: sex, phone,
+    sector and address take the last non-NULL value, else the stored one, and
+    a stored guardian stays. Other groups are inserted. Nothing is stored, and
+    a new group gets no id, where two different non-NULL guardians appear
+    among its records and the stored row, or where name or surname is missing.
     """
-    rows = docs.filter(F.col("paciente").isNotNull()
-                       & digits_only(F.col("paciente.cedula")).isNull()
-                       & trimmed(F.col("paciente_cedula")).isNull()).select(
-        "lote", "seq", "recibido_en", F.col("paciente.nombre").alias("nombre"),
-        F.col("paciente.apellido").alias("apellido"),
-        F.when(F.col("paciente.fecha_nacimiento").rlike(r"^\d{4}-\d{2}-\d{2}$"),
-               F.try_to_date(F.col("paciente.fecha_nacimiento"), "yyyy-MM-dd")).alias("fecha_nacimiento"),
-        digits_only(F.coalesce(F.col("paciente.cedula_representante"),
-                               F.col("cedula_representante"))).alias("guardian")) \
-        .filter(F.col("fecha_nacimiento").isNotNull())
+    ts = F.lit(now).cast("timestamp_ntz")
+    born = F.when(F.col("paciente.fecha_nacimiento").rlike(r"^\d{4}-\d{2}-\d{2}$"),
+                  F.try_to_date(F.col("paciente.fecha_nacimiento"), "yyyy-MM-dd"))
+    unidentified = docs.filter(digits_only(F.col("paciente.cedula")).isNull()
+                               & trimmed(F.col("paciente_cedula")).isNull() & born.isNotNull())
+    rows = _incoming_patients(unidentified, F.lit(None).cast("string"), db.catalog("sectores"),
+                              F.lit(now).cast("date"), "registro").withColumnRenamed("nacimiento", "fecha_nacimiento")
     key = ["nombre", "apellido", "fecha_nacimiento"]
     o = _order()
     groups = rows.groupBy(*key).agg(
         F.min(o).alias("first"),
         _first(F.col("guardian"), F.when(F.col("guardian").isNotNull(), o)).alias("g_first"),
-        F.min("guardian").alias("g_min"), F.max("guardian").alias("g_max"))
-    stored = db.active_patients().groupBy("nombre", "apellido", "fecha_nacimiento").agg(
-        F.min_by(F.struct(F.col("id"), digits_only(F.col("cedula_representante")).alias("g")),
-                 F.col("id")).alias("s"))
-    joined = groups.join(stored, key, "left")
+        F.min("guardian").alias("g_min"), F.max("guardian").alias("g_max"),
+        *[_last_non_null(c, o).alias(f"f_{c}") for c in ("sexo", "telefono", "sector_in", "direccion")])
+    stored = db.active_patients().join(groups.select(*key), key, "left_semi").groupBy(*key).agg(
+        F.min_by(F.struct(*[c for c in PATIENT_COLUMNS if c not in key]), F.col("id")).alias("s"))
     # Two different guardians exist exactly when the smallest and largest
     # non-NULL guardian of the group (stored one included) differ; min and max
     # keep the state per group constant however many records it has.
-    g_low = F.least(F.col("g_min"), F.col("s.g"))
-    g_high = F.greatest(F.col("g_max"), F.col("s.g"))
-    base = next_id(db.pacientes)
-    new_keys = positions(joined.filter(F.col("s").isNull()).select(
-        *key, F.col("first.recibido_en").alias("r"), F.col("first.lote").alias("l"),
-        F.col("first.seq").alias("q")), ["r", "l", "q"], "npos").crossJoin(base) \
-        .select(*[F.col(k).alias(f"n_{k}") for k in key], (F.col("base") + F.col("npos")).alias("nuevo_id"))
-    out = joined.join(new_keys, [F.col(k).eqNullSafe(F.col(f"n_{k}")) for k in key], "left")
-    rejected = F.coalesce(g_low != g_high, F.lit(False))
-    return out.select(
-        *key,
-        F.coalesce(F.col("s.id"), F.when(~rejected, F.col("nuevo_id"))).alias("paciente_id"),
-        F.col("s").isNull().alias("es_nuevo"), rejected.alias("rechazado"),
-        F.coalesce(F.col("s.g"), F.col("g_first")).alias("cedula_representante"))
+    known = digits_only(F.col("s.cedula_representante"))
+    conflict = F.coalesce(F.least("g_min", known) != F.greatest("g_max", known), F.lit(False))
+    named = (F.coalesce("nombre", F.lit("")) != "") & (F.coalesce("apellido", F.lit("")) != "")
+    matched = groups.join(stored, key, "left").withColumn("rechazado", conflict).withColumn(
+        "motivo", F.when(~named, "sin_nombre_o_apellido").when(F.col("rechazado"), "otro_representante"))
+    new_keys = positions(matched.filter(F.col("s").isNull() & F.col("motivo").isNull()).select("first", *key),
+                         ["first", *key], "npos").crossJoin(next_id(db.pacientes)) \
+        .select(*key, (F.col("base") + F.col("npos")).alias("nuevo_id"))
+    keyed = matched.join(new_keys, key, "left").withColumn("paciente_id", F.coalesce("s.id", "nuevo_id"))
+    outcome = keyed.select(*key, "paciente_id", F.col("s").isNull().alias("es_nuevo"), "rechazado",
+                           F.coalesce(known, "g_first").alias("cedula_representante"))
+
+    accepted = keyed.filter(F.col("motivo").isNull())
+    is_new = F.col("s").isNull()
+    written = accepted.select(
+        is_new.alias("es_nuevo"), F.col("paciente_id").alias("id"), "s.cedula", *key,
+        F.coalesce("f_sexo", "s.sexo").alias("sexo"), F.coalesce("f_telefono", "s.telefono").alias("telefono"),
+        F.coalesce("f_direccion", "s.direccion").alias("direccion"),
+        F.coalesce("f_sector_in", "s.sector_id").alias("sector_id"),
+        F.coalesce("s.cedula_representante", "g_first").alias("cedula_representante"), F.lit(True).alias("activo"),
+        F.when(is_new, ts).otherwise(F.col("s.created_at")).alias("created_at"),
+        F.when(~is_new, ts).alias("updated_at"),
+        F.when(is_new, False).otherwise(F.col("s.requiere_vigilancia_constante")).alias("requiere_vigilancia_constante"))
+    after = _replace_rows(db.pacientes, written.filter(~F.col("es_nuevo")), written.filter("es_nuevo"))
+    refused = keyed.filter(F.col("motivo").isNotNull()).select(*[F.col(c).alias(f"r_{c}") for c in key], "motivo")
+    rejected = rows.join(refused, [F.col(c).eqNullSafe(F.col(f"r_{c}")) for c in key]).select(
+        "lote", "seq", "cedula", "motivo")
+    return UpsertResult(outcome, after, audit_changes(db.pacientes, after, written.select("id"), ts), rejected)
 
 
 def upsert_visit_patients(db: HealthData, docs: DataFrame, as_of="2026-01-01") -> DataFrame:

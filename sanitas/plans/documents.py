@@ -73,9 +73,8 @@ def explode_medications_job(spark: SparkSession, path: str) -> DataFrame:
     return ing.explode_medications(read_documents(spark, path))
 
 
-def upsert_patients_job(spark: SparkSession, path: str) -> DataFrame:
-    db = open_dataset(spark, path)
-    result = ing.upsert_patients(db, read_documents(spark, path))
+def _written(spark: SparkSession, result: ing.UpsertResult) -> DataFrame:
+    """Write the tables of a registry upsert; returns its outcome."""
     out = new_output_dir(spark, "upsert")
     write_table(result.pacientes, out, "pacientes")
     result.audit.write.mode("overwrite").parquet(f"{out}/auditoria_pacientes")
@@ -83,6 +82,10 @@ def upsert_patients_job(spark: SparkSession, path: str) -> DataFrame:
     return result.outcome
 
 
+def upsert_patients_job(spark: SparkSession, path: str) -> DataFrame:
+    return _written(spark, ing.upsert_patients(open_dataset(spark, path), read_documents(spark, path)))
+
+
 def patient_audit_log_job(spark: SparkSession, path: str) -> DataFrame:
     """Change-log rows of a registry upsert, added to the lasting audit table and read back."""
     result = ing.upsert_patients(open_dataset(spark, path), read_documents(spark, path))
@@ -91,7 +94,7 @@ def patient_audit_log_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upsert_unidentified_patients_job(spark: SparkSession, path: str) -> DataFrame:
-    return ing.upsert_unidentified_patients(open_dataset(spark, path), read_documents(spark, path))
+    return _written(spark, ing.upsert_unidentified_patients(open_dataset(spark, path), read_documents(spark, path)))
 
 
 def upsert_visit_patients_job(spark: SparkSession, path: str) -> DataFrame:

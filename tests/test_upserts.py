@@ -81,6 +81,35 @@ def test_registry_upsert_keeps_birth_dates_that_documents_lack(spark, small_dir)
     assert [(r["seq"], r["motivo"]) for r in result.rejected.collect()] == [(2, "sin_nombre_o_apellido")]
 
 
+def test_patients_without_national_id_are_stored(spark, small_dir):
+    db = open_dataset(spark, small_dir)
+    known = db.active_patients().filter("nombre <> '' and apellido <> '' and cedula_representante rlike '^[0-9]+$'") \
+        .orderBy("id").first()
+    match = {"nombre": known["nombre"], "apellido": known["apellido"],
+             "fecha_nacimiento": str(known["fecha_nacimiento"])}
+    # Made-up records: an update, a new child sent twice, one with two guardians, one without a surname.
+    child = {"nombre": "Lía", "apellido": "Paz", "fecha_nacimiento": "2020-02-29"}
+    sent = [{**match, "telefono": "0412"}, {**child, "sexo": "Femenino"}, {**child, "cedula_representante": "V-77"},
+            {**child, "nombre": "Leo", "cedula_representante": "77"},
+            {**child, "nombre": "Leo", "cedula_representante": "78"}, {**child, "apellido": None}]
+    docs = spark.createDataFrame([{"lote": "x", "seq": i, "paciente": p} for i, p in enumerate(sent)],
+                                 read_documents(spark, small_dir).schema)
+    result = ing.upsert_unidentified_patients(db, docs)
+    first = db.active_patients().filter((F.col("nombre") == known["nombre"]) & (F.col("apellido") == known["apellido"]) & (
+        F.col("fecha_nacimiento") == known["fecha_nacimiento"])).orderBy("id").first()
+    new_id = db.pacientes.agg(F.max("id")).first()[0] + 1
+    got = {(r["nombre"], r["apellido"]): (r["paciente_id"], r["es_nuevo"], r["rechazado"]) for r in result.outcome.collect()}
+    assert got == {(known["nombre"], known["apellido"]): (first["id"], False, False), ("Lía", "Paz"): (new_id, True, False),
+                   ("Leo", "Paz"): (None, True, True), ("Lía", None): (None, True, False)}
+    after = {r["id"]: r for r in result.pacientes.filter(F.col("id").isin(first["id"], new_id)).collect()}
+    assert after[first["id"]]["telefono"] == "0412" and after[first["id"]]["sexo"] == first["sexo"]
+    assert (after[new_id]["sexo"], after[new_id]["cedula_representante"], after[new_id]["cedula"]) == ("Femenino", "77", None)
+    assert result.pacientes.count() == db.pacientes.count() + 1
+    assert sorted((r["seq"], r["motivo"]) for r in result.rejected.collect()) == [
+        (3, "otro_representante"), (4, "otro_representante"), (5, "sin_nombre_o_apellido")]
+    assert sorted(r["operacion"] for r in result.audit.collect()) == ["INSERT", "UPDATE"]
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_visit_path_upsert_matches_sequential_fold(spark, request, which):
     folder = request.getfixturevalue(which)
