@@ -201,6 +201,28 @@ def test_main_text_leaves_out_what_is_around_the_article():
     assert main_text.main_text("just  text") == "just text"
 
 
+@pytest.mark.parametrize("wrapper", ["div class=content-sidebar-wrap", "div class='page has-sidebar'", "div class=elementor-widget",
+                                     "form id=aspnetForm", "div id=header-and-comments"])
+@pytest.mark.parametrize("article", ["article", "main", "div"])
+def test_main_text_finds_the_article_in_marked_wrappers(wrapper, article):
+    story = "A first paragraph, with some words in it, which go on."
+    page = (f"<body><p>Tagline of the site</p><{wrapper}><div class=menu><a href=/>Home</a></div><{article}><h1>Title</h1><p>{story}</p>"
+            f"<p>{story}</p></{article}><div class=sidebar><p>{story}</p></div><div class=comments><article class=comment-body>"
+            f"<p>{story * 9}</p></article></div></{wrapper.split()[0]}>")
+    assert main_text.main_text(page) == f"Title {story} {story}"
+
+
+def test_main_text_finds_an_article_in_many_marked_blocks():
+    story = "A first paragraph, with some words in it, which go on."
+    blocks = f"<div class='elementor-widget elementor-widget-text-editor'><p>{story}</p></div>" * 5
+    assert main_text.main_text(f"<div class=tagline>Site</div><div>{blocks}</div>") == " ".join([story] * 5)
+
+
+def test_main_text_leaves_out_an_advert_longer_than_the_article():
+    advert = "Buy this, and that, and more, today."
+    assert main_text.main_text(f"<div class=ad>{advert}</div><article><h1>News</h1><p>Short news.</article>") == "News Short news."
+
+
 def test_language_models_tell_alphabets_apart(spark, documents, empty):
     draw = np.random.default_rng(3)
     parts = {"aa": ["ba", "lo", "mi", "re"], "bb": ["sch", "ung", "ü", "kt"]}
