@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -120,6 +121,25 @@ def test_benchmark_passages_with_substitutions(spark, documents):
     assert decontamination.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", range(11, 19))
+def test_masks_find_every_allowed_change(size):
+    width = min(size, decontamination.WINDOW)
+    changes = int(width * (1 - decontamination.AGREE) + 1e-9)
+    places = [{x + start for x in mask} for mask in decontamination.masks_for(size) for start in range(width - mask[-1])]
+    assert all(any(place.isdisjoint(changed) for place in places) for changed in combinations(range(width), changes))
+
+
+def test_benchmark_items_with_any_three_changes_and_short_ones(spark):
+    item, short = [f"a{i}" for i in range(15)], "seven times six is"
+    texts = [" ".join("other" if i in changed else x for i, x in enumerate(item)) for changed in combinations(range(15), 3)]
+    docs = [*enumerate(texts), (1000, " ".join(["x"] * 4 + item[4:])), (1001, "what? Seven times six is 42"), (1002, "seven times five is")]
+    found = decontamination.benchmark_overlaps(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(1, " ".join(item)), (2, short)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.equal_words, r.first_word) for r in found) == [
+        *((i, 1, 12, 0) for i in range(len(texts))), (1001, 2, 4, 1)]
+
+
 def test_sainte_lague_gives_blocks_to_highest_quotients():
     for seed in range(20):
         shares = np.random.default_rng(seed).integers(0, 9, 6)
