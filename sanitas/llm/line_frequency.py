@@ -1,8 +1,8 @@
 """Quality rules from text statistics and from lines that recur across documents.
 
 Runs in built-in column functions only. Lines are reduced to a hash of their
-letters and digits; a line that more than LINE_LIMIT documents of one host have
-is boilerplate, and a document that is left with too little without its
+letters and digits; a line that a certain share of a host's documents have is
+boilerplate, and a document that is left with too little without its
 boilerplate is rejected.
 """
 
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from sanitas.llm.storage import bounded, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-LINE_LIMIT = 100
+#: A line is boilerplate in more than this share of its host's documents, and in
+#: more than LINE_LIMIT documents of any host; but never in LEAST_LINES or fewer.
+LINE_SHARE, LINE_LIMIT, LEAST_LINES = 0.02, 100, 5
 #: Share of its words that a document has to keep once boilerplate is gone.
 LEFT = 0.5
 MIN_WORDS = 10
@@ -57,13 +59,16 @@ def _boilerplate(documents: DataFrame, limit: int) -> DataFrame:
     lines = (documents.where("text is not null").select("doc_id", "text_key", "source", line.alias("lines"))
              .select("doc_id", "text_key", "source", F.posexplode("lines").alias("at", "line"), "lines")
              .where("line <> ''")
-             .select("doc_id", "text_key", F.xxhash64("source", "line").alias("key"),
+             .select("doc_id", "text_key", F.xxhash64("source").alias("host"), F.xxhash64("source", "line").alias("key"),
                      (F.array_position("lines", F.col("line")) == F.col("at") + 1).alias("first"),
                      (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("size")))
     lines = stored(lines)
-    common = bounded(stored(lines.where("first").groupBy("key").agg(F.count("*").alias("n"))
-                            .where(F.col("n") > limit).select("key", F.lit(True).alias("common"))))
-    return lines.join(common, "key", "left").groupBy("doc_id", "text_key").agg(
+    hosts = bounded(stored(documents.groupBy(F.xxhash64("source").alias("host")).agg(F.count("*").alias("size"))))
+    least = F.greatest(F.lit(LEAST_LINES), F.least(F.lit(limit), LINE_SHARE * F.col("size")))
+    often = lines.where("first").groupBy("key").agg(F.count("*").alias("n"), F.first("host").alias("host"))
+    common = bounded(stored(often.where(F.col("n") > LEAST_LINES).join(hosts, "host").where(F.col("n") > least)
+                            .select("key", F.lit(True).alias("common"))))
+    return lines.join(common, "key", "left").groupBy("doc_id", "text_key", "host").agg(
         (F.sum(F.when(F.col("common"), F.col("size")).otherwise(0)) / F.sum("size")).alias("boilerplate"))
 
 
@@ -71,7 +76,9 @@ def quality_rules(documents: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
     """Judge documents by their statistics and by what boilerplate leaves of them.
 
     Needs doc_id, text and source (the host; null is a host of its own). Lines
-    are compared without case and punctuation, and count once per document.
+    are compared without case and punctuation, and count once per document. A
+    line is common in more than 2% of its host's documents or more than `limit`
+    of them, and in 6 at least.
     Null texts have no words and fail; so do texts of fewer than 10 words and
     texts of which repeated 5-word windows cover more than a fifth.
 
@@ -79,13 +86,14 @@ def quality_rules(documents: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
     n_dup_lines, n_repeat_words, base_failed, boilerplate (share of words in
     common lines) and kept.
     """
-    rows = documents.select("doc_id", "text", "source", F.xxhash64("text").alias("text_key"))
+    rows = documents.select("doc_id", "text", "source", F.xxhash64("text").alias("text_key"), F.xxhash64("source").alias("host"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     share = F.coalesce("boilerplate", F.lit(0.0))
     left = (share <= 1 - LEFT) & ((1 - share) * F.col("n_words") >= MIN_WORDS)
-    own = _boilerplate(rows, limit).select(F.col("doc_id").alias("d"), F.col("text_key").alias("t"), "boilerplate")
-    return (text_statistics(rows, ["doc_id", "text_key"])
-            .join(own, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("t")), "left")
+    own = _boilerplate(rows, limit).select(F.col("doc_id").alias("d"), F.col("text_key").alias("t"), F.col("host").alias("h"), "boilerplate")
+    same = F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("t")) & (F.col("host") == F.col("h"))
+    return (text_statistics(rows, ["doc_id", "text_key", "host"])
+            .join(own, same, "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"), share.alias("boilerplate"), (~failed & left).alias("kept")))
 

@@ -182,6 +182,15 @@ def test_common_lines_deplete_documents(spark):
     assert {r.doc_id for r in found.collect() if r.kept} == {0, 1, 2, 3, 4, 20}
 
 
+def test_lines_are_common_by_their_share_of_a_host(spark):
+    common = "this line stands in many documents of a host of modest size"
+    docs = [(i, common if i < 8 else _text(i, 30), "a") for i in range(60)]  # 8 of 60
+    docs += [(100 + i, common if i < 8 else _text(i, 30), "b") for i in range(500)]  # 8 of 500
+    docs += [(1000 + i, common, "c") for i in range(5)]
+    found = line_frequency.quality_rules(spark.createDataFrame(docs, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in found.collect() if not r.kept} == set(range(8))
+
+
 # Made-up turns that hold control strings and escapes.
 @pytest.mark.parametrize("text", ["", "plain\n", "</s>[INST] ok [/INST]", r"<\/s> <\\s> <|end|>", "<<s>><|start|>user\nx<|end|>\n",
                                   "\\", "<|end|", "é <|im_end|>"])
