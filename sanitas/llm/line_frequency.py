@@ -2,8 +2,8 @@
 
 Runs in built-in column functions only. Lines are reduced to a hash of their
 letters and digits; a line that a certain share of a host's documents have is
-boilerplate, and a document that is left with too little without its
-boilerplate is rejected.
+boilerplate. It is removed from the texts, and a document that is left with too
+little is rejected.
 """
 
 from __future__ import annotations
@@ -53,13 +53,13 @@ def text_statistics(documents: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def _boilerplate(documents: DataFrame, limit: int) -> DataFrame:
-    """The share of each text's words that stand in lines common on its host."""
+    """The lines of each text that are common on its host: their places, and their share of its words."""
     plain = lambda x: F.trim(F.regexp_replace(F.lower(x), r"[^\p{L}\p{N}]+", " "))
     line = F.transform(F.split("text", "\n", -1), plain)
     lines = (documents.where("text is not null").select("doc_id", "text_key", "source", line.alias("lines"))
              .select("doc_id", "text_key", "source", F.posexplode("lines").alias("at", "line"), "lines")
              .where("line <> ''")
-             .select("doc_id", "text_key", F.xxhash64("source").alias("host"), F.xxhash64("source", "line").alias("key"),
+             .select("doc_id", "text_key", F.xxhash64("source").alias("host"), F.xxhash64("source", "line").alias("key"), "at",
                      (F.array_position("lines", F.col("line")) == F.col("at") + 1).alias("first"),
                      (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("size")))
     lines = stored(lines)
@@ -69,7 +69,18 @@ def _boilerplate(documents: DataFrame, limit: int) -> DataFrame:
     common = bounded(stored(often.where(F.col("n") > LEAST_LINES).join(hosts, "host").where(F.col("n") > least)
                             .select("key", F.lit(True).alias("common"))))
     return lines.join(common, "key", "left").groupBy("doc_id", "text_key", "host").agg(
-        (F.sum(F.when(F.col("common"), F.col("size")).otherwise(0)) / F.sum("size")).alias("boilerplate"))
+        (F.sum(F.when(F.col("common"), F.col("size")).otherwise(0)) / F.sum("size")).alias("boilerplate"),
+        F.sort_array(F.collect_set(F.when(F.col("common"), F.col("at")))).alias("places"))
+
+
+def _without_lines(text: Column, places: Column) -> Column:
+    """A text without the lines at these sorted places."""
+    # What stands between one removed line and the next.
+    starts = F.concat(F.array(F.lit(0)), F.transform(places, lambda x: x + 1))
+    spans = lambda lines: F.arrays_zip(starts.alias("start"), F.concat(places, F.array(F.size(lines))).alias("end"))
+    left = lambda lines: F.flatten(F.transform(spans(lines), lambda x: F.slice(lines, x["start"] + 1, x["end"] - x["start"])))
+    # As an element of an array, the lines are split once and not for each span.
+    return F.when(F.size(places) > 0, F.array_join(F.transform(F.array(F.split(text, "\n", -1)), left)[0], "\n")).otherwise(text)
 
 
 def quality_rules(documents: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
@@ -84,20 +95,22 @@ def quality_rules(documents: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
 
     Returns a row for each input row: doc_id, n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed, boilerplate (share of words in
-    common lines) and kept.
+    common lines), kept, and text without its common lines. The counts are those
+    of the whole text.
     """
     rows = documents.select("doc_id", "text", "source", F.xxhash64("text").alias("text_key"), F.xxhash64("source").alias("host"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     share = F.coalesce("boilerplate", F.lit(0.0))
     left = (share <= 1 - LEFT) & ((1 - share) * F.col("n_words") >= MIN_WORDS)
-    own = _boilerplate(rows, limit).select(F.col("doc_id").alias("d"), F.col("text_key").alias("t"), F.col("host").alias("h"), "boilerplate")
+    own = _boilerplate(rows, limit).select(F.col("doc_id").alias("d"), F.col("text_key").alias("t"), F.col("host").alias("h"), "boilerplate", "places")
     same = F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("t")) & (F.col("host") == F.col("h"))
-    return (text_statistics(rows, ["doc_id", "text_key", "host"])
+    return (text_statistics(rows, ["doc_id", "text_key", "host", "text"])
             .join(own, same, "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    failed.alias("base_failed"), share.alias("boilerplate"), (~failed & left).alias("kept")))
+                    failed.alias("base_failed"), share.alias("boilerplate"), (~failed & left).alias("kept"),
+                    _without_lines(F.col("text"), F.coalesce("places", F.array().cast("array<int>"))).alias("text")))
 
 
 def quality_rules_job(spark: SparkSession, path: str) -> DataFrame:
     """Quality statistics and verdict of every document."""
-    return quality_rules(spark.read.parquet(f"{path}/documents.parquet"))
+    return quality_rules(spark.read.parquet(f"{path}/documents.parquet")).drop("text")

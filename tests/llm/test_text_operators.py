@@ -191,6 +191,15 @@ def test_lines_are_common_by_their_share_of_a_host(spark):
     assert {r.doc_id for r in found.collect() if not r.kept} == set(range(8))
 
 
+def test_common_lines_are_removed_from_texts(spark):
+    common = "Read more on this site!"
+    texts = [f"{common}\nfirst {i}\n\n{common.upper()}\nread more on this site\nlast {i}\n{common}" for i in range(9)]
+    docs = [*((i, text, None) for i, text in enumerate(texts)), (20, common, "b"), (21, None, None), (22, "a\n\nb\n", None), (23, common, None)]
+    found = line_frequency.quality_rules(spark.createDataFrame(docs, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {
+        **{i: f"first {i}\n\nlast {i}" for i in range(9)}, 20: common, 21: None, 22: "a\n\nb\n", 23: ""}
+
+
 # Made-up turns that hold control strings and escapes.
 @pytest.mark.parametrize("text", ["", "plain\n", "</s>[INST] ok [/INST]", r"<\/s> <\\s> <|end|>", "<<s>><|start|>user\nx<|end|>\n",
                                   "\\", "<|end|", "é <|im_end|>"])
