@@ -19,21 +19,61 @@ from sanitas.llm.words import PUNCTUATION, slices, split_words
 #: Wording that is always looked for, and its label.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Notices by license. Each begins with a mandatory word.
+_BSD = ("redistribution and use in source and binary forms with or without modification are permitted provided that the following "
+        "conditions are met {{1}} redistributions of source code must retain the above copyright notice this list of conditions and the "
+        "following disclaimer {{1}} redistributions in binary form must reproduce the above copyright notice this list of conditions and "
+        "the following disclaimer in the documentation and or other materials provided with the distribution ")
+_BSD_ADVERTS = ("{{1}} all advertising materials mentioning features or use of this software must display the following acknowledgement "
+                "this product includes software developed by {{20}} ")
+_BSD_NAMES = ("{{1}} neither the name of {{12}} nor the names of its contributors may be used to endorse or promote products derived from "
+              "this software without specific prior written permission ")
+_BSD_END = ("this software is provided by {{12}} as is and any express or implied warranties including but not limited to the implied "
+            "warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {{12}} be liable for any "
+            "direct indirect incidental special exemplary or consequential damages including but not limited to procurement of substitute "
+            "goods or services loss of use data or profits or business interruption however caused and on any theory of liability whether "
+            "in contract strict liability or tort including negligence or otherwise arising in any way out of the use of this software "
+            "even if advised of the possibility of such damage")
+
+
+def _creative_commons(short: str, name: str) -> str:
+    """Wordings of a notice by its short and its full name, for versions like 4.0 and 2.5."""
+    start = "licensed under [[a]] [[the]] "
+    return "\n".join(f"{start}{wording} {version}" for version in ("{{1}} 0", "2 5") for wording in (
+        f"[[creative commons]] [[{name}]] [[license]] cc {short}", f"creative commons {name} [[license]] [[version]]"))
+
+
+#: Notices by license, each wording on a line of its own. A wording begins with a mandatory word.
 TEMPLATES = {
     "apache-2.0": "licensed under the apache license [[the license]] version 2 0",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that "
-           "the following conditions are met",
-    "cc-by": "licensed under [[a]] [[the]] [[creative commons attribution]] cc by {{1}} 0",
-    "cc-by-nc": "licensed under [[a]] [[the]] cc by nc {{1}} 0",
-    "cc-by-sa": "licensed under [[a]] [[the]] cc by sa {{1}} 0",
+    "bsd-2-clause": _BSD + _BSD_END,
+    "bsd-3-clause": _BSD + _BSD_NAMES + _BSD_END,
+    "bsd-4-clause": _BSD + _BSD_ADVERTS + _BSD_NAMES + _BSD_END,
+    "cc-by": _creative_commons("by", "attribution"),
+    "cc-by-nc": _creative_commons("by nc", "attribution noncommercial"),
+    "cc-by-nc-nd": _creative_commons("by nc nd", "attribution noncommercial noderivatives"),
+    "cc-by-nc-sa": _creative_commons("by nc sa", "attribution noncommercial sharealike"),
+    "cc-by-nd": _creative_commons("by nd", "attribution noderivatives"),
+    "cc-by-sa": _creative_commons("by sa", "attribution sharealike"),
     "gpl-notice": "licensed under the [[terms of the]] gnu general public license [[as published by the free software "
-                  "foundation]] [[either]] version {{1}}",
-    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
-           "granted provided that the above copyright notice and this permission notice appear in all copies",
-    "mit": "released under the [[terms of the]] mit license",
+                  "foundation]] [[either]] version {{1}}\n"
+                  "redistribute it and or modify it under the terms of the gnu general public license",
+    "isc": "permission to use copy modify and [[or]] distribute this software for any purpose with or without fee is hereby "
+           "granted provided that the above copyright notice and this permission notice appear in all copies the software is "
+           "provided as is and {{12}} disclaims all warranties with regard to this software including all implied warranties of "
+           "merchantability and fitness in no event shall {{12}} be liable for any special direct indirect or consequential "
+           "damages or any damages whatsoever resulting from loss of use data or profits whether in an action of contract "
+           "negligence or other tortious action arising out of or in connection with the use or performance of this software",
+    "mit": "released under the [[terms of the]] mit license\nlicensed under the [[terms of the]] mit license",
     "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-                "associated documentation files the software to deal in the software without restriction",
+                "associated documentation files the software to deal in the software without restriction including without "
+                "limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software "
+                "and to permit persons to whom the software is furnished to do so subject to the following conditions the above "
+                "copyright notice and this permission notice [[including the next paragraph]] shall be included in all copies or "
+                "substantial portions of the software the software is provided as is without warranty of any kind express or "
+                "implied including but not limited to the warranties of merchantability fitness for a particular purpose and "
+                "noninfringement in no event shall {{12}} be liable for any claim damages or other liability whether in an action "
+                "of contract tort or otherwise arising from out of or in connection with the software or the use or other "
+                "dealings in the software",
     "mpl-2.0": "this source code form is subject to the terms of the mozilla public license v 2 0",
 }
 
@@ -91,7 +131,7 @@ def _places(hashes: np.ndarray, owner: np.ndarray, phrase: list[int]) -> np.ndar
 def _scan(phrases: dict[str, str], templates: dict[str, str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = [(_hashes(text), label) for text, label in phrases.items()]
-        automata = [(label, compile_template(text)) for label, text in templates.items()]
+        automata = [(label, compile_template(text)) for label, texts in templates.items() for text in texts.split("\n")]
         for batch in slices(batches):
             words = split_words(batch.column("text"), PUNCTUATION, lower=True)
             hashes, counts = words.hashes(), words.counts()

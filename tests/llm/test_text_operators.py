@@ -228,6 +228,58 @@ def test_license_wording(spark):
         (7, 0, None, None, "", "")}
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge,
+publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
+subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial
+portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
+THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS
+BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided
+that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS
+ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE
+LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
+WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer
+in the documentation and/or other materials provided with the distribution. %sTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND
+CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF
+USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR
+TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+NAMES = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+         "this software without specific prior written permission. ")
+ADVERTS = ("3. All advertising materials mentioning features or use of this software must display the following acknowledgement: This product "
+           "includes software developed by the organization. ")
+
+
+def test_published_notices_and_changed_ones(spark):
+    # Each with wording that, once changed, makes it another license or none.
+    notices = [
+        ("mit-text", MIT, "sublicense,"), ("isc", ISC, "with or without fee"), ("bsd-2-clause", BSD % "", "binary form must"),
+        ("bsd-3-clause", BSD % f"3. {NAMES}", "endorse or"), ("bsd-4-clause", BSD % f"{ADVERTS}4. {NAMES}", "advertising"),
+        ("gpl-notice", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+                       "License as published by the Free Software Foundation, either version 3 of the License.", "modify it"),
+        ("apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except', "2.0"),
+        ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "subject to"),
+        ("mit", "This project is licensed under the terms of the MIT license.", "MIT"),
+        *((label, f"This work is licensed under a Creative Commons {name} 4.0 International License.", "Commons") for label, name in (
+            ("cc-by", "Attribution"), ("cc-by-sa", "Attribution-ShareAlike"), ("cc-by-nc", "Attribution-NonCommercial"),
+            ("cc-by-nd", "Attribution-NoDerivatives"), ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
+            ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives")))]
+    assert {label for label, *_ in notices} == set(licenses.TEMPLATES)
+    rows = [(i, text) for i, (_, text, _) in enumerate(notices)] + [
+        (100 + i, text.replace(part, "other words")) for i, (_, text, part) in enumerate(notices)]
+    found = {r.doc_id: set(r.labels.split(",")) - {"", "gpl"} for r in licenses.scan_licenses(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: {label} for i, (label, *_) in enumerate(notices)} | {100 + i: set() for i in range(len(notices))}
+
+
 def test_main_text_leaves_out_what_is_around_the_article():
     story = "A first paragraph, with some words in it, which go on. "
     page = (f"<html><head><title>t</title></head><body><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>"
