@@ -118,7 +118,7 @@ def _signed(percent: int):
         for batch, sets in _shingle_sets(batches):
             sums = np.array([[x.sum(dtype=np.uint64), mix(x).sum(dtype=np.uint64)] for x in sets], dtype=np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(sums[:, 0].copy()),
+                batch.column("doc_id").cast(pa.int64()), pa.array([len(x) for x in sets], pa.int64()), pa.array(sums[:, 0].copy()),
                 pa.array(sums[:, 1].copy()), _longs([parity_sketch(x).view(np.uint64) for x in sets]),
                 _longs(signatures(sets, percent))],
                 ["doc_id", "n_shingles", "set_a", "set_b", "sketch", "signatures"])
@@ -128,7 +128,7 @@ def _signed(percent: int):
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, sets in _shingle_sets(batches):
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _longs(sets)], ["doc_id", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), _longs(sets)], ["doc_id", "shingles"])
 
 
 def _near(x: str, y: str, percent: int) -> Column:
@@ -206,7 +206,8 @@ def similar_sets(documents: DataFrame, percent: int = 90) -> DataFrame:
     classes = classes.join(labels.withColumnRenamed("id", "first"), "first", "left").select(
         *same, F.coalesce("component_id", "first").alias("component_id"))
     return signed.join(classes, same, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles",
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
 def similar_sets_job(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,10 @@ of link counts is bounded whatever the corpus holds, and is sent to all tasks.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -20,17 +23,23 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from sanitas.llm.storage import stored
 from sanitas.llm.words import slices
 
-#: A link is kept as one number, the first tokenizer's id in its upper half.
-_SHIFT = 32
+#: The words whose alignment a task remembers at most, and the longest of them.
+REMEMBERED, REMEMBERED_CHARS = 1 << 18, 40
+
+#: How byte-level vocabularies split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+#: A blank between two visible characters: no token of either tokenizer reaches across its left side.
+_BORDER = re.compile(r"(?<=\S) (?=\S)")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -40,99 +49,124 @@ def _byte_letters() -> dict[str, int]:
     return {**{chr(b): b for b in plain}, **{chr(256 + i): b for i, b in enumerate(rest)}}
 
 
-class _ByteLevel:
+class ByteLevel:
     """A byte-level tokenizer from its JSON text; special tokens inside texts are plain text."""
 
     def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        letters = _byte_letters()
-        self.bytes = [bytes(letters[x] for x in (self.tokenizer.id_to_token(i) or "") if x in letters)
-                      for i in range(self.tokenizer.get_vocab_size())]
+        parts, letters = json.loads(definition), _byte_letters()
+        special = {x["content"] for x in parts["added_tokens"]}
+        ranks = {bytes(letters[x] for x in token): i for token, i in parts["model"]["vocab"].items() if token not in special}
+        merged = [ranks[bytes(letters[x] for x in "".join(pair if isinstance(pair, list) else pair.split(" ")))]
+                  for pair in parts["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the ids of the vocabulary do not follow its merges")
+        self.encoding = tiktoken.Encoding("byte level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.bytes = dict(zip(ranks.values(), ranks, strict=True))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch([f" {x}" for x in texts], add_special_tokens=False)]
+        return [self.encoding.encode_ordinary(f" {x}") for x in texts]
 
 
-class _Pieces:
+class Pieces:
     """A sentence-piece model from its bytes; it puts the leading blank itself."""
 
     def __init__(self, model: bytes) -> None:
         self.model = SentencePieceProcessor(model_proto=model)
-        self.bytes = [bytes([int(piece[3:5], 16)]) if self.model.IsByte(i) else piece.replace("▁", " ").encode()
-                      for i, piece in enumerate(self.model.IdToPiece(list(range(self.model.GetPieceSize()))))]
+        pieces = self.model.IdToPiece(list(range(self.model.GetPieceSize())))
+        if any(re.search("[^▁]▁", x) for x in pieces):
+            raise ValueError("a piece of the model reaches across a blank")
+        self.bytes = {i: bytes([int(piece[3:5], 16)]) if self.model.IsByte(i) else piece.replace("▁", " ").encode()
+                      for i, piece in enumerate(pieces)}
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return self.model.encode(texts, num_threads=1)
 
 
-@lru_cache(maxsize=1)
-def _tokenizers(definition: str, model: bytes) -> tuple[_ByteLevel, _Pieces]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    return _ByteLevel(definition), _Pieces(model)
-
-
-def align(ids_a: list[int], ids_b: list[int], bytes_a: list[bytes], bytes_b: list[bytes]) -> tuple[list[tuple], list[tuple]]:
-    """Cut two encodings of one text where tokens of both end.
-
-    Returns the groups, each with the ids of both sides, and the links (a, b) of
-    tokens that end together. Tokens without bytes end where the one before
-    them ends and are linked like any other.
-    """
-    ends_a = list(accumulate(len(bytes_a[i]) for i in ids_a))
-    ends_b = list(accumulate(len(bytes_b[i]) for i in ids_b))
-    after_a, after_b = dict(zip(ends_a, range(1, len(ends_a) + 1))), dict(zip(ends_b, range(1, len(ends_b) + 1)))
-    groups, links, low_a, low_b = [], [], 0, 0
+def align(ids_a: list[int], ids_b: list[int], bytes_a: dict[int, bytes], bytes_b: dict[int, bytes]) -> list[tuple]:
+    """Cut two encodings of one text wherever tokens of both end; each group has the ids of both sides."""
+    after_a = {end: i for i, end in enumerate(accumulate([len(bytes_a[i]) for i in ids_a]), 1)}
+    after_b = {end: i for i, end in enumerate(accumulate([len(bytes_b[i]) for i in ids_b]), 1)}
+    groups, low_a, low_b = [], 0, 0
     for end in sorted(after_a.keys() & after_b.keys()):
         high_a, high_b = after_a[end], after_b[end]
         groups.append((ids_a[low_a:high_a], ids_b[low_b:high_b]))
-        first_a, first_b = high_a - 1, high_b - 1
-        while first_a > low_a and ends_a[first_a - 1] == end:
-            first_a -= 1
-        while first_b > low_b and ends_b[first_b - 1] == end:
-            first_b -= 1
-        links += [(a, b) for a in ids_a[first_a:high_a] for b in ids_b[first_b:high_b]]
         low_a, low_b = high_a, high_b
-    return groups, links
+    return groups
+
+
+class _Aligner:
+    """Aligns texts word by word and remembers the words, as tokens never reach from one word into the next."""
+
+    def __init__(self, definition: str, model: bytes) -> None:
+        self.first, self.second = ByteLevel(definition), Pieces(model)
+        self.known: dict[str, tuple | None] = {}
+
+    def _word(self, word: str, ids_a: list[int], ids_b: list[int]) -> tuple | None:
+        """Token counts, groups as text and the last tokens of each group; None if the bytes are not the word's."""
+        whole, bytes_a, bytes_b = f" {word}".encode(), self.first.bytes, self.second.bytes
+        if b"".join([bytes_a[i] for i in ids_a]) != whole or b"".join([bytes_b[i] for i in ids_b]) != whole:
+            return None
+        groups = align(ids_a, ids_b, bytes_a, bytes_b)
+        return (len(ids_a), len(ids_b), len(groups),
+                ";".join([f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups]),
+                array("i", [a[-1] for a, _ in groups]).tobytes(), array("i", [b[-1] for _, b in groups]).tobytes())
+
+    def texts(self, texts: list[str]) -> Iterator[tuple]:
+        split = [_BORDER.split(x) if x else [] for x in texts]
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        new = list({word for words in split for word in words} - self.known.keys())
+        found = map(self._word, new, self.first.encode(new), self.second.encode(new))
+        self.known.update(zip(new, found, strict=True))
+        for words in split:
+            parts = [self.known[x] for x in words]
+            if not parts or None in parts:
+                yield 0, 0, 0, "", b"", b""
+                continue
+            n_a, n_b, n_groups, groups, last_a, last_b = zip(*parts, strict=True)
+            yield (sum(n_a), sum(n_b), sum(n_groups), sha256(";".join(groups).encode()).hexdigest(),
+                   b"".join(last_a), b"".join(last_b))
+        for word in new:
+            if len(word) > REMEMBERED_CHARS:
+                del self.known[word]
 
 
-_ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>"
+@lru_cache(maxsize=1)
+def _aligner(definition: str, model: bytes) -> _Aligner:
+    return _Aligner(definition, model)
 
 
-def _aligned(files: Broadcast):
-    def row(text: str, ids_a: list[int], ids_b: list[int], first: _ByteLevel, second: _Pieces) -> tuple:
-        whole = f" {text}".encode()
-        if not text or b"".join([first.bytes[i] for i in ids_a]) != whole or b"".join([second.bytes[i] for i in ids_b]) != whole:
-            return 0, 0, 0, "", np.zeros(0, dtype=np.int64)
-        groups, links = align(ids_a, ids_b, first.bytes, second.bytes)
-        digest = sha256(";".join([f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups]).encode())
-        pairs = np.array(links, dtype=np.int64).reshape(-1, 2)
-        return len(ids_a), len(ids_b), len(groups), digest.hexdigest(), (pairs[:, 0] << _SHIFT) + pairs[:, 1]
+def _numbers(rows: tuple[bytes, ...]) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in rows])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), dtype=np.int32)))
+
 
+def _aligned(files: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = _tokenizers(*files.value)
+        aligner = _aligner(*files.value)
         for batch in slices(batches):
-            texts = [x or "" for x in batch.column("text").to_pylist()]
-            rows = [row(*x, first, second) for x in zip(texts, first.encode(texts), second.encode(texts), strict=True)]
-            n_a, n_b, n_groups, digests, links = zip(*rows, strict=True)
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in links])]).astype(np.int32)
+            n_a, n_b, n_groups, digests, last_a, last_b = zip(*aligner.texts(batch.column("text").to_pylist()), strict=True)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), *(pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups)),
-                 pa.array(digests, pa.string()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(links)))],
-                ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
+                 pa.array(digests, pa.string()), _numbers(last_a), _numbers(last_b)],
+                ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "link_a", "link_b"])
 
     return run
 
 
+def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a.astype(np.int64) << 32) + b
+
+
 def _measured(table: Broadcast):
     """Replace each document's links by their number, how many are their second token's best, and their summed counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts, best = table.value
         for batch in batches:
-            links = batch.column("links")
-            at = np.searchsorted(pairs, links.flatten().to_numpy())
-            offsets = links.offsets.to_numpy().astype(np.int64) - links.offsets[0].as_py()
+            last_a, last_b = (batch.column(x) for x in ("link_a", "link_b"))
+            at = np.searchsorted(pairs, _pair(last_a.flatten().to_numpy(), last_b.flatten().to_numpy()))
+            offsets = last_a.offsets.to_numpy().astype(np.int64) - last_a.offsets[0].as_py()
             sums = [np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)]) for x in (best, counts)]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(x) for x in ("doc_id", "n_a", "n_b", "n_groups")), pa.array(np.diff(offsets)),
@@ -157,12 +191,15 @@ def align_tokenizers(documents: DataFrame, definition: str, model: bytes) -> Dat
     """
     spark = documents.sparkSession
     files = spark.sparkContext.broadcast((definition, model))
-    aligned = stored(documents.select("doc_id", "text").mapInArrow(_aligned(files), _ALIGNED))
-    counts = aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("n")).toArrow()
-    pairs, totals = (counts[x].to_numpy() for x in ("link", "n"))
+    aligned = stored(documents.select("doc_id", "text").mapInArrow(
+        _aligned(files), "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, link_a array<int>, link_b array<int>"))
+    counts = aligned.select(F.explode(F.arrays_zip("link_a", "link_b")).alias("x")).groupBy("x.link_a", "x.link_b").agg(
+        F.count("*").alias("n")).toArrow()
+    last_a, last_b, totals = (counts[x].to_numpy() for x in ("link_a", "link_b", "n"))
+    pairs = _pair(last_a, last_b)
     order = np.argsort(pairs)
     pairs, totals = pairs[order], totals[order]
-    _, second = np.unique(pairs & ((1 << _SHIFT) - 1), return_inverse=True)
+    _, second = np.unique(last_b[order], return_inverse=True)
     highest = np.zeros(second.max(initial=-1) + 1, dtype=np.int64)
     np.maximum.at(highest, second, totals)
     table = spark.sparkContext.broadcast((pairs, totals, totals == highest[second]))
