@@ -134,12 +134,12 @@ def _count(found: Broadcast):
         # A code stands for one word of one language.
         pairs, codes = np.unique(part.language.astype(np.int64) * size + encoded.indices.to_numpy(), return_inverse=True)
         for length, (starts, _) in enumerate(part.phrases(found.value), 1):
-            keys = np.zeros(len(starts), dtype=np.int64)
-            for place in range(length):
+            keys = codes[starts]
+            for place in range(1, length):
+                if place > 1 and len(pairs) >> 21:  # three codes of so many words do not fit a number
+                    keys = np.unique(keys, return_inverse=True)[1]
                 keys = keys * len(pairs) + codes[starts + place]
-                keys, first, inverse, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-                if place < length - 1:
-                    keys = inverse
+            _, first, counts = np.unique(keys, return_index=True, return_counts=True)
             columns = [spelled.take(pa.array(pairs[codes[starts[first] + place]] % size)) for place in range(length)]
             phrase = pc.binary_join_element_wise(*columns, pa.scalar(" ", pa.large_string()))
             language = part.languages.take(pa.array(pairs[codes[starts[first]]] // size))
