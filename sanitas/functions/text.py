@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,12 @@ ACCENTED = "áàâäãåéèêëíìîïóòôöõúùûüñçý"
 UNACCENTED = "aaaaaaeeeeiiiiooooouuuuncy"
 
 
+# Every accented letter of the Latin alphabets with its base letter.
+_DECOMPOSED = {chr(i): unicodedata.normalize("NFD", chr(i)) for i in range(0xC0, 0x250)}
+LATIN_ACCENTED = "".join(c for c, parts in _DECOMPOSED.items() if len(parts) > 1)
+LATIN_BASE = "".join(parts[0] for parts in _DECOMPOSED.values() if len(parts) > 1)
+
+
 def blank_to_null(c: Column) -> Column:
     """NULL for NULL, empty or whitespace-only text; otherwise the text."""
     return F.when(F.regexp_replace(c, f"{WHITESPACE}+", "") != "", c)
@@ -49,6 +57,16 @@ def fold_accents(c: Column) -> Column:
     return F.translate(F.lower(c), ACCENTED, UNACCENTED)
 
 
+def without_accents(c: Column) -> Column:
+    """Lower case without accents of any Latin alphabet, written as one character or as two."""
+    return F.regexp_replace(F.translate(F.lower(c), LATIN_ACCENTED, LATIN_BASE), r"\p{M}", "")
+
+
+def letters_of(c: Column) -> Column:
+    """Only the letters of a text, without case or accents; no letters give NULL."""
+    return F.nullif(F.regexp_replace(without_accents(c), r"\P{L}", ""), F.lit(""))
+
+
 def literal_substring(haystack: Column, needle: str) -> Column:
     """Case-insensitive literal substring test; ``%`` and ``_`` are not wildcards."""
     return F.contains(F.lower(haystack), F.lit(needle.lower()))

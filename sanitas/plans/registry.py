@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sanitas.operators import matching
 from sanitas.operators import registry as reg
 from sanitas.session import new_output_dir
 from sanitas.sources import catalogs as cat
@@ -99,6 +100,41 @@ FROM medicamentos x JOIN m ON m.clave = lower(trim(x.nombre)) WHERE x.nombre <>
 """
 
 
+def link_duplicate_people_job(spark: SparkSession, path: str) -> DataFrame:
+    return matching.link_duplicate_people(open_dataset(spark, path).pacientes)
+
+
+LINK_DUPLICATE_PEOPLE_SQL = r"""
+WITH RECURSIVE p AS MATERIALIZED (
+  SELECT id, fecha_nacimiento AS f, nullif(regexp_replace(cedula, '[^0-9]', '', 'g'), '') AS c,
+         regexp_replace(lower(strip_accents(concat(nombre, apellido))), '[^\p{L}]', '', 'g') AS n
+  FROM pacientes),
+l AS MATERIALIZED (SELECT x.id AS a, y.id AS b FROM p x JOIN p y ON x.f = y.f AND x.id <> y.id AND x.n <> '' AND y.n <> ''
+                   AND abs(length(x.n) - length(y.n)) <= 2 AND levenshtein(x.n, y.n) <= 2),
+r AS (SELECT DISTINCT a AS id, a AS g FROM l UNION SELECT l.b, r.g FROM r JOIN l ON l.a = r.id),
+m AS (SELECT id, min(g) AS grupo FROM r GROUP BY id),
+t AS (SELECT grupo, count(*) AS miembros, count(DISTINCT c) AS cedulas FROM m JOIN p USING (id) GROUP BY grupo)
+SELECT id AS paciente_id, grupo, miembros, cedulas FROM m JOIN t USING (grupo)
+"""
+
+
+def find_misspelled_medications_job(spark: SparkSession, path: str) -> DataFrame:
+    return matching.find_misspelled_medications(open_dataset(spark, path).medicamentos)
+
+
+FIND_MISSPELLED_MEDICATIONS_SQL = r"""
+WITH n AS (
+  SELECT nombre, count(*) AS recetas, regexp_replace(nombre, '[^0-9]', '', 'g') AS cifras
+  FROM (SELECT trim(regexp_replace(lower(strip_accents(nombre)), '[ \t\n\x0B\f\r\x{00A0}]+', ' ', 'g')) AS nombre
+        FROM medicamentos) WHERE nombre <> '' GROUP BY nombre),
+c AS (SELECT a.nombre, b.nombre AS sugerido, a.recetas, levenshtein(a.nombre, b.nombre)::INTEGER AS cambios, b.recetas AS uso
+      FROM n a JOIN n b ON a.cifras = b.cifras AND b.recetas >= 10 * a.recetas AND a.nombre <> b.nombre
+      AND levenshtein(a.nombre, b.nombre) <= 2)
+SELECT nombre, sugerido, recetas, cambios FROM c
+QUALIFY row_number() OVER (PARTITION BY nombre ORDER BY cambios, uso DESC, sugerido) = 1
+"""
+
+
 def classify_icd_codes_job(spark: SparkSession, path: str) -> DataFrame:
     """Classify every stored code by prefix and compare with its stored category."""
     db = open_dataset(spark, path)
