@@ -55,7 +55,7 @@ def _order() -> Column:
     return F.struct(*[F.col(c) for c in DOCUMENT_ORDER])
 
 
-def _last_non_null(col: str | Column, order: Column) -> Column:
+def last_non_null(col: str | Column, order: Column) -> Column:
     """Last non-NULL value of ``col`` in ``order`` within a group."""
     c = F.col(col) if isinstance(col, str) else col
     return F.max_by(c, F.when(c.isNotNull(), order))
@@ -206,11 +206,8 @@ def resolve_mixed_refs(refs: DataFrame, patients: DataFrame) -> DataFrame:
                         F.when(F.col("c").isNotNull(), "cedula").when(F.col("n").isNotNull(), "id").alias("por"))
 
 
-def validate_patient_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every broken rule per patient record, in a fixed order; and the invalid ones.
-
-    Returns ``(checked, quarantine)``.
-    """
+def broken_rules() -> Column:
+    """Labels of the rules that a document's patient record breaks, in a fixed order."""
     p = F.col("paciente")
 
     def short(c: Column) -> Column:
@@ -226,8 +223,15 @@ def validate_patient_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         ("sexo", p["sexo"].isNotNull() & ~p["sexo"].isin(VALID_SEXES)),
         ("nacimiento", p["edad"].isNull() & p["fecha_nacimiento"].isNull()),
     ]
-    errors = F.array_compact(F.array(*[F.when(cond, F.lit(label)) for label, cond in rules]))
-    checked = docs.filter(p.isNotNull()).select("lote", "seq", errors.alias("errores")) \
+    return F.array_compact(F.array(*[F.when(cond, F.lit(label)) for label, cond in rules]))
+
+
+def validate_patient_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every broken rule per patient record, in a fixed order; and the invalid ones.
+
+    Returns ``(checked, quarantine)``.
+    """
+    checked = docs.filter(F.col("paciente").isNotNull()).select("lote", "seq", broken_rules().alias("errores")) \
         .withColumn("valido", F.size("errores") == 0)
     return checked, checked.filter(~F.col("valido"))
 
@@ -265,7 +269,7 @@ def link_minor_patients(docs: DataFrame, patients: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- registry upserts
 
 
-def _incoming_patients(docs: DataFrame, id_col: Column, sectors: DataFrame, as_of, mode: str = "visita") -> DataFrame:
+def incoming_patients(docs: DataFrame, id_col: Column, sectors: DataFrame, as_of, mode: str = "visita") -> DataFrame:
     """Patient records of documents with their ID, exact sector id and birth date."""
     birth, _ = birth_date_and_origin(as_of, mode)
     rows = docs.filter(F.col("paciente").isNotNull()).select(
@@ -327,7 +331,7 @@ def audit_changes(before: DataFrame, after: DataFrame, touched: DataFrame, now)
         "datos_anteriores", "datos_nuevos", ts.alias("fecha"))
 
 
-def _replace_rows(stored: DataFrame, updated: DataFrame, new: DataFrame) -> DataFrame:
+def replace_rows(stored: DataFrame, updated: DataFrame, new: DataFrame) -> DataFrame:
     """Stored rows with ``updated`` ones swapped in by id, plus ``new`` rows."""
     kept = stored.join(updated.select("id"), "id", "left_anti")
     return kept.select(*PATIENT_COLUMNS).unionByName(updated.select(*PATIENT_COLUMNS)) \
@@ -344,7 +348,7 @@ def upsert_patients(db: HealthData, docs: DataFrame, now="2026-01-01 00:00:00")
     with that ID) is reactivated; unknown IDs are inserted.
     """
     ts = F.lit(now).cast("timestamp_ntz")
-    rows = _incoming_patients(docs, digits_only(F.col("paciente.cedula")), db.catalog("sectores"),
+    rows = incoming_patients(docs, digits_only(F.col("paciente.cedula")), db.catalog("sectores"),
                               F.lit(now).cast("date"), "registro").filter(F.col("cedula").isNotNull())
     named = (F.coalesce("nombre", F.lit("")) != "") & (F.coalesce("apellido", F.lit("")) != "")
     rejected = rows.filter(~named).select("lote", "seq", "cedula", F.lit("sin_nombre_o_apellido").alias("motivo"))
@@ -352,10 +356,10 @@ def upsert_patients(db: HealthData, docs: DataFrame, now="2026-01-01 00:00:00")
     o = _order()
     folded = rows.groupBy("cedula").agg(
         F.max_by("nombre", o).alias("f_nombre"), F.max_by("apellido", o).alias("f_apellido"),
-        _last_non_null("nacimiento", o).alias("f_nacimiento"),
-        _last_non_null("sexo", o).alias("f_sexo"), _last_non_null("telefono", o).alias("f_telefono"),
-        _last_non_null("sector_in", o).alias("f_sector"), _last_non_null("direccion", o).alias("f_direccion"),
-        _last_non_null("guardian", o).alias("f_guardian"), F.min(o).alias("first"))
+        last_non_null("nacimiento", o).alias("f_nacimiento"),
+        last_non_null("sexo", o).alias("f_sexo"), last_non_null("telefono", o).alias("f_telefono"),
+        last_non_null("sector_in", o).alias("f_sector"), last_non_null("direccion", o).alias("f_direccion"),
+        last_non_null("guardian", o).alias("f_guardian"), F.min(o).alias("first"))
     matched = folded.join(stored_ids(db.pacientes).withColumnRenamed("ref", "cedula"), "cedula", "left")
     base = next_id(db.pacientes)
     new_keys = positions(matched.filter(F.col("paciente_id").isNull()).select(
@@ -387,7 +391,7 @@ def upsert_patients(db: HealthData, docs: DataFrame, now="2026-01-01 00:00:00")
         F.col("f_guardian").alias("cedula_representante"), F.lit(True).alias("activo"),
         ts.alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("updated_at"),
         F.lit(False).alias("requiere_vigilancia_constante"))
-    after = _replace_rows(stored, updated, new)
+    after = replace_rows(stored, updated, new)
     outcome = updated_k.select(
         F.col("k").alias("cedula"), F.col("id").alias("paciente_id"), "nombre", "apellido", "sector_id",
         F.lit(True).alias("activo"), F.lit(False).alias("es_nuevo")).unionByName(
@@ -412,7 +416,7 @@ def upsert_unidentified_patients(db: HealthData, docs: DataFrame, now="2026-01-0
                   F.try_to_date(F.col("paciente.fecha_nacimiento"), "yyyy-MM-dd"))
     unidentified = docs.filter(digits_only(F.col("paciente.cedula")).isNull()
                                & trimmed(F.col("paciente_cedula")).isNull() & born.isNotNull())
-    rows = _incoming_patients(unidentified, F.lit(None).cast("string"), db.catalog("sectores"),
+    rows = incoming_patients(unidentified, F.lit(None).cast("string"), db.catalog("sectores"),
                               F.lit(now).cast("date"), "registro").withColumnRenamed("nacimiento", "fecha_nacimiento")
     key = ["nombre", "apellido", "fecha_nacimiento"]
     o = _order()
@@ -420,7 +424,7 @@ def upsert_unidentified_patients(db: HealthData, docs: DataFrame, now="2026-01-0
         F.min(o).alias("first"),
         _first(F.col("guardian"), F.when(F.col("guardian").isNotNull(), o)).alias("g_first"),
         F.min("guardian").alias("g_min"), F.max("guardian").alias("g_max"),
-        *[_last_non_null(c, o).alias(f"f_{c}") for c in ("sexo", "telefono", "sector_in", "direccion")])
+        *[last_non_null(c, o).alias(f"f_{c}") for c in ("sexo", "telefono", "sector_in", "direccion")])
     stored = db.active_patients().join(groups.select(*key), key, "left_semi").groupBy(*key).agg(
         F.min_by(F.struct(*[c for c in PATIENT_COLUMNS if c not in key]), F.col("id")).alias("s"))
     # Two different guardians exist exactly when the smallest and largest
@@ -449,7 +453,7 @@ def upsert_unidentified_patients(db: HealthData, docs: DataFrame, now="2026-01-0
         F.when(is_new, ts).otherwise(F.col("s.created_at")).alias("created_at"),
         F.when(~is_new, ts).alias("updated_at"),
         F.when(is_new, False).otherwise(F.col("s.requiere_vigilancia_constante")).alias("requiere_vigilancia_constante"))
-    after = _replace_rows(db.pacientes, written.filter(~F.col("es_nuevo")), written.filter("es_nuevo"))
+    after = replace_rows(db.pacientes, written.filter(~F.col("es_nuevo")), written.filter("es_nuevo"))
     refused = keyed.filter(F.col("motivo").isNotNull()).select(*[F.col(c).alias(f"r_{c}") for c in key], "motivo")
     rejected = rows.join(refused, [F.col(c).eqNullSafe(F.col(f"r_{c}")) for c in key]).select(
         "lote", "seq", "cedula", "motivo")
@@ -463,13 +467,13 @@ def upsert_visit_patients(db: HealthData, docs: DataFrame, as_of="2026-01-01") -
     the stored one; ``activo`` never changes. New IDs get ``S/N``, ``S/A`` and
     ``Masculino`` where the documents leave them NULL.
     """
-    rows = _incoming_patients(docs, national_id(), db.catalog("sectores"), as_of) \
+    rows = incoming_patients(docs, national_id(), db.catalog("sectores"), as_of) \
         .filter(F.col("cedula").isNotNull())
     o = _order()
     folded = rows.groupBy("cedula").agg(
-        _last_non_null("nombre", o).alias("f_nombre"), _last_non_null("apellido", o).alias("f_apellido"),
-        _last_non_null("requiere_vigilancia_constante", o).alias("f_vig"),
-        _last_non_null("sector_in", o).alias("f_sector"), _last_non_null("guardian", o).alias("f_guardian"),
+        last_non_null("nombre", o).alias("f_nombre"), last_non_null("apellido", o).alias("f_apellido"),
+        last_non_null("requiere_vigilancia_constante", o).alias("f_vig"),
+        last_non_null("sector_in", o).alias("f_sector"), last_non_null("guardian", o).alias("f_guardian"),
         _first("sexo", o).alias("first_sexo"), F.min(o).alias("first"))
     matched = folded.join(stored_ids(db.pacientes).withColumnRenamed("ref", "cedula"), "cedula", "left")
     base = next_id(db.pacientes)
@@ -748,12 +752,12 @@ def ingest_visits(db: HealthData, docs: DataFrame, now=None) -> IngestResult:
         F.max(F.col("doc_cedula").isNotNull()).alias("con_cedula"),
         F.max("match_id").alias("match_id"),
         F.max_by("doc_cedula", o).alias("cedula"),
-        _last_non_null(F.col("paciente.nombre"), o).alias("f_nombre"),
-        _last_non_null(F.col("paciente.apellido"), o).alias("f_apellido"),
-        _last_non_null(F.col("paciente.requiere_vigilancia_constante"), o).alias("f_vig"),
+        last_non_null(F.col("paciente.nombre"), o).alias("f_nombre"),
+        last_non_null(F.col("paciente.apellido"), o).alias("f_apellido"),
+        last_non_null(F.col("paciente.requiere_vigilancia_constante"), o).alias("f_vig"),
         F.max_by(F.coalesce(F.col("paciente.requiere_vigilancia_constante"), F.lit(False)), o).alias("last_vig"),
-        _last_non_null("sector_in", o).alias("f_sector"),
-        _last_non_null("g", o).alias("f_guardian"),
+        last_non_null("sector_in", o).alias("f_sector"),
+        last_non_null("g", o).alias("f_guardian"),
         F.min_by(F.struct(F.col("paciente.nombre").alias("nombre"), F.col("paciente.apellido").alias("apellido"),
                           F.col("paciente.sexo").alias("sexo"), F.col("paciente.telefono").alias("telefono"),
                           F.col("paciente.direccion").alias("direccion"), F.col("nacimiento"),
@@ -792,7 +796,7 @@ def ingest_visits(db: HealthData, docs: DataFrame, now=None) -> IngestResult:
         F.when(F.col("last_seen") > F.col("first.recibido_en"), now_col).alias("updated_at"),
         F.when(by_id, F.coalesce("f_vig", F.lit(False))).otherwise(F.col("last_vig"))
         .alias("requiere_vigilancia_constante"))
-    pacientes = _replace_rows(stored, updated, new)
+    pacientes = replace_rows(stored, updated, new)
     touched = folded.select(F.col("pid").alias("id"), F.col("last_seen").alias("fecha"))
     audit = audit_changes(stored, pacientes, touched, now)
 

@@ -52,3 +52,20 @@ def rank_within(df: DataFrame, group: list[str], order: list[Column], name: str
     first = numbered.groupBy(*group).agg(F.min("_gpos").alias("_gfirst"))
     return numbered.join(first, group).withColumn(
         name, (F.col("_gpos") - F.col("_gfirst") + 1).cast("int")).drop("_gpos", "_gfirst")
+
+
+def running_last(df: DataFrame, group: str, rank: str, columns: list[str], chunk: int = 10_000) -> DataFrame:
+    """Replace each NULL in ``columns`` by the last value before it within its group.
+
+    ``rank`` numbers the rows of a group from 1. A group is handled in chunks,
+    and the last values of each chunk are carried into the next ones, so a
+    group with very many rows is spread over tasks.
+    """
+    rows = df.withColumn("_chunk", F.floor((F.col(rank) - 1) / chunk))
+    so_far = Window.partitionBy(group, "_chunk").orderBy(rank).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    ends = rows.groupBy(group, "_chunk").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(rank))).alias(c) for c in columns])
+    carried = ends.select(group, "_chunk", *[F.last(c, True).over(earlier).alias(f"_{c}") for c in columns])
+    filled = rows.withColumns({c: F.last(c, True).over(so_far) for c in columns}).join(carried, [group, "_chunk"])
+    return filled.withColumns({c: F.coalesce(c, f"_{c}") for c in columns}).select(*df.columns)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanitas.operators import ingest as ing
+from sanitas.operators import history, intake
 from sanitas.operators import surveillance as surv
 from sanitas.operators.registry import compare_versions
 from sanitas.session import new_output_dir, shared_dir
@@ -19,7 +20,7 @@ from sanitas.sources.documents import flatten_documents, parse_submissions, read
 from sanitas.sources.schemas import SCHEMAS
 from sanitas.sources.sinks import write_table
 from sanitas.sources.tables import HealthData, open_dataset
-from sanitas.sources.versions import commit_version, log_changes
+from sanitas.sources.versions import commit_version, log_changes, log_writes
 
 
 def read_visit_documents_job(spark: SparkSession, path: str) -> DataFrame:
@@ -166,6 +167,39 @@ def daily_surveillance_run_job(spark: SparkSession, path: str) -> DataFrame:
     return surv.surveillance_feed(updated, "2025-12-31")
 
 
+def run_intake(db: HealthData, docs: DataFrame, out: str, registry: str | None = None) -> tuple[HealthData, DataFrame]:
+    """Register the patients of ``docs`` and commit the new tables as the next version of ``registry``.
+
+    Refused records are written to ``cuarentena`` with a reason and the audit
+    rows to the registry's lasting log. Returns the version, opened from
+    storage, and the outcome of each registration.
+    """
+    registry = registry or out
+    result = intake.register_patients(db, docs)
+    result.rejected.write.mode("overwrite").parquet(f"{out}/cuarentena")
+    result.outcome.write.mode("overwrite").parquet(f"{out}/resultado")
+    log_changes(result.audit, registry, out.rstrip("/").rsplit("/", 1)[-1])
+    updated = commit_version(db, registry, out, {name: getattr(result, name) for name in REWRITTEN}, {})
+    return updated, db.spark.read.schema(result.outcome.schema).parquet(f"{out}/resultado")
+
+
+def register_patients_job(spark: SparkSession, path: str) -> DataFrame:
+    """Register all incoming patients, with and without national ID."""
+    _, outcome = run_intake(open_dataset(spark, path), read_documents(spark, path), new_output_dir(spark, "intake"))
+    return outcome
+
+
+def log_patient_writes(db: HealthData, docs: DataFrame, registry: str, run_id: str) -> DataFrame:
+    """Log every registry write of ``docs`` and return each patient's versions from the whole log."""
+    return history.patient_versions(log_writes(history.patient_changes(db, docs), registry, run_id))
+
+
+def patient_versions_job(spark: SparkSession, path: str) -> DataFrame:
+    """Versions of every patient that the incoming batches write, from a log of their own."""
+    registry = new_output_dir(spark, "versions")
+    return log_patient_writes(open_dataset(spark, path), read_documents(spark, path), registry, "first")
+
+
 def prepared_documents(spark: SparkSession, path: str) -> DataFrame:
     """Documents with the derived ingest fields, for inspection."""
     return with_document_fields(read_documents(spark, path))
@@ -302,3 +336,22 @@ SELECT lote, seq, pos, mpos,
        {_flag_sql('m.disponibilidad')} AS disponibilidad, {_flag_sql('m.es_oficial')} AS es_oficial
 FROM m
 """
+
+PATIENT_VERSIONS_SQL = f"""
+WITH d AS (
+  SELECT recibido_en, lote, seq, {_digits_sql('paciente.cedula')} AS cedula, paciente.nombre AS nombre,
+         paciente.apellido AS apellido, s.id AS sector_id
+  FROM visitas_entrantes v LEFT JOIN sectores s ON s.nombre = v.paciente.sector
+  WHERE paciente IS NOT NULL AND paciente.nombre <> '' AND paciente.apellido <> ''),
+w AS (SELECT cedula, recibido_en, lote, arg_max(nombre, seq) AS nombre, arg_max(apellido, seq) AS apellido,
+             arg_max(sector_id, seq) FILTER (WHERE sector_id IS NOT NULL) AS sector_id
+      FROM d WHERE cedula IS NOT NULL GROUP BY cedula, recibido_en, lote),
+p AS (SELECT {_digits_sql('cedula')} AS cedula, min(id) AS id, arg_min(coalesce(sector_id, -1), id) AS sector_id
+      FROM pacientes GROUP BY 1)
+SELECT w.cedula, CAST(row_number() OVER o AS INTEGER) AS version,
+       CASE WHEN p.id IS NULL AND row_number() OVER o = 1 THEN 'INSERT' ELSE 'UPDATE' END AS operacion,
+       w.nombre, w.apellido, coalesce(last_value(w.sector_id IGNORE NULLS) OVER o, nullif(p.sector_id, -1)) AS sector_id,
+       w.recibido_en AS desde, lead(w.recibido_en) OVER o AS hasta
+FROM w LEFT JOIN p USING (cedula)
+WINDOW o AS (PARTITION BY w.cedula ORDER BY w.recibido_en, w.lote)
+"""

@@ -64,6 +64,29 @@ def commit_version(db: HealthData, registry: str, out: str, rewritten: dict[str,
     return open_version(db.spark, registry)
 
 
+def _audit_log(spark: SparkSession, registry: str, schema: T.StructType) -> DataFrame | None:
+    """The registry's lasting audit table; None before its first row."""
+    try:
+        return spark.read.schema(schema).parquet(f"{registry}/auditoria_pacientes")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def log_writes(changes: DataFrame, registry: str, run_id: str) -> DataFrame:
+    """Add the change rows of many writes, each named by ``fecha`` and ``lote``, to the lasting audit table.
+
+    Writes that the table already holds are left out, so a write applied again
+    adds nothing. Returns the rows of all such writes, old and new.
+    """
+    spark, known = changes.sparkSession, _audit_log(changes.sparkSession, registry, changes.schema)
+    if known is not None:
+        changes = changes.join(known.select("fecha", "lote").distinct(), ["fecha", "lote"], "left_anti").select(*changes.columns)
+    changes.write.mode("overwrite").parquet(f"{registry}/auditoria_pacientes/escritura={run_id}")
+    return _audit_log(spark, registry, changes.schema).filter(F.col("lote").isNotNull())
+
+
 def log_changes(changes: DataFrame, registry: str, write_id: str) -> DataFrame:
     """Add one write's change rows to the registry's lasting audit table.
 
