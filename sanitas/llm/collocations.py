@@ -4,11 +4,11 @@ Mining follows the SON scheme. The corpus is dealt into a few shards, and each
 shard is mined completely at a support lowered in proportion: a phrase that is
 frequent in the corpus reaches the lowered support in one shard at least. Within
 a shard, longer phrases are only counted where the shorter ones inside them are
-frequent. The union of what the shards find is then counted over the whole
-corpus, by the words themselves.
+frequent. The union of what the shards find, less what they show to be too rare in
+all, is then counted over the whole corpus, by the words themselves.
 
-Mining works on 64-bit hashes and hands on what it finds as a bitmap of fixed
-size. Equal hashes or a crowded bitmap let needless phrases through to the last
+Mining works on hashes and hands on what it finds as a bitmap of fixed size. Equal
+hashes or a crowded bitmap let needless phrases through to the last
 count, which drops them; they never lose one.
 """
 
@@ -31,6 +31,8 @@ LONGEST = 3
 SHARDS = 4
 #: Each level of mining leaves a bitmap of 8 MB.
 BITMAP_BITS = 1 << 26
+#: Mining counts by so many bits of a hash, with the shard's number below them.
+_KEY_BITS, _SHARD_BITS = 40, 2
 #: Hashes that a task gathers before it counts them.
 _GATHERED = 1 << 22
 
@@ -91,10 +93,9 @@ def _mine(found: Broadcast):
     """Counts of the phrases one word longer than those found, by shard and hash."""
 
     def count(gathered: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(gathered), return_counts=True)
-        shard = np.full(len(keys), TaskContext.get().partitionId() % SHARDS, dtype=np.int32)
-        return pa.RecordBatch.from_arrays([pa.array(shard), pa.array(keys.view(np.int64)), pa.array(counts)],
-                                          ["shard", "key", "n"])
+        keys, counts = np.unique(np.concatenate(gathered) & np.uint64((1 << _KEY_BITS) - 1), return_counts=True)
+        keys = (keys.view(np.int64) << _SHARD_BITS) + TaskContext.get().partitionId() % SHARDS
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, size = [], 0
@@ -170,23 +171,25 @@ def phrase_counts(documents: DataFrame, min_count: int = 10) -> DataFrame:
     lowered = -(-min_count // SHARDS)
     found: list[np.ndarray] = []
     for _ in range(LONGEST):
-        counts = docs.mapInArrow(_mine(spark.sparkContext.broadcast(found)), "shard int, key long, n long")
-        local = counts.groupBy("shard", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= lowered)
-        found = [*found, _bitmap(local)]
+        counts = docs.mapInArrow(_mine(spark.sparkContext.broadcast(found)), "key long, n long")
+        local = counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= lowered)
+        # Each shard that does not report a phrase has it fewer than `lowered` times.
+        union = local.groupBy(F.shiftright("key", _SHARD_BITS).alias("key")).agg(F.sum("n").alias("n"), F.count("*").alias("shards"))
+        found = [*found, _bitmap(union.where(F.col("n") + (SHARDS - F.col("shards")) * (lowered - 1) >= min_count))]
     counts = docs.mapInArrow(_count(spark.sparkContext.broadcast(found)), "lang string, size int, phrase string, n long")
     return counts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where(
         (F.col("size") == 0) | (F.col("n") >= min_count))
 
 
-def _scored(counts: DataFrame) -> DataFrame:
-    """Candidates with the cut that holds them together least."""
+def _scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:
+    """Phrases with the cut that holds them together least; `counts` has all their parts."""
     words = F.split("phrase", " ")
     cuts = F.explode(F.sequence(F.lit(1), F.col("size") - 1))
-    cut = counts.where("size > 1").select("lang", "size", "phrase", F.col("n").alias("a"), words.alias("words"), cuts.alias("k"))
+    cut = phrases.select("lang", "size", "phrase", F.col("n").alias("a"), words.alias("words"), cuts.alias("k"))
     cut = cut.withColumns({"left": F.array_join(F.slice("words", F.lit(1), F.col("k")), " "),
                            "right": F.array_join(F.slice("words", F.col("k") + 1, F.col("size") - F.col("k")), " ")})
     for side, name in (("left", "l"), ("right", "r")):
-        part = counts.where("size > 0").select("lang", F.col("phrase").alias(side), F.col("n").alias(name))
+        part = counts.select("lang", F.col("phrase").alias(side), F.col("n").alias(name))
         cut = cut.join(part, ["lang", side])
     # Whole decimal numbers: the products may pass 64 bits, the quotient is at most a million.
     score = F.expr("(cast(1000000 as decimal(7,0)) * cast(cast(a as decimal(15,0)) * cast(a as decimal(15,0)) as decimal(30,0)))"
@@ -212,13 +215,12 @@ def collocations(documents: DataFrame, min_count: int = 10, absorbed_percent: in
     returns no rows.
     """
     counts = stored(phrase_counts(documents, min_count))
-    scored = _scored(counts)
     # A pair inside a triple is its first two or its last two words.
     ends = F.explode(F.array(F.substring_index("phrase", " ", 2), F.substring_index("phrase", " ", -2)))
-    longer = counts.where(f"size = {LONGEST}").select("lang", "n", ends.alias("phrase")).groupBy("lang", "phrase").agg(
-        F.max("n").alias("longer"))
-    kept = scored.join(longer, ["lang", "phrase"], "left").where(
-        (F.col("size") == LONGEST) | F.col("longer").isNull() | (100 * F.col("longer") < absorbed_percent * F.col("a")))
+    absorbed = (counts.where(f"size = {LONGEST}").select("lang", ends.alias("phrase"), "n").groupBy("lang", "phrase").agg(
+        F.max("n").alias("longer")).join(counts.where(f"size = {LONGEST - 1}"), ["lang", "phrase"])
+        .where(100 * F.col("longer") >= absorbed_percent * F.col("n")).select("lang", "phrase"))
+    kept = _scored(counts.where("size > 1").join(absorbed, ["lang", "phrase"], "left_anti"), counts.where("size > 0"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = counts.where("size = 0").select("lang", "n")
