@@ -127,17 +127,14 @@ def _threshold(scores: np.ndarray, labels: np.ndarray) -> float:
     return float((edges[best] + edges[best + 1]) / 2)
 
 
-def train(texts: list[str], labels: list[int], languages: list[str | None]) -> Classifier:
+def train(parts: list[np.ndarray], labels: list[int], languages: list[str | None]) -> Classifier:
     """Fit the network on four fifths of the rows and calibrate thresholds on the rest.
 
-    A language with fewer than 10 calibration rows of either label, and a null
-    language, take the threshold found over all languages.
+    Each row is the bucket numbers of its words. A language with fewer than 10
+    calibration rows of either label, and a null language, take the threshold
+    found over all languages.
     """
     model, marks = Classifier.fresh(), np.array(labels, dtype=np.float32)
-    parts = []
-    for low in range(0, len(texts), 256):
-        buckets, bounds = _buckets(pa.array(texts[low:low + 256], pa.string()))
-        parts += [buckets[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
     draw = np.random.default_rng(5)
     order = draw.permutation(len(parts))
     fit, rest = order[len(order) // 5:], order[:len(order) // 5]
@@ -170,19 +167,31 @@ def _scored(model: Classifier):
     return run
 
 
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace texts by the bucket numbers of their words, two for each word."""
+    for batch in slices(batches):
+        buckets, bounds = _buckets(batch.column("text"))
+        words = pa.ListArray.from_arrays(pa.array((2 * bounds).astype(np.int32)), pa.array(buckets.ravel()))
+        yield batch.drop_columns(["text"]).append_column("words", words)
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Classifier:
     """Train on a bounded sample of labelled documents, the same one in every run.
 
     `labels` has doc_id and toxic (0 or 1; null rows are left out). The sample
     takes up to SAMPLE documents of each class by a hash of their ids.
     """
-    known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = known.where("toxic = 1").orderBy(*order).limit(SAMPLE).unionByName(
         known.where("toxic = 0").orderBy(*order).limit(SAMPLE))
+    # Tasks hash the words: the driver never holds a text.
     rows = (documents.where(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "text", "toxic", "lang").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]))
-    return train(*(rows.column(x).to_pylist() for x in ("text", "toxic", "lang")))
+            .select("doc_id", F.xxhash64("text").alias("tie"), "toxic", "lang", "text")
+            .mapInArrow(_hashed, "doc_id long, tie long, toxic long, lang string, words array<int>")
+            .toArrow().sort_by([("doc_id", "ascending"), ("tie", "ascending")]))
+    parts = [row.values.to_numpy().reshape(-1, 2) for chunk in rows.column("words").chunks for row in chunk]
+    return train(parts, rows.column("toxic").to_pylist(), rows.column("lang").to_pylist())
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
