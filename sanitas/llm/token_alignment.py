@@ -35,6 +35,9 @@ from sanitas.llm.words import slices
 #: The words whose alignment a task remembers at most, and the longest of them.
 REMEMBERED, REMEMBERED_CHARS = 1 << 18, 40
 
+#: Documents whose links a task looks up at once.
+_ROWS = 500
+
 #: How byte-level vocabularies split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -162,8 +165,9 @@ def _measured(table: Broadcast):
     """Replace each document's links by their number, how many are their second token's best, and their summed counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _aligner.cache_clear()  # a worker that aligned texts before holds their words
         pairs, counts, best = table.value
-        for batch in batches:
+        for batch in (whole.slice(low, _ROWS) for whole in batches for low in range(0, whole.num_rows, _ROWS)):
             last_a, last_b = (batch.column(x) for x in ("link_a", "link_b"))
             at = np.searchsorted(pairs, _pair(last_a.flatten().to_numpy(), last_b.flatten().to_numpy()))
             offsets = last_a.offsets.to_numpy().astype(np.int64) - last_a.offsets[0].as_py()
