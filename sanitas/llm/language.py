@@ -3,32 +3,38 @@
 Every training text is counted: tasks count runs of four letters (any other
 characters between words become one space), Spark adds the counts up, and the
 lower orders follow from the distinct longer runs, as Kneser-Ney smoothing
-asks. The models of all languages share sorted arrays of run hashes.
+asks. The models of all languages are one table of run hashes. It may grow with
+the corpus, as no task holds it: texts are scored in blocks, and a block gets
+only the runs that it has, as sorted arrays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from sanitas.llm.storage import stored
 from sanitas.llm.toxicity import held_out
 from sanitas.llm.words import mix, slices
 
 ORDER, DISCOUNT = 4, 0.75
-#: Most frequent runs kept for each language: more than most alphabets use,
-#: and a bound on the size of the models.
-MAX_RUNS = 200_000
-#: Texts of each language that calibrate rejection, none longer than SAMPLE_CHARS.
-SAMPLE, SAMPLE_CHARS, REJECTED = 200, 20_000, 0.005
+#: Probability of a character that a language's texts never had.
+FLOOR = 1 / 0x1000
+#: One in so many texts calibrates rejection, by a model that has not counted it.
+FOLDS, REJECTED = 5, 0.005
+#: Text that is scored together; a longer text is a block of its own.
+BLOCK_BYTES = 8 << 20
 UNKNOWN = "und"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_RESULT = "doc_id long, lang_pred string, score double, entropy double"
 
 
 @lru_cache(maxsize=1)
@@ -49,16 +55,15 @@ def _characters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return codes[keep], np.concatenate([[0], np.cumsum(keep)])[bounds]
 
 
-def _runs(codes: np.ndarray, order: int) -> np.ndarray:
-    """A hash for each run of `order` characters."""
-    size = max(0, len(codes) - order + 1)
-    total = np.full(size, order, dtype=np.uint64)
+def _hashes(codes: np.ndarray, places: np.ndarray, order: int) -> np.ndarray:
+    """A hash for the run of `order` characters at each place."""
+    total = np.full(len(places), order, dtype=np.uint64)
     for step in range(order):
-        total = total * _STEP + codes[step:step + size]
+        total = total * _STEP + codes[places + step]
     return mix(total)
 
 
-def _ends(bounds: np.ndarray) -> np.ndarray:
+def _places(bounds: np.ndarray) -> np.ndarray:
     """Starts of the runs that lie within one text."""
     inside = np.ones(max(0, bounds[-1] - ORDER + 1), dtype=bool)
     for step in range(1, ORDER):
@@ -67,135 +72,189 @@ def _ends(bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(inside)
 
 
+def _distinct(codes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct run, and the number of the run at every place."""
+    number, runs = pd.factorize(_hashes(codes, places, ORDER))
+    first = np.zeros(len(runs), dtype=np.int64)
+    first[number] = places
+    return first, number
+
+
+def _parts(codes: np.ndarray, places: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each order from 1 on: hashes of the runs that end with those at `places`, and of their contexts."""
+    return ([_hashes(codes, places + ORDER - k, k) for k in range(1, ORDER + 1)],
+            [_hashes(codes, places + ORDER - k, k - 1) for k in range(1, ORDER + 1)])
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        tongues = np.array(batch.column("lang").to_pylist(), dtype=object)
-        texts = np.array(batch.column("text").to_pylist(), dtype=object)
-        for lang in sorted(set(tongues)):
-            codes, bounds = _characters(texts[tongues == lang].tolist())
-            places = _ends(bounds)
-            _, first, number = np.unique(_runs(codes, ORDER)[places], return_index=True, return_counts=True)
-            runs = codes[places[first][:, None] + np.arange(ORDER)]
-            text = runs.astype(np.uint32).tobytes().decode("utf-32-le")
+        table = batch.to_pandas()
+        for (lang, apart), texts in table.groupby(["lang", "apart"])["text"]:
+            codes, bounds = _characters(texts.tolist())
+            first, number = _distinct(codes, _places(bounds))
+            text = codes[first[:, None] + np.arange(ORDER)].tobytes().decode("utf-32-le")
+            size = np.bincount(number, minlength=len(first))
             yield pa.RecordBatch.from_arrays([
                 pa.array([lang] * len(first), pa.string()),
                 pa.array([text[i:i + ORDER] for i in range(0, len(text), ORDER)], pa.string()),
-                pa.array(number.astype(np.int64))], ["lang", "run", "n"])
-
-
-def _keys(runs: pd.Index) -> np.ndarray:
-    """Hashes of runs of equal length given as strings."""
-    order = len(runs[0])
-    codes = np.frombuffer("".join(runs).encode("utf-32-le"), dtype=np.uint32)
-    return _runs(codes, order)[::order]
+                pa.array(size, pa.int64()), pa.array(size * (not apart), pa.int64())], ["lang", "run", "n", "others"])
 
 
+@dataclass
 class LanguageModels:
     """Character models of several languages.
 
-    `levels` holds, from the longest runs to single characters: sorted hashes
-    of runs with their log probability in each language, and sorted hashes of
-    contexts with the log weight that each language gives to shorter runs.
+    `runs` has a row for each language (its place in `languages`) and run of up
+    to four characters: a hash of the run, its count `n`, and for the characters
+    that follow it the sum of their counts `total` and their number `kinds`.
+    `limits` has the highest mean entropy of a character that each language
+    accepts.
     """
 
-    def __init__(self, counts: pd.DataFrame) -> None:
-        """`counts` has lang, run (of ORDER characters) and n."""
-        self.languages = sorted(counts["lang"].unique())
-        self.limits = dict.fromkeys(self.languages, np.inf)
-        self.floor = -np.log(0x1000)
-        tables = [counts.pivot_table(index="run", columns="lang", values="n", aggfunc="sum", fill_value=0)]
-        while len(tables) < ORDER:  # shorter runs count the distinct characters before them
-            longer = (tables[-1] > 0).astype(np.int64)
-            tables.append(longer.groupby(longer.index.str[1:]).sum())
-        self.levels, shorter = [], None
-        for table in reversed(tables):
-            context = table.index.str[:-1]
-            total = table.groupby(context).sum()
-            kinds = (table > 0).groupby(context).sum()
-            weight = (DISCOUNT * kinds / total).where(total > 0, 1.0)
-            below = np.exp(self.floor) if shorter is None else shorter.loc[table.index.str[1:]].to_numpy()
-            own = weight.loc[context].to_numpy()
-            seen = np.maximum(table.to_numpy() - DISCOUNT, 0) / np.maximum(total.loc[context].to_numpy(), 1)
-            shorter = pd.DataFrame(seen + own * below, index=table.index)
-            keys = _keys(table.index)
-            order = np.argsort(keys)
-            heads = _keys(weight.index) if len(weight.index[0]) else np.zeros(1, np.uint64)
-            by_head = np.argsort(heads)
-            self.levels.insert(0, (keys[order], np.log(shorter.to_numpy()[order]).astype(np.float32),
-                                   heads[by_head], np.log(weight.to_numpy()[by_head]).astype(np.float32)))
-
-    def _found(self, sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
-        return at, sorted_keys[at] == keys
+    languages: list[str]
+    runs: DataFrame
+    limits: dict[str, float]
+
+
+def _hashed(languages: list[str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = batch.column("run").to_pylist()
+            sizes = np.fromiter(map(len, runs), dtype=np.int64, count=len(runs))
+            codes = np.frombuffer("".join(runs).encode("utf-32-le"), dtype=np.uint32)
+            starts, keys = np.cumsum(sizes) - sizes, np.zeros(len(runs), dtype=np.uint64)
+            for size in range(ORDER + 1):
+                keys[sizes == size] = _hashes(codes, starts[sizes == size], size)
+            lang = pd.Index(languages).get_indexer(batch.column("lang").to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)), pa.array(lang, pa.int32()), *(batch.column(x) for x in ("n", "total", "kinds"))],
+                ["key", "lang", "n", "total", "kinds"])
+    return run
+
+
+def language_runs(counts: DataFrame, languages: list[str]) -> DataFrame:
+    """The `runs` of LanguageModels from counts (lang, run, n) of four-letter runs."""
+    tables = [counts.select("lang", "run", "n")]
+    while len(tables) < ORDER:  # shorter runs count the distinct characters before them
+        shorter = F.expr("substring(run, 2)").alias("run")
+        tables.append(stored(tables[-1].groupBy("lang", shorter).agg(F.count("*").alias("n"))))
+    none = F.lit(0).cast("long")
+    rows = [x.select("lang", "run", "n", none.alias("total"), none.alias("kinds")) for x in tables]
+    rows += [x.groupBy("lang", F.expr("left(run, length(run) - 1)").alias("run")).agg(
+        none.alias("n"), F.sum("n").alias("total"), F.count("*").alias("kinds")) for x in tables]
+    merged = reduce(DataFrame.unionByName, rows).groupBy("lang", "run").agg(*(F.sum(x).alias(x) for x in ("n", "total", "kinds")))
+    return stored(merged.mapInArrow(_hashed(languages), "key long, lang int, n long, total long, kinds long"))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number blocks of neighbouring rows."""
+    block, size = TaskContext.get().partitionId() << 32, 0
+    for batch in slices(batches):
+        if size >= BLOCK_BYTES:
+            block, size = block + 1, 0
+        size += batch.column("text").nbytes
+        yield batch.append_column("block", pa.array([block] * batch.num_rows, pa.int64()))
+
+
+def _needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of all runs and contexts of each block."""
+    def rows() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([block] * len(keys), pa.int64()), pa.array(keys.view(np.int64))], ["block", "key"])
+
+    block, keys = None, np.zeros(0, dtype=np.uint64)
+    for batch in slices(batches):
+        numbers = batch.column("block").to_numpy()
+        for number in np.unique(numbers):
+            if number != block:
+                yield rows()
+                block, keys = number, keys[:0]
+            codes, bounds = _characters(batch.filter(pa.array(numbers == number)).column("text").to_pylist())
+            ends, contexts = _parts(codes, _distinct(codes, _places(bounds))[0])
+            keys = pd.unique(np.concatenate([keys, *ends, *contexts]))
+    yield rows()
+
+
+class _Shard:
+    """What the models say of the runs of one block: sorted hashes, and for each language their places and counts."""
+
+    def __init__(self, runs: pa.Table, size: int) -> None:
+        self.keys, at = np.unique(runs.column("key").to_numpy().view(np.uint64), return_inverse=True)
+        lang = runs.column("lang").to_numpy()
+        order = np.argsort(lang, kind="stable")
+        cuts = np.searchsorted(lang[order], np.arange(size + 1))
+        values = [runs.column(x).to_numpy() for x in ("n", "total", "kinds")]
+        self.languages = [(at[own], [x[own] for x in values]) for own in (order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True))]
+
+    def _at(self, hashes: np.ndarray) -> np.ndarray:
+        """Places of hashes; one past the end for unknown ones."""
+        at = np.searchsorted(self.keys, hashes)
+        known = at < len(self.keys)
+        known[known] = self.keys[at[known]] == hashes[known]
+        return np.where(known, at, len(self.keys))
 
     def entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Mean negative log probability of a character, by text and language; and whether a text has letters."""
         codes, bounds = _characters(texts)
-        places = _ends(bounds)
-        total = np.zeros((len(places), len(self.languages)), dtype=np.float32)
-        left = np.arange(len(places))
-        for level, (keys, chances, heads, weights) in enumerate(self.levels):
-            order = ORDER - level
-            hashes = _runs(codes, order)[places[left] + level]
-            at, known = self._found(keys, hashes)
-            total[left[known]] += chances[at[known]]
-            left = left[~known]
-            if not len(left):
-                break
-            if order > 1:
-                at, known = self._found(heads, _runs(codes, order - 1)[places[left] + level])
-                total[left[known]] += weights[at[known]]
-            else:
-                total[left] += weights[0] + self.floor
-        sums = np.concatenate([np.zeros((1, total.shape[1])), np.cumsum(total, axis=0, dtype=np.float64)])
+        places = _places(bounds)
+        first, number = _distinct(codes, places)
+        ends, contexts = ([self._at(x) for x in part] for part in _parts(codes, first))
         edges = np.searchsorted(places, bounds)
-        length = np.diff(edges)
-        letters = np.concatenate([[0], np.cumsum(codes != 32)])[bounds]
-        return -(sums[edges[1:]] - sums[edges[:-1]]) / np.maximum(length, 1)[:, None], np.diff(letters) > 0
+        text, length = np.repeat(np.arange(len(texts)), np.diff(edges)), np.maximum(np.diff(edges), 1)
+        out = np.zeros((len(texts), len(self.languages)))
+        for column, (own, values) in enumerate(self.languages):
+            n, total, kinds = (np.zeros(len(self.keys) + 1) for _ in values)
+            n[own], total[own], kinds[own] = values
+            chance = np.full(len(first), FLOOR)
+            for end, context in zip(ends, contexts, strict=True):
+                among = total[context]
+                lower = (np.maximum(n[end] - DISCOUNT, 0) + DISCOUNT * kinds[context] * chance) / np.maximum(among, 1)
+                chance = np.where(among > 0, lower, chance)
+            out[:, column] = np.bincount(text, -np.log(chance)[number], len(texts)) / length
+        return out, np.diff(np.concatenate([[0], np.cumsum(codes != 32)])[bounds]) > 0
+
+
+def _scored(languages: list[str]):
+    def run(documents: pa.Table, runs: pa.Table) -> pa.Table:
+        shard, out = _Shard(runs, len(languages)), []
+        for batch in slices(documents.to_batches()):
+            entropies, letters = shard.entropies(batch.column("text").to_pylist())
+            best = entropies.argmin(axis=1)
+            lowest = entropies.min(axis=1)
+            score = 1 / np.exp(lowest[:, None] - entropies).sum(axis=1)
+            out.append(pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), pa.array(np.where(letters, np.array(languages, dtype=object)[best], UNKNOWN), pa.string()),
+                pa.array(np.where(letters, score, 0.0)), pa.array(lowest, mask=~letters)],
+                ["doc_id", "lang_pred", "score", "entropy"]))
+        return pa.Table.from_batches(out)
+    return run
 
-    def calibrate(self, texts: list[str], languages: list[str]) -> None:
-        """Reject later what is less like its language than nearly all of these texts."""
-        entropies, _ = self.entropies(texts)
-        for column, lang in enumerate(self.languages):
-            own = entropies[np.array(languages, dtype=object) == lang, column]
-            if len(own):
-                self.limits[lang] = float(np.quantile(own, 1 - REJECTED))
 
+def _score(documents: DataFrame, languages: list[str], runs: DataFrame) -> DataFrame:
+    """Best language of each text, its share of the likelihood, and its entropy."""
+    texts = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_blocks, "doc_id long, text string, block long"))
+    needed = texts.select("text", "block").mapInArrow(_needed, "block long, key long").distinct()
+    found = needed.join(runs, "key")
+    return texts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_scored(languages), _RESULT)
 
-def fit_languages(documents: DataFrame) -> LanguageModels | None:
-    """Count all documents with a text and a language; None if there are none."""
-    known = documents.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    counts = known.select("text", "lang").mapInArrow(_counted, "lang string, run string, n long").groupBy(
-        "lang", "run").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "run"))
-    table = counts.withColumn("rank", rank).where(F.col("rank") <= MAX_RUNS).drop("rank").toPandas()
-    if table.empty:
-        return None
-    models = LanguageModels(table)
-    order = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    ids = known.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "lang").withColumn("at", order).where(
-        F.col("at") <= SAMPLE).select("doc_id").distinct()
-    sample = known.where(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(ids), "doc_id").toPandas()
-    models.calibrate(sample["text"].tolist(), sample["lang"].tolist())
-    return models
 
+def fit_languages(documents: DataFrame) -> LanguageModels | None:
+    """Count all documents with a text and a language; None if they have no characters.
 
-def _identified(models: LanguageModels | None):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            names, scores, rejected = [UNKNOWN] * batch.num_rows, [0.0] * batch.num_rows, [True] * batch.num_rows
-            if models:
-                entropies, letters = models.entropies(batch.column("text").to_pylist())
-                likely = np.exp(entropies.min(axis=1, keepdims=True) - entropies)
-                for row in np.flatnonzero(letters):
-                    best = int(entropies[row].argmin())
-                    names[row] = models.languages[best]
-                    scores[row] = float(1 / likely[row].sum())
-                    rejected[row] = bool(entropies[row, best] > models.limits[names[row]])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected)],
-                ["doc_id", "lang_pred", "score", "rejected"])
-    return run
+    One text in 5 is first left out, to learn which entropies texts have that
+    were not counted: 0.5% of them are to be rejected, or as few as their number
+    can tell. A language without such texts rejects none.
+    """
+    apart = F.pmod(F.xxhash64("text"), F.lit(FOLDS)) == 0
+    known = documents.where("text is not null and lang is not null").select("text", "lang", apart.alias("apart"))
+    counts = stored(known.mapInArrow(_counted, "lang string, run string, n long, others long").groupBy("lang", "run").agg(
+        F.sum("n").alias("n"), F.sum("others").alias("others")))
+    languages = sorted(x.lang for x in counts.select("lang").distinct().collect())
+    if not languages:
+        return None
+    others = counts.where("others > 0").select("lang", "run", F.col("others").alias("n"))
+    unseen = _score(known.where("apart").withColumn("doc_id", F.lit(0)), languages, language_runs(others, languages))
+    limits = unseen.where("entropy is not null").groupBy("lang_pred").agg(F.percentile_approx("entropy", 1 - REJECTED).alias("limit"))
+    return LanguageModels(languages, language_runs(counts, languages), {x.lang_pred: x.limit for x in limits.collect()})
 
 
 def identify_languages(documents: DataFrame, models: LanguageModels | None) -> DataFrame:
@@ -204,10 +263,17 @@ def identify_languages(documents: DataFrame, models: LanguageModels | None) -> D
     Needs doc_id (integer) and text. Returns a row for each input row: doc_id,
     lang_pred (`und` for null texts and texts without letters), score (share
     of that language's likelihood per character among all, 0 for `und`) and
-    rejected (the text is less like its language than 99.5% of known ones).
+    rejected (`und`, or less like its language than 99.5% of texts that are
+    taken for it).
     """
-    return documents.select("doc_id", "text").mapInArrow(
-        _identified(models), "doc_id long, lang_pred string, score double, rejected boolean")
+    if models is None:
+        return documents.select(F.col("doc_id").cast("long"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+                                F.lit(True).alias("rejected"))
+    limit = F.lit(float("inf"))
+    for lang, value in models.limits.items():
+        limit = F.when(F.col("lang_pred") == lang, value).otherwise(limit)
+    return _score(documents, models.languages, models.runs).select(
+        "doc_id", "lang_pred", "score", F.coalesce(F.col("entropy") > limit, F.lit(True)).alias("rejected"))
 
 
 def identify_languages_job(spark: SparkSession, path: str) -> DataFrame:

@@ -324,9 +324,52 @@ def test_language_models_tell_alphabets_apart(spark, documents, empty):
     assert [found[i][0] for i in range(1, 6)] == ["aa", "bb", "und", "und", "und"]
     assert all(0 <= score <= 1 for _, score in found.values())
     assert language.fit_languages(empty) is None
-    # Probabilities of all characters after a context add up to what is left for unknown ones.
-    table = models.levels[-1][1]
-    assert np.all(np.exp(table).sum(axis=0) <= 1.0001)
+
+
+def _kneser_ney(texts: list[str], text: str) -> float:
+    """Mean entropy of a character by counting strings, for lower-case words with single spaces."""
+    runs = Counter(padded[i:i + 4] for padded in ("   " + x for x in texts) for i in range(len(padded) - 3))
+    orders = {4: runs}
+    for order in (3, 2, 1):
+        orders[order] = Counter(run[1:] for run in orders[order + 1])
+
+    def chance(run: str) -> float:
+        if not run:
+            return language.FLOOR
+        after = [n for x, n in orders[len(run)].items() if x[:-1] == run[:-1]]
+        if not after:
+            return chance(run[1:])
+        return (max(orders[len(run)][run] - 0.75, 0) + 0.75 * len(after) * chance(run[1:])) / sum(after)
+
+    padded = "   " + text
+    return float(np.mean([-np.log(chance(padded[i:i + 4])) for i in range(len(text))]))
+
+
+def test_language_entropies_equal_counted_strings(spark):
+    known = {"aa": ["bad cab", "a bad dab", "cab"], "bb": ["ßö öß bö", "ob öb 漢字 ab"]}
+    counts = [(lang, ("   " + x)[i:i + 4], 1) for lang, texts in known.items() for x in texts for i in range(len(x))]
+    runs = language.language_runs(spark.createDataFrame(counts, "lang string, run string, n long").groupBy("lang", "run").agg(
+        F.sum("n").alias("n")), list(known))
+    texts = ["bad dab", "ab öß", "漢 cab", "xyz", "a"]
+    rows = language._score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), list(known), runs).collect()
+    for row in rows:
+        expected = {lang: _kneser_ney(own, texts[row.doc_id]) for lang, own in known.items()}
+        assert row.entropy == pytest.approx(min(expected.values())) and row.lang_pred == min(expected, key=expected.get)
+    assert len(rows) == len(texts)
+
+
+def test_unseen_texts_are_seldom_rejected(spark):
+    draw = np.random.default_rng(5)
+    words = {lang: ["".join(draw.choice(list(letters), 5)) for _ in range(300)] for lang, letters in (("aa", "abcdefg"), ("bb", "efghijk"))}
+    rows = [(i, " ".join(draw.choice(words[lang], 20)), lang) for i in range(8000) for lang in words]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = language.fit_languages(docs.where("doc_id < 7000"))
+    found = language.identify_languages(docs.where("doc_id >= 7000"), models).groupBy("lang_pred").agg(
+        F.count("*").alias("n"), F.avg(F.col("rejected").cast("int")).alias("rejected")).collect()
+    assert {x.lang_pred: x.n for x in found} == {"aa": 1000, "bb": 1000}
+    assert all(x.rejected < 0.02 for x in found)
+    foreign = spark.createDataFrame([(1, "wxyz zyxw " * 20)], "doc_id long, text string")
+    assert language.identify_languages(foreign, models).first().rejected
 
 
 def test_toxic_words_are_learnt(spark, documents):
