@@ -30,8 +30,8 @@ ORDER, DISCOUNT = 4, 0.75
 FLOOR = 1 / 0x1000
 #: One in so many texts calibrates rejection, by a model that has not counted it.
 FOLDS, REJECTED = 5, 0.005
-#: Text that is scored together; a longer text is a block of its own.
-BLOCK_BYTES = 8 << 20
+#: Text that is scored with one look at the models; a longer text is a block of its own.
+BLOCK_BYTES = 64 << 20
 UNKNOWN = "und"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _RESULT = "doc_id long, lang_pred string, score double, entropy double"
@@ -146,14 +146,24 @@ def language_runs(counts: DataFrame, languages: list[str]) -> DataFrame:
     return stored(merged.mapInArrow(_hashed(languages), "key long, lang int, n long, total long, kinds long"))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number blocks of neighbouring rows."""
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress slices of rows, and number blocks of neighbouring slices."""
     block, size = TaskContext.get().partitionId() << 32, 0
     for batch in slices(batches):
         if size >= BLOCK_BYTES:
             block, size = block + 1, 0
         size += batch.column("text").nbytes
-        yield batch.append_column("block", pa.array([block] * batch.num_rows, pa.int64()))
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(batch)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([block], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "texts"])
+
+
+def _unpacked(column: pa.Array | pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
+    for packed in column:
+        with pa.ipc.open_stream(packed.as_buffer()) as stream:
+            yield from stream
 
 
 def _needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,13 +172,12 @@ def _needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array([block] * len(keys), pa.int64()), pa.array(keys.view(np.int64))], ["block", "key"])
 
     block, keys = None, np.zeros(0, dtype=np.uint64)
-    for batch in slices(batches):
-        numbers = batch.column("block").to_numpy()
-        for number in np.unique(numbers):
+    for batch in batches:
+        for number, texts in zip(batch.column("block").to_pylist(), _unpacked(batch.column("texts")), strict=True):
             if number != block:
                 yield rows()
                 block, keys = number, keys[:0]
-            codes, bounds = _characters(batch.filter(pa.array(numbers == number)).column("text").to_pylist())
+            codes, bounds = _characters(texts.column("text").to_pylist())
             ends, contexts = _parts(codes, _distinct(codes, _places(bounds))[0])
             keys = pd.unique(np.concatenate([keys, *ends, *contexts]))
     yield rows()
@@ -214,9 +223,9 @@ class _Shard:
 
 
 def _scored(languages: list[str]):
-    def run(documents: pa.Table, runs: pa.Table) -> pa.Table:
+    def run(block: pa.Table, runs: pa.Table) -> pa.Table:
         shard, out = _Shard(runs, len(languages)), []
-        for batch in slices(documents.to_batches()):
+        for batch in _unpacked(block.column("texts")):
             entropies, letters = shard.entropies(batch.column("text").to_pylist())
             best = entropies.argmin(axis=1)
             lowest = entropies.min(axis=1)
@@ -231,10 +240,9 @@ def _scored(languages: list[str]):
 
 def _score(documents: DataFrame, languages: list[str], runs: DataFrame) -> DataFrame:
     """Best language of each text, its share of the likelihood, and its entropy."""
-    texts = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_blocks, "doc_id long, text string, block long"))
-    needed = texts.select("text", "block").mapInArrow(_needed, "block long, key long").distinct()
-    found = needed.join(runs, "key")
-    return texts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_scored(languages), _RESULT)
+    blocks = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_packed, "block long, texts binary"))
+    found = blocks.mapInArrow(_needed, "block long, key long").join(runs, "key")
+    return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_scored(languages), _RESULT)
 
 
 def fit_languages(documents: DataFrame) -> LanguageModels | None:
