@@ -4,8 +4,8 @@ Every training text is counted: tasks count runs of four letters (any other
 characters between words become one space), Spark adds the counts up, and the
 lower orders follow from the distinct longer runs, as Kneser-Ney smoothing
 asks. The models of all languages are one table of run hashes. It may grow with
-the corpus, as no task holds it: texts are scored in blocks, and a block gets
-only the runs that it has, as sorted arrays.
+the corpus: once it is too large for every task, texts are scored in blocks,
+and a block gets only the runs that it has. Tasks look runs up in sorted arrays.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanitas.llm.storage import stored
+from sanitas.llm.storage import BROADCAST_ROWS, stored
 from sanitas.llm.toxicity import held_out
 from sanitas.llm.words import mix, slices
 
@@ -222,27 +222,32 @@ class _Shard:
         return out, np.diff(np.concatenate([[0], np.cumsum(codes != 32)])[bounds]) > 0
 
 
-def _scored(languages: list[str]):
-    def run(block: pa.Table, runs: pa.Table) -> pa.Table:
-        shard, out = _Shard(runs, len(languages)), []
-        for batch in _unpacked(block.column("texts")):
-            entropies, letters = shard.entropies(batch.column("text").to_pylist())
-            best = entropies.argmin(axis=1)
-            lowest = entropies.min(axis=1)
-            score = 1 / np.exp(lowest[:, None] - entropies).sum(axis=1)
-            out.append(pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(np.where(letters, np.array(languages, dtype=object)[best], UNKNOWN), pa.string()),
-                pa.array(np.where(letters, score, 0.0)), pa.array(lowest, mask=~letters)],
-                ["doc_id", "lang_pred", "score", "entropy"]))
-        return pa.Table.from_batches(out)
-    return run
+def _scores(texts: Iterator[pa.RecordBatch], runs: pa.Table, languages: list[str]) -> Iterator[pa.RecordBatch]:
+    shard, names = _Shard(runs, len(languages)), np.array(languages, dtype=object)
+    for batch in texts:
+        entropies, letters = shard.entropies(batch.column("text").to_pylist())
+        lowest = entropies.min(axis=1)
+        score = 1 / np.exp(lowest[:, None] - entropies).sum(axis=1)
+        yield pa.RecordBatch.from_arrays([
+            batch.column("doc_id"), pa.array(np.where(letters, names[entropies.argmin(axis=1)], UNKNOWN), pa.string()),
+            pa.array(np.where(letters, score, 0.0)), pa.array(lowest, mask=~letters)],
+            ["doc_id", "lang_pred", "score", "entropy"])
 
 
 def _score(documents: DataFrame, languages: list[str], runs: DataFrame) -> DataFrame:
-    """Best language of each text, its share of the likelihood, and its entropy."""
-    blocks = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_packed, "block long, texts binary"))
+    """Best language of each text, its share of the likelihood, and its entropy.
+
+    Models of up to BROADCAST_ROWS runs go to all tasks. Larger ones are joined
+    with blocks of texts; the result is the same.
+    """
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    if runs.count() <= BROADCAST_ROWS:
+        small = documents.sparkSession.sparkContext.broadcast(runs.toArrow())
+        return texts.mapInArrow(lambda batches: _scores(slices(batches), small.value, languages), _RESULT)
+    blocks = stored(texts.mapInArrow(_packed, "block long, texts binary"))
     found = blocks.mapInArrow(_needed, "block long, key long").join(runs, "key")
-    return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_scored(languages), _RESULT)
+    score = lambda block, own: pa.Table.from_batches(_scores(_unpacked(block.column("texts")), own, languages))
+    return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(score, _RESULT)
 
 
 def fit_languages(documents: DataFrame) -> LanguageModels | None:

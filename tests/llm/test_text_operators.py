@@ -345,7 +345,9 @@ def _kneser_ney(texts: list[str], text: str) -> float:
     return float(np.mean([-np.log(chance(padded[i:i + 4])) for i in range(len(text))]))
 
 
-def test_language_entropies_equal_counted_strings(spark):
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_language_entropies_equal_counted_strings(spark, monkeypatch, limit):
+    monkeypatch.setattr(language, "BROADCAST_ROWS", limit)
     known = {"aa": ["bad cab", "a bad dab", "cab"], "bb": ["ßö öß bö", "ob öb 漢字 ab"]}
     counts = [(lang, ("   " + x)[i:i + 4], 1) for lang, texts in known.items() for x in texts for i in range(len(x))]
     runs = language.language_runs(spark.createDataFrame(counts, "lang string, run string, n long").groupBy("lang", "run").agg(
