@@ -195,14 +195,18 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Classifier:
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score how likely each document is toxic.
+    """Score how likely each document is toxic, as `labels` (doc_id, toxic) marks it; see score_texts."""
+    return score_texts(documents, fit_toxicity(documents, labels))
+
+
+def score_texts(documents: DataFrame, model: Classifier) -> DataFrame:
+    """Score how likely each document is toxic with a trained classifier.
 
     Needs doc_id (integer), text and lang. The score comes from the text alone
     and lies between 0 and 1; null and empty texts get the score of no words.
     Returns a row for each input row: doc_id, score, predicted (1 from a score
     of 0.7) and rejected (by the threshold of the row's language).
     """
-    model = fit_toxicity(documents, labels)
     cuts = F.create_map(*(F.lit(x) for pair in model.thresholds.items() for x in pair))
     cut = F.coalesce(F.try_element_at(cuts, F.coalesce("lang", F.lit(""))), F.lit(model.thresholds[""]))
     return (documents.select("doc_id", "text", "lang").mapInArrow(_scored(model), "doc_id long, lang string, score double")
