@@ -6,30 +6,40 @@ and benchmark tables, and returns the documents that go on.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanitas.llm.decontamination import without_benchmarks
+from sanitas.llm.decontamination import benchmark_overlaps
 from sanitas.llm.mixing import mix_sources
 from sanitas.llm.near_duplicates import near_duplicates
 from sanitas.llm.repeated_passages import without_repeats
 from sanitas.llm.storage import bounded, stored
-from sanitas.llm.toxicity import score_toxicity
+from sanitas.llm.toxicity import fit_toxicity, score_texts
+
 
+def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Drop rows that `rejected` names by doc_id.
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    ids = bounded(stored(rejected.select("doc_id").distinct()))
-    return docs.join(ids, "doc_id", "left_anti").select(*(F.col(f"`{x}`") for x in docs.columns))
+    Ids may be null or repeated, so it gets each row under a number of its own.
+    """
+    number = "row" + "_" * max(map(len, docs.columns))  # longer than any name that the documents have
+    rows = stored(docs.withColumn(number, F.monotonically_increasing_id()))
+    found = rejected(rows.select(F.col(number).alias("doc_id"), "text", "lang"))
+    ids = bounded(stored(found.select(F.col("doc_id").alias(number)).distinct()))
+    return rows.join(ids, number, "left_anti").select(*(F.col(f"`{x}`") for x in docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Drop documents that the toxicity classifier rejects."""
-    return _without(docs, score_toxicity(docs, spark.read.parquet(f"{path}/labels.parquet")).where("rejected"))
+    model = fit_toxicity(docs, spark.read.parquet(f"{path}/labels.parquet"))
+    return _without(docs, lambda rows: score_texts(rows, model).where("rejected"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its 5-word shingles."""
-    return _without(docs, near_duplicates(docs, percent=80).where("not kept"))
+    return _without(docs, lambda rows: near_duplicates(rows, percent=80).where("not kept"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
@@ -43,7 +53,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    return without_benchmarks(docs, spark.read.parquet(f"{path}/benchmark.parquet"))
+    benchmark = spark.read.parquet(f"{path}/benchmark.parquet")
+    return _without(docs, lambda rows: benchmark_overlaps(rows, benchmark))
 
 
 def mix(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
