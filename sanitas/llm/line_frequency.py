@@ -55,13 +55,15 @@ def text_statistics(documents: DataFrame, keep: list[str]) -> DataFrame:
 def _boilerplate(documents: DataFrame, limit: int) -> DataFrame:
     """The lines of each text that are common on its host: their places, and their share of its words."""
     plain = lambda x: F.trim(F.regexp_replace(F.lower(x), r"[^\p{L}\p{N}]+", " "))
-    line = F.transform(F.split("text", "\n", -1), plain)
-    lines = (documents.where("text is not null").select("doc_id", "text_key", "source", line.alias("lines"))
-             .select("doc_id", "text_key", "source", F.posexplode("lines").alias("at", "line"), "lines")
-             .where("line <> ''")
-             .select("doc_id", "text_key", F.xxhash64("source").alias("host"), F.xxhash64("source", "line").alias("key"), "at",
-                     (F.array_position("lines", F.col("line")) == F.col("at") + 1).alias("first"),
-                     (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("size")))
+    size = lambda x: F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1
+    line = lambda x, i: F.struct(F.when(x != "", F.xxhash64("source", x)).alias("key"), i.alias("at"), size(x).alias("size"))
+    keys = ["doc_id", "text_key", F.xxhash64("source").alias("host")]
+    # Sorted, equal lines of a text stand together and the first of them counts it.
+    texts = documents.where("text is not null").select(
+        *keys, F.sort_array(F.transform(F.transform(F.split("text", "\n", -1), plain), line)).alias("lines"))
+    first = lambda x, i: F.coalesce(F.get("lines", i - 1)["key"] != x["key"], F.lit(True))
+    lines = texts.select("doc_id", "text_key", "host", F.inline(F.transform("lines", lambda x, i: F.struct(
+        x["key"].alias("key"), x["at"].alias("at"), x["size"].alias("size"), first(x, i).alias("first"))))).where("key is not null")
     lines = stored(lines)
     hosts = bounded(stored(documents.groupBy(F.xxhash64("source").alias("host")).agg(F.count("*").alias("size"))))
     least = F.greatest(F.lit(LEAST_LINES), F.least(F.lit(limit), LINE_SHARE * F.col("size")))
@@ -87,7 +89,8 @@ def quality_rules(documents: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
     """Judge documents by their statistics and by what boilerplate leaves of them.
 
     Needs doc_id, text and source (the host; null is a host of its own). Lines
-    are compared without case and punctuation, and count once per document. A
+    are compared without case and punctuation, and count once per row of
+    `documents`, so that repeated rows count as several documents. A
     line is common in more than 2% of its host's documents or more than `limit`
     of them, and in 6 at least.
     Null texts have no words and fail; so do texts of fewer than 10 words and

@@ -12,9 +12,11 @@ may be in it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from html import unescape
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,8 @@ _STATES = re.compile(r"(?<![\w-])(?:(?:has|no|with|without)[_-][\w-]+|elementor-
                      r"theme-post-content))?(?![\w-]))", re.IGNORECASE)
 #: Readers' comments may well be longer than the article.
 _TALK = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
+#: Levels up the tree that a paragraph's points reach.
+REACH = 32
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
@@ -49,12 +53,16 @@ def _worth(text: str) -> float:
 class _Tree:
     """Elements by number (parent, tag, in an aside), and text blocks with their element.
 
+    An element's number is higher than its parent's, so that one pass over the
+    numbers carries something down the tree, and one in reverse carries it up.
     `marked` has the elements that may be asides by their name or as forms,
     and whether they are named as comments; `heads` those that an article has.
     """
 
     def __init__(self, html: str) -> None:
         self.parent, self.tag, self.aside = [-1], ["#"], [False]
+        self.inside = [False]  # in an <article> or <main>, or one itself
+        self.open = Counter("#")
         self.marked: dict[int, bool] = {}
         self.heads: set[int] = set()
         self.blocks: list[tuple[int, str, int]] = []
@@ -96,15 +104,16 @@ class _Tree:
                 self.close(tag)
             elif tag not in _EMPTY:
                 if self.tag[self.at] == "p" or tag == self.tag[self.at] == "li":
-                    self.at = self.parent[self.at]
+                    self.leave()
                 names = " ".join(x or y or z for x, y, z in _NAMED.findall(attributes)) if attributes else ""
                 names = _STATES.sub(" ", names)
-                inside = any(self.tag[x] in ("article", "main") for x in self.above(self.at))
-                aside = self.aside[self.at] or tag in _ASIDE or tag == "header" and not inside
+                aside = self.aside[self.at] or tag in _ASIDE or tag == "header" and not self.inside[self.at]
+                self.inside.append(self.inside[self.at] or tag in ("article", "main"))
                 self.parent.append(self.at)
                 self.tag.append(tag)
                 self.aside.append(aside)
                 self.at = len(self.tag) - 1
+                self.open[tag] += 1
                 if aside:
                     return
                 if tag in ("main", "h1") or tag == "article" and not _TALK.search(names):
@@ -162,49 +171,52 @@ class _Tree:
             yield node
             node = self.parent[node]
 
+    def leave(self) -> str:
+        """Close the innermost element; returns its tag."""
+        tag = self.tag[self.at]
+        self.open[tag] -= 1
+        self.at = self.parent[self.at]
+        return tag
+
     def close(self, tag: str) -> None:
-        for node in self.above(self.at):
-            if self.tag[node] == tag:
-                self.at = self.parent[node]
-                return
+        while self.open[tag] and self.leave() != tag:
+            pass
 
 
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, joined by a space; empty if there is none."""
     tree = _Tree(html)
     blocks = [x for x in tree.blocks if not tree.aside[x[0]]]
+    if not blocks:
+        return ""
     points: dict[int, float] = {}
-    size: dict[int, list[int]] = {}
-    for node, text, linked in blocks:
+    length, linked = [0] * len(tree.tag), [0] * len(tree.tag)
+    for node, text, in_links in blocks:
+        length[node] += len(text)
+        linked[node] += in_links
         worth = _worth(text)
         # Loose text belongs to its element, a paragraph's to the one around it.
         start = tree.parent[node] if tree.tag[node] in ("p", "pre", "blockquote", "td", "li") and node else node
-        for level, above in enumerate(tree.above(start)):
+        for level, above in enumerate(islice(tree.above(start), REACH)):
             points[above] = points.get(above, 0) + worth / (1 + level)
-        for above in tree.above(node):
-            total = size.setdefault(above, [0, 0])
-            total[0] += len(text)
-            total[1] += linked
-    density = {x: linked / total for x, (total, linked) in size.items()}
-    scores = {x: value * (1 - density.get(x, 0)) for x, value in points.items()}
-    if not scores:
-        return ""
+    for node in range(len(tree.tag) - 1, 0, -1):
+        length[tree.parent[node]] += length[node]
+        linked[tree.parent[node]] += linked[node]
+    density = [part / max(whole, 1) for part, whole in zip(linked, length, strict=True)]
+    scores = {x: value * (1 - density[x]) for x, value in points.items()}
     best = max(scores, key=lambda x: (scores[x], -x))
     best = next((x for x in tree.above(best) if tree.tag[x] in ("article", "main")), best)
     around, limit = tree.parent[best], 0.2 * scores.get(best, 0)
-
-    def kept(node: int) -> bool:
-        below = -1
-        for above in tree.above(node):
-            if above == best:
-                return True
-            if above == around:
-                return tree.tag[best] not in ("article", "main", "body", "html") and below >= 0 and density.get(below, 0) < 0.3 and (
-                    tree.tag[below] in ("p", "h1", "h2") or scores.get(below, 0) >= limit)
-            below = above
-        return False
-
-    return " ".join(text for node, text, _ in blocks if kept(node))
+    alone = tree.tag[best] in ("article", "main", "body", "html")
+    kept = [best == 0] * len(tree.tag)
+    for node in range(1, len(tree.tag)):
+        if node == best:
+            kept[node] = True
+        elif tree.parent[node] == around:
+            kept[node] = not alone and density[node] < 0.3 and (tree.tag[node] in ("p", "h1", "h2") or scores.get(node, 0) >= limit)
+        else:
+            kept[node] = node != around and kept[tree.parent[node]]
+    return " ".join(text for node, text, _ in blocks if kept[node])
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -175,6 +175,17 @@ def test_quality_statistics(spark, documents, rows):
     assert Counter(tuple(r)[:6] for r in line_frequency.quality_rules(docs).collect()) == expected
 
 
+def test_common_lines_of_a_very_long_text_count_once(spark):
+    long = "\n".join(["Share this page", *(f"line {i}" for i in range(50_000))] * 2)
+    docs = [(0, long, "a"), *((i, f"Share this page!\nstory {i} " + "word " * 20 + str(i), "a") for i in range(1, 6))]
+    found = line_frequency.quality_rules(spark.createDataFrame(docs, "doc_id long, text string, source string"), limit=5)
+    shares = {x.doc_id: x.boilerplate for x in found.collect()}
+    assert shares[0] == 6 / 200_006 and min(shares.values()) > 0  # in six documents, which is over the limit
+    docs.pop()  # now in five, though the long text has the line twice
+    found = line_frequency.quality_rules(spark.createDataFrame(docs, "doc_id long, text string, source string"), limit=5)
+    assert {x.boilerplate for x in found.collect()} == {0.0}
+
+
 def test_common_lines_deplete_documents(spark):
     common = "this line stands in very many documents of one single host"
     docs = [(i, f"{common}\n{_text(i, 30)}" if i < 5 else common, "a") for i in range(10)] + [(20, common, "b")]
@@ -308,6 +319,12 @@ def test_main_text_finds_an_article_in_many_marked_blocks():
     assert main_text.main_text(f"<div class=tagline>Site</div><div>{blocks}</div>") == " ".join([story] * 5)
 
 
+def test_main_text_reads_deeply_nested_pages():
+    story = "A sentence, with commas, that is long enough to count as a paragraph of the story."
+    page = "<div>" * 50_000 + "</section>" * 50_000 + f"<p>{story}</p>" * 50_000
+    assert main_text.main_text(page) == " ".join([story] * 50_000)
+
+
 def test_main_text_leaves_out_an_advert_longer_than_the_article():
     advert = "Buy this, and that, and more, today."
     assert main_text.main_text(f"<div class=ad>{advert}</div><article><h1>News</h1><p>Short news.</article>") == "News Short news."
