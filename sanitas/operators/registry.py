@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sanitas.functions.text import clean_person_name, digits_only, trimmed
-from sanitas.operators.ingest import (PATIENT_COLUMNS, audit_changes, explode_diagnoses, explode_medications)
+from sanitas.operators.ingest import audit_changes, explode_diagnoses, explode_medications, patient_image
 from sanitas.operators.keys import next_id, positions
 from sanitas.sources.documents import DOCUMENT_ORDER
 from sanitas.sources.tables import HealthData
@@ -211,6 +211,14 @@ def _repoint_keyed(rows: DataFrame, losers: DataFrame, key: list[str]) -> tuple[
     return table, moved
 
 
+def audit_deletes(patients: DataFrame, removed: DataFrame, now: str) -> DataFrame:
+    """One DELETE row per patient whose ``id`` is in ``removed``, with its last image."""
+    return patients.join(removed, "id", "left_semi").select(
+        F.col("id").alias("paciente_id"), F.col("cedula").alias("cedula_afectada"), F.lit("DELETE").alias("operacion"),
+        patient_image().alias("datos_anteriores"), F.lit(None).cast("string").alias("datos_nuevos"),
+        F.lit(now).cast("timestamp_ntz").alias("fecha"))
+
+
 def merge_duplicates(db: HealthData, now="2026-01-01 00:00:00") -> MergeResult:
     """Collapse patients sharing a national ID into the lowest id.
 
@@ -230,7 +238,7 @@ def merge_duplicates(db: HealthData, now="2026-01-01 00:00:00") -> MergeResult:
     alerts = events.withColumn("paciente_id", F.coalesce("superviviente", "paciente_id")) \
         .select(*db.alerta_eventos.columns)
     a_moved = events.filter(F.col("superviviente").isNotNull()).groupBy("paciente_id").agg(
-        F.count(F.lit(1)).alias("n"))
+        F.count_distinct("event_id").alias("n"))  # an event may be stored more than once
     zero = F.lit(0).cast("bigint")
     report = (losers.join(v_moved.withColumnRenamed("n", "visitas"), "paciente_id", "left")
               .join(d_moved.withColumnRenamed("n", "dosis"), "paciente_id", "left")
@@ -239,13 +247,7 @@ def merge_duplicates(db: HealthData, now="2026-01-01 00:00:00") -> MergeResult:
               .select(F.col("paciente_id").alias("eliminado"), "superviviente",
                       *[F.coalesce(c, zero).alias(c) for c in ["visitas", "dosis", "discapacidades", "alertas"]]))
     pacientes = db.pacientes.join(losers, db.pacientes["id"] == losers["paciente_id"], "left_anti")
-    removed = db.pacientes.join(losers.select(F.col("paciente_id").alias("id")), "id", "left_semi")
-    ts = F.lit(now).cast("timestamp_ntz")
-    audit = removed.select(F.col("id").alias("paciente_id"), F.col("cedula").alias("cedula_afectada"),
-                           F.lit("DELETE").alias("operacion"),
-                           F.to_json(F.struct(*PATIENT_COLUMNS), {"ignoreNullFields": "false"})
-                           .alias("datos_anteriores"),
-                           F.lit(None).cast("string").alias("datos_nuevos"), ts.alias("fecha"))
+    audit = audit_deletes(db.pacientes, losers.select(F.col("paciente_id").alias("id")), now)
     new_db = db.replace(pacientes=pacientes, registros=registros, registro_vacunacion=doses,
                         paciente_discapacidades=disab, alerta_eventos=alerts)
     return MergeResult(report, new_db, audit)
@@ -340,9 +342,10 @@ def deactivate_patients(db: HealthData, ids: DataFrame, now="2026-01-01 00:00:00
 class DeleteResult:
     report: DataFrame
     db: HealthData
+    audit: DataFrame
 
 
-def delete_patients(db: HealthData, ids: DataFrame) -> DeleteResult:
+def delete_patients(db: HealthData, ids: DataFrame, now="2026-01-01 00:00:00") -> DeleteResult:
     """Delete patients with the schema's rules.
 
     Visits restrict (a patient with any visit stays); doses and disability
@@ -358,7 +361,7 @@ def delete_patients(db: HealthData, ids: DataFrame) -> DeleteResult:
     disab = db.paciente_discapacidades.join(gone, "paciente_id", "left_semi").groupBy("paciente_id").agg(
         F.count(F.lit(1)).alias("discapacidades"))
     alerts = db.alerta_eventos.join(gone, "paciente_id", "left_semi").groupBy("paciente_id").agg(
-        F.count(F.lit(1)).alias("alertas"))
+        F.count_distinct("event_id").alias("alertas"))
     zero = F.lit(0).cast("bigint")
     report = decided.join(doses, "paciente_id", "left").join(disab, "paciente_id", "left") \
         .join(alerts, "paciente_id", "left").select(
@@ -372,7 +375,7 @@ def delete_patients(db: HealthData, ids: DataFrame) -> DeleteResult:
         registro_vacunacion=db.registro_vacunacion.join(gone, "paciente_id", "left_anti"),
         paciente_discapacidades=db.paciente_discapacidades.join(gone, "paciente_id", "left_anti"),
         alerta_eventos=events)
-    return DeleteResult(report, new_db)
+    return DeleteResult(report, new_db, audit_deletes(db.pacientes, gone.withColumnRenamed("paciente_id", "id"), now))
 
 
 def record_doses(db: HealthData, doses: DataFrame) -> tuple[DataFrame, DataFrame]:

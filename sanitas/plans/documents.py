@@ -17,10 +17,8 @@ from sanitas.operators import surveillance as surv
 from sanitas.operators.registry import compare_versions
 from sanitas.session import new_output_dir, shared_dir
 from sanitas.sources.documents import flatten_documents, parse_submissions, read_documents, with_document_fields
-from sanitas.sources.schemas import SCHEMAS
-from sanitas.sources.sinks import write_table
 from sanitas.sources.tables import HealthData, open_dataset
-from sanitas.sources.versions import commit_version, log_changes, log_writes
+from sanitas.sources.versions import commit_version, commit_write, log_changes, log_writes
 
 
 def read_visit_documents_job(spark: SparkSession, path: str) -> DataFrame:
@@ -74,17 +72,16 @@ def explode_medications_job(spark: SparkSession, path: str) -> DataFrame:
     return ing.explode_medications(read_documents(spark, path))
 
 
-def _written(spark: SparkSession, result: ing.UpsertResult) -> DataFrame:
-    """Write the tables of a registry upsert; returns its outcome."""
-    out = new_output_dir(spark, "upsert")
-    write_table(result.pacientes, out, "pacientes")
-    result.audit.write.mode("overwrite").parquet(f"{out}/auditoria_pacientes")
+def commit_upsert(db: HealthData, result: ing.UpsertResult, registry: str | None = None) -> DataFrame:
+    """Commit a registry upsert as the next version of ``registry``, with its audit rows; returns its outcome."""
+    out = new_output_dir(db.spark, "upsert")
     result.rejected.write.mode("overwrite").parquet(f"{out}/rechazados")
-    return result.outcome
+    return commit_write(db, out, result.outcome, {"pacientes": result.pacientes}, result.audit, registry)[1]
 
 
 def upsert_patients_job(spark: SparkSession, path: str) -> DataFrame:
-    return _written(spark, ing.upsert_patients(open_dataset(spark, path), read_documents(spark, path)))
+    db = open_dataset(spark, path)
+    return commit_upsert(db, ing.upsert_patients(db, read_documents(spark, path)))
 
 
 def patient_audit_log_job(spark: SparkSession, path: str) -> DataFrame:
@@ -95,7 +92,8 @@ def patient_audit_log_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upsert_unidentified_patients_job(spark: SparkSession, path: str) -> DataFrame:
-    return _written(spark, ing.upsert_unidentified_patients(open_dataset(spark, path), read_documents(spark, path)))
+    db = open_dataset(spark, path)
+    return commit_upsert(db, ing.upsert_unidentified_patients(db, read_documents(spark, path)))
 
 
 def upsert_visit_patients_job(spark: SparkSession, path: str) -> DataFrame:
@@ -110,10 +108,8 @@ def replace_disabilities_job(spark: SparkSession, path: str) -> DataFrame:
     db = open_dataset(spark, path)
     table = ing.replace_disabilities(db, read_documents(spark, path))
     out = new_output_dir(spark, "disabilities")
-    written = spark.read.schema(SCHEMAS["paciente_discapacidades"]).parquet(
-        write_table(table.withColumn("created_at", F.col("created_at").cast("timestamp_ntz")), out,
-                    "paciente_discapacidades"))
-    return written.select("paciente_id", "discapacidad_id", "posee_certificado_conapdis", "numero_certificado")
+    table = table.withColumn("created_at", F.col("created_at").cast("timestamp_ntz"))
+    return commit_version(db, out, out, {"paciente_discapacidades": table}, {}).paciente_discapacidades.select("paciente_id", "discapacidad_id", "posee_certificado_conapdis", "numero_certificado")
 
 
 # Tables a sync run rewrites whole, and those it only appends to.

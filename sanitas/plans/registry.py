@@ -1,7 +1,8 @@
 """Jobs for registry cleaning, audits, deduplication and keyed maintenance.
 
-Jobs that change tables write the next versions below the session's shared
-folder and return their report. Jobs whose requests come from elsewhere (an
+Jobs that change tables commit them as the next version of ``registry`` and
+return their report; without a registry, the changed tables start one of their
+own below the session's shared folder. Jobs whose requests come from elsewhere (an
 admin screen, a device) take those requests as a DataFrame.
 """
 
@@ -18,15 +19,10 @@ from sanitas.sources.documents import read_documents
 from sanitas.sources.schemas import SCHEMAS
 from sanitas.sources.sinks import write_table
 from sanitas.sources.tables import HealthData, load_report, open_dataset, table_path
-from sanitas.sources.versions import commit_version
+from sanitas.sources.versions import commit_version, commit_write
 
-
-def _persist(spark: SparkSession, db: HealthData, out: str, names: list[str]) -> HealthData:
-    frames = {}
-    for name in names:
-        write_table(db.table(name), out, name)
-        frames[name] = spark.read.schema(SCHEMAS[name]).parquet(table_path(out, name))
-    return db.replace(**frames)
+# Patients and the tables whose rows go or change when a patient is removed.
+PATIENT_TABLES = ["pacientes", "registro_vacunacion", "paciente_discapacidades", "alerta_eventos"]
 
 
 def load_tables_job(spark: SparkSession, path: str) -> DataFrame:
@@ -71,25 +67,27 @@ WHERE cedula IS NOT NULL AND cedula <> '-' GROUP BY cedula HAVING count(*) > 1
 """
 
 
-def merge_duplicate_patients_job(spark: SparkSession, path: str) -> DataFrame:
-    """Merge duplicate national IDs; write the merged tables and DELETE audit rows."""
-    db = open_dataset(spark, path)
+def merge_duplicate_patients(spark: SparkSession, db: HealthData, registry: str | None = None) -> DataFrame:
+    """Merge patients with one national ID; commit the merged tables and log the removed patients."""
     result = reg.merge_duplicates(db)
-    out = new_output_dir(spark, "merge")
-    _persist(spark, result.db, out, ["pacientes", "registros", "registro_vacunacion", "paciente_discapacidades",
-                                     "alerta_eventos"])
-    result.audit.write.mode("overwrite").parquet(f"{out}/auditoria_pacientes")
-    result.report.write.mode("overwrite").parquet(f"{out}/fusiones")
-    return spark.read.schema(result.report.schema).parquet(f"{out}/fusiones")
+    tables = {name: result.db.table(name) for name in ["registros", *PATIENT_TABLES]}
+    return commit_write(db, new_output_dir(spark, "merge"), result.report, tables, result.audit, registry)[1]
 
 
-def merge_medication_names_job(spark: SparkSession, path: str) -> DataFrame:
+def merge_duplicate_patients_job(spark: SparkSession, path: str) -> DataFrame:
+    """Merge all patients that share a national ID."""
+    return merge_duplicate_patients(spark, open_dataset(spark, path))
+
+
+def merge_medication_names(spark: SparkSession, db: HealthData, registry: str | None = None) -> DataFrame:
     """Rewrite every non-dominant spelling of a folded medication name to the dominant one."""
-    meds = open_dataset(spark, path).medicamentos
-    changed, table = reg.merge_medication_names(meds, reg.infer_spelling_map(meds))
-    out = new_output_dir(spark, "med-names")
-    write_table(table, out, "medicamentos")
-    return changed
+    changed, table = reg.merge_medication_names(db.medicamentos, reg.infer_spelling_map(db.medicamentos))
+    return commit_write(db, new_output_dir(spark, "med-names"), changed, {"medicamentos": table}, registry=registry)[1]
+
+
+def merge_medication_names_job(spark: SparkSession, path: str) -> DataFrame:
+    """Give all variants of a medication name in case and edge spaces one spelling."""
+    return merge_medication_names(spark, open_dataset(spark, path))
 
 
 MERGE_MEDICATION_NAMES_SQL = """
@@ -144,14 +142,11 @@ def classify_icd_codes_job(spark: SparkSession, path: str) -> DataFrame:
     return out.select("id", "codigo", "nombre", "categoria", "categoria_id", "regla", "categoria_actual")
 
 
-def import_icd_catalog(spark: SparkSession, db: HealthData, icd_file: str) -> DataFrame:
-    """Import a downloaded ICD-10 file into the catalog; write the new catalog tables."""
-    entries = cat.read_icd_file(spark, icd_file)
-    report, codes, cats = cat.import_icd(db.patologias_cie10, db.categorias_cie10, entries)
-    out = new_output_dir(spark, "icd-import")
-    write_table(codes, out, "patologias_cie10")
-    write_table(cats, out, "categorias_cie10")
-    return report
+def import_icd_catalog(spark: SparkSession, db: HealthData, icd_file: str, registry: str | None = None) -> DataFrame:
+    """Import a downloaded ICD-10 file into the catalog; commit the new catalog tables."""
+    report, codes, cats = cat.import_icd(db.patologias_cie10, db.categorias_cie10, cat.read_icd_file(spark, icd_file))
+    return commit_write(db, new_output_dir(spark, "icd-import"), report, {"patologias_cie10": codes, "categorias_cie10": cats},
+                        registry=registry)[1]
 
 
 def sync_catalog_rows(spark: SparkSession, current: DataFrame, incoming: DataFrame, name: str,
@@ -165,56 +160,45 @@ def sync_catalog_rows(spark: SparkSession, current: DataFrame, incoming: DataFra
         key, F.coalesce("nuevo", F.lit(False)).alias("nuevo"))
 
 
-def deactivate(spark: SparkSession, db: HealthData, ids: DataFrame) -> DataFrame:
-    """Soft-delete ``ids``; write the new patient table and UPDATE audit rows."""
+def deactivate(spark: SparkSession, db: HealthData, ids: DataFrame, registry: str | None = None) -> DataFrame:
+    """Soft-delete ``ids``; commit the new patient table and log an UPDATE for each patient."""
     outcome, after, audit = reg.deactivate_patients(db, ids)
-    out = new_output_dir(spark, "deactivate")
-    write_table(after, out, "pacientes")
-    audit.write.mode("overwrite").parquet(f"{out}/auditoria_pacientes")
-    return outcome
+    return commit_write(db, new_output_dir(spark, "deactivate"), outcome, {"pacientes": after}, audit, registry)[1]
 
 
-def delete_with_cascade(spark: SparkSession, db: HealthData, ids: DataFrame) -> DataFrame:
-    """Delete patients with cascade, set-null and restrict rules; write every affected table."""
+def delete_with_cascade(spark: SparkSession, db: HealthData, ids: DataFrame, registry: str | None = None) -> DataFrame:
+    """Delete patients with cascade, set-null and restrict rules; commit every affected table and log the deletes."""
     result = reg.delete_patients(db, ids)
-    out = new_output_dir(spark, "delete")
-    report_path = f"{out}/borrados"
-    result.report.write.mode("overwrite").parquet(report_path)
-    _persist(spark, result.db, out, ["pacientes", "registro_vacunacion", "paciente_discapacidades",
-                                     "alerta_eventos"])
-    return spark.read.schema(result.report.schema).parquet(report_path)
+    tables = {name: result.db.table(name) for name in PATIENT_TABLES}
+    return commit_write(db, new_output_dir(spark, "delete"), result.report, tables, result.audit, registry)[1]
 
 
-def record_doses(spark: SparkSession, db: HealthData, doses: DataFrame) -> DataFrame:
+def record_doses(spark: SparkSession, db: HealthData, doses: DataFrame, registry: str | None = None) -> DataFrame:
+    """Add doses; commit the new dose table and return which were accepted."""
     outcome, table = reg.record_doses(db, doses)
-    out = new_output_dir(spark, "doses")
-    outcome.write.mode("overwrite").parquet(f"{out}/resultado")
-    write_table(table, out, "registro_vacunacion")
-    return spark.read.schema(outcome.schema).parquet(f"{out}/resultado").drop("orden")
+    return commit_write(db, new_output_dir(spark, "doses"), outcome, {"registro_vacunacion": table},
+                        registry=registry)[1].drop("orden")
 
 
-def remove_doses(spark: SparkSession, db: HealthData, requests: DataFrame) -> DataFrame:
-    table = reg.remove_doses(db.registro_vacunacion, requests)
+def remove_doses(spark: SparkSession, db: HealthData, requests: DataFrame, registry: str | None = None) -> DataFrame:
+    """Remove doses; commit the new dose table and return the doses left."""
     out = new_output_dir(spark, "remove-doses")
-    write_table(table, out, "registro_vacunacion")
-    return spark.read.schema(SCHEMAS["registro_vacunacion"]).parquet(table_path(out, "registro_vacunacion")) \
-        .select("id", "paciente_id", "vacuna_id", "numero_dosis")
+    updated = commit_version(db, registry or out, out, {"registro_vacunacion": reg.remove_doses(db.registro_vacunacion, requests)}, {})
+    return updated.registro_vacunacion.select("id", "paciente_id", "vacuna_id", "numero_dosis")
 
 
-def remove_diagnoses(spark: SparkSession, db: HealthData, requests: DataFrame) -> DataFrame:
+def remove_diagnoses(spark: SparkSession, db: HealthData, requests: DataFrame, registry: str | None = None) -> DataFrame:
+    """Remove diagnosis lines; commit the new tables and return the prescriptions left."""
     lines, meds = reg.remove_diagnoses(db, requests)
     out = new_output_dir(spark, "remove-diagnoses")
-    write_table(lines, out, "tratamientos")
-    write_table(meds, out, "medicamentos")
-    return spark.read.schema(SCHEMAS["medicamentos"]).parquet(table_path(out, "medicamentos")) \
-        .select("id", "tratamiento_id")
+    updated = commit_version(db, registry or out, out, {"tratamientos": lines, "medicamentos": meds}, {})
+    return updated.medicamentos.select("id", "tratamiento_id")
 
 
-def canonize_names(spark: SparkSession, db: HealthData, names: DataFrame) -> DataFrame:
+def canonize_names(spark: SparkSession, db: HealthData, names: DataFrame, registry: str | None = None) -> DataFrame:
+    """Give medication names their canonical spelling; commit the new table and return counts per name."""
     report, table, _ = reg.canonize_medication_names(db.medicamentos, names)
-    out = new_output_dir(spark, "canonize")
-    write_table(table, out, "medicamentos")
-    return report
+    return commit_write(db, new_output_dir(spark, "canonize"), report, {"medicamentos": table}, registry=registry)[1]
 
 
 def add_diagnoses(spark: SparkSession, db: HealthData, requests: DataFrame, out: str) -> tuple[HealthData, DataFrame]:

@@ -64,6 +64,22 @@ def commit_version(db: HealthData, registry: str, out: str, rewritten: dict[str,
     return open_version(db.spark, registry)
 
 
+def commit_write(db: HealthData, out: str, report: DataFrame, tables: dict[str, DataFrame], audit: DataFrame | None = None,
+                 registry: str | None = None) -> tuple[HealthData, DataFrame]:
+    """Put one write to the registry in force, with its report and its audit rows.
+
+    ``report`` and the audit rows are written first and the new ``tables`` last,
+    as the next version of ``registry``. Without one, ``out`` becomes a registry
+    of its own. Returns the version, opened from storage, and the report.
+    """
+    registry = registry or out
+    report.write.mode("overwrite").parquet(f"{out}/informe")
+    if audit is not None:
+        log_changes(audit, registry, out.rstrip("/").rsplit("/", 1)[-1])
+    updated = commit_version(db, registry, out, tables, {})
+    return updated, db.spark.read.schema(report.schema).parquet(f"{out}/informe")
+
+
 def _audit_log(spark: SparkSession, registry: str, schema: T.StructType) -> DataFrame | None:
     """The registry's lasting audit table; None before its first row."""
     try:

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from sanitas.operators import registry as reg
 from sanitas.plans import registry as R
+from sanitas.session import new_output_dir
+from sanitas.sources.schemas import SCHEMAS
 from sanitas.sources.tables import HealthData, open_dataset
+from sanitas.sources.versions import open_version
 from tests.compare import assert_same, duckdb_over
 
 CASES = [
@@ -110,3 +113,43 @@ def test_delete_rows_cascades_and_restricts(spark, small_dir):
     after, report = reg.delete_rows(db, "sectores", db.sectores.filter("id = 3").select("id"))
     assert after.pacientes.count() == db.pacientes.count()
     assert after.pacientes.filter("sector_id = 3").count() == 0
+
+
+def test_each_write_becomes_the_next_version_with_its_audit_rows(spark, odd_dir):
+    registry = new_output_dir(spark, "test-registry")
+    merged = R.merge_duplicate_patients(spark, open_dataset(spark, odd_dir), registry).collect()
+    first = open_version(spark, registry)
+    assert merged and R.merge_duplicate_patients(spark, first).count() == 0
+    ids = first.pacientes.filter("NOT activo").select("id")
+    deleted = {r["paciente_id"] for r in R.delete_with_cascade(spark, first, ids, registry).filter("borrado").collect()}
+    second = open_version(spark, registry)
+    assert deleted and not deleted & {r["id"] for r in second.pacientes.select("id").collect()}
+    assert second.registros.count() == first.registros.count() == open_dataset(spark, odd_dir).registros.count()
+    active = second.pacientes.filter("activo").select("id").limit(3)
+    assert {r["resultado"] for r in R.deactivate(spark, second, active, registry).collect()} == {"desactivado"}
+    third = open_version(spark, registry)
+    assert third.active_patients().count() == second.active_patients().count() - 3
+    log = spark.read.parquet(f"{registry}/auditoria_pacientes")
+    removed = {r["paciente_id"] for r in log.filter("operacion = 'DELETE'").collect()}
+    assert removed == deleted | {r["eliminado"] for r in merged}
+    assert log.filter("operacion = 'UPDATE'").count() == 3
+    assert spark.read.parquet(f"{registry}/versiones").agg(F.max("version")).first()[0] == 3
+
+
+def test_merge_repoints_children_and_counts_each_alert_event_once(spark):
+    # Made-up registry rows for the test: patients 1 and 2 share a national ID.
+    row = lambda name, **values: tuple(values.get(c) for c in SCHEMAS[name].fieldNames())
+    rows = {
+        "pacientes": [row("pacientes", id=i, cedula=c, nombre="A", apellido="B", activo=True) for i, c in ((1, "77"), (2, "77"), (3, "8"))],
+        "registros": [row("registros", id=i, paciente_id=p) for i, p in ((1, 1), (2, 2), (3, 2), (4, 3))],
+        "registro_vacunacion": [row("registro_vacunacion", id=i, paciente_id=p, vacuna_id=v, numero_dosis=1)
+                                for i, p, v in ((1, 1, 5), (2, 2, 5), (3, 2, 6))],
+        "paciente_discapacidades": [row("paciente_discapacidades", paciente_id=3, discapacidad_id=1)],
+        "alerta_eventos": [row("alerta_eventos", event_id=e, alerta_id=1, paciente_id=2) for e in (1, 1, 2)],
+    }
+    db = HealthData(spark, None, {name: spark.createDataFrame(x, SCHEMAS[name]) for name, x in rows.items()})
+    result = reg.merge_duplicates(db)
+    assert [tuple(r) for r in result.report.collect()] == [(2, 1, 2, 1, 0, 2)]
+    assert {(r["id"], r["paciente_id"]) for r in result.db.registros.collect()} == {(1, 1), (2, 1), (3, 1), (4, 3)}
+    assert {(r["id"], r["paciente_id"]) for r in result.db.registro_vacunacion.collect()} == {(1, 1), (3, 1)}
+    assert result.db.alerta_eventos.filter("paciente_id = 1").count() == 3
