@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from sanitas.functions.text import clean_person_name, digits_only, trimmed
 from sanitas.operators.ingest import audit_changes, explode_diagnoses, explode_medications, patient_image
-from sanitas.operators.keys import next_id, positions
+from sanitas.operators.keys import dealt, next_id, positions
 from sanitas.sources.documents import DOCUMENT_ORDER
+from sanitas.sources.schemas import CATALOGS
 from sanitas.sources.tables import HealthData
 
 NO_ID = "-"
@@ -110,7 +111,7 @@ def check_constraints(db: HealthData) -> DataFrame:
     Row-local rules (NOT NULL, length, allowed values) are evaluated in one
     scan per table into an array of broken rules; unique keys are counted per
     key and joined back; foreign keys are ``left_anti`` joins against the
-    referenced ids.
+    referenced ids. Rows are dealt by key to tasks of bounded size.
     """
     parts: list[DataFrame] = []
     for table in sorted(set(NOT_NULL) | set(MAX_LENGTH) | set(ALLOWED)):
@@ -123,13 +124,17 @@ def check_constraints(db: HealthData) -> DataFrame:
             any_null = F.lit(False)
             for c in cols:
                 any_null = any_null | F.col(c).isNull()
-            present = df.filter(~any_null)
+            present = dealt(df.filter(~any_null).select("id", *cols), db.rows(table), *cols)
             repeated = present.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
             parts.append(present.join(repeated, cols, "left_semi").select(
                 F.lit(table).alias("tabla"), "id", F.lit(rule_name(table, cols, "unique")).alias("regla")))
     for table, col, ref in FOREIGN_KEYS:
-        child = db.table(table).filter(F.col(col).isNotNull())
-        parent = db.table(ref).select(F.col("id").alias(col))
+        child = db.table(table).filter(F.col(col).isNotNull()).select("id", col)
+        if ref in CATALOGS:
+            parent = db.catalog(ref).select(F.col("id").alias(col))
+        else:
+            rows = max(db.rows(table), db.rows(ref))
+            child, parent = dealt(child, rows, col), dealt(db.table(ref).select(F.col("id").alias(col)), rows, col)
         parts.append(child.join(parent, col, "left_anti").select(
             F.lit(table).alias("tabla"), "id", F.lit(rule_name(table, [col], "fk")).alias("regla")))
     out = parts[0]

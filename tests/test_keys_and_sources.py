@@ -117,3 +117,9 @@ def test_sync_catalog_adds_only_absent_keys_and_is_idempotent(spark, small_dir):
     assert table.select("id").distinct().count() == table.count()
     again, table2 = sync_catalog(table, seed)
     assert again.filter("nuevo").count() == 0 and table2.count() == table.count()
+
+
+def test_larger_tables_are_dealt_to_more_tasks(spark):
+    from sanitas.operators.keys import dealt
+    assert dealt(spark.range(1000), 1000, "id", task_rows=10).rdd.getNumPartitions() == 100
+    assert dealt(spark.range(1000), 1000, "id", task_rows=1000).rdd.getNumPartitions() <= 8

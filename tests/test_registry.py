@@ -153,3 +153,12 @@ def test_merge_repoints_children_and_counts_each_alert_event_once(spark):
     assert {(r["id"], r["paciente_id"]) for r in result.db.registros.collect()} == {(1, 1), (2, 1), (3, 1), (4, 3)}
     assert {(r["id"], r["paciente_id"]) for r in result.db.registro_vacunacion.collect()} == {(1, 1), (3, 1)}
     assert result.db.alerta_eventos.filter("paciente_id = 1").count() == 3
+
+
+def test_constraints_are_checked_by_tasks_of_bounded_size(spark, odd_dir, monkeypatch, capsys):
+    from sanitas.operators import keys
+    monkeypatch.setattr(keys, "TASK_ROWS", 5)
+    found = R.check_constraints_job(spark, odd_dir)
+    found.explain("formatted")
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert_same(found, duckdb_over(odd_dir), R.CHECK_CONSTRAINTS_SQL)
