@@ -10,6 +10,7 @@ from sanitas.functions.dates import as_date, midnight_days_before
 from sanitas.functions.numbers import mean_1dp
 from sanitas.functions.text import fold_accents
 from sanitas.operators.common import top_k
+from sanitas.operators.keys import dealt
 from sanitas.sources.tables import HealthData, bounded_broadcast
 
 DEFAULT_AS_OF = "2025-12-31"
@@ -120,6 +121,9 @@ def flag_chronic(db: HealthData, codes=CHRONIC_CODES, patients: DataFrame | None
 # Words shorter than this carry no signal for code suggestion.
 MIN_WORD_LENGTH = 4
 
+# Notes that one task scores: each shares words with many codes.
+TASK_NOTES = 100_000
+
 
 def _words(text_col) -> F.Column:
     """Distinct folded words of at least :data:`MIN_WORD_LENGTH` letters."""
@@ -135,8 +139,8 @@ def suggest_codes(db: HealthData, k: int = 3) -> DataFrame:
     (visit, code). No visit-by-code pairs are formed beyond shared words.
     """
     # Dealt by visit before the words are exploded: scoring and ranking reuse that partitioning.
-    notes = db.registros.filter(F.col("observaciones").isNotNull()).select(
-        F.col("id").alias("registro_id"), "observaciones").repartition("registro_id").select(
+    notes = dealt(db.registros.filter(F.col("observaciones").isNotNull()).select(
+        F.col("id").alias("registro_id"), "observaciones"), db.rows("registros"), "registro_id", task_rows=TASK_NOTES).select(
         "registro_id", F.explode(_words(F.col("observaciones"))).alias("word"))
     catalog = db.catalog("patologias_cie10").select("codigo", _words(F.col("nombre")).alias("ws"))
     index = catalog.select("codigo", F.size("ws").alias("n_words"), F.explode("ws").alias("word"))

@@ -77,3 +77,12 @@ def test_all_lapsed_patients_rank_like_the_first_ten(spark, small_dir):
     n = everyone.count()
     assert n > 10 and {r["rank"] for r in everyone.select("rank").collect()} == set(range(1, n + 1))
     assert sorted(everyone.filter("rank <= 10").collect()) == sorted(R.lapsed_patients_job(spark, small_dir).collect())
+
+
+def test_codes_are_suggested_by_tasks_of_bounded_size(spark, small_dir, monkeypatch, capsys):
+    from sanitas.operators import surveillance
+    monkeypatch.setattr(surveillance, "TASK_NOTES", 20)
+    found = R.suggest_codes_job(spark, small_dir)
+    found.explain("formatted")
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert_same(found, duckdb_over(small_dir), R.SUGGEST_CODES_SQL)
