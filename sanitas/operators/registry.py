@@ -24,6 +24,9 @@ from sanitas.sources.tables import HealthData
 
 NO_ID = "-"
 
+# Whole patient rows that one task joins: wider than rows of ids.
+TASK_PATIENTS = 200_000
+
 
 # ---------------------------------------------------------------- cleaning
 
@@ -326,21 +329,24 @@ def canonize_medication_names(meds: DataFrame, names: DataFrame) -> tuple[DataFr
 def deactivate_patients(db: HealthData, ids: DataFrame, now="2026-01-01 00:00:00") -> tuple[DataFrame, DataFrame,
                                                                                              DataFrame]:
     """Soft-delete requested ids: ``(outcome per id, next pacientes, audit rows)``."""
-    req = ids.select("id").distinct()
-    exists = db.pacientes.select("id", F.lit(True).alias("existe"), F.col("activo").alias("estaba_activo"))
+    # Every join is on the patient's id, so each reuses this partitioning.
+    rows = db.rows("pacientes")
+    patients, req = dealt(db.pacientes, rows, "id", task_rows=TASK_PATIENTS), \
+        dealt(ids.select("id"), rows, "id", task_rows=TASK_PATIENTS).distinct()
+    exists = patients.select("id", F.lit(True).alias("existe"), F.col("activo").alias("estaba_activo"))
     decided = req.join(exists, "id", "left")
     outcome = decided.select(
         "id", F.when(F.col("existe").isNull(), "no_existe")
         .when(F.coalesce(F.col("estaba_activo"), F.lit(False)), "desactivado")
-        .otherwise("ya_inactivo").alias("resultado"))
+        .otherwise("ya_inactivo").alias("resultado")).checkpoint()
     targets = outcome.filter(F.col("resultado") == "desactivado").select("id")
     ts = F.lit(now).cast("timestamp_ntz")
-    flagged = db.pacientes.join(targets.withColumn("_hit", F.lit(True)), "id", "left")
+    flagged = patients.join(targets.withColumn("_hit", F.lit(True)), "id", "left")
     after = flagged.select(*[F.when(F.col("_hit"), F.lit(False)).otherwise(F.col("activo")).alias("activo")
                              if c == "activo" else
                              (F.when(F.col("_hit"), ts).otherwise(F.col("updated_at")).alias("updated_at")
                               if c == "updated_at" else F.col(c)) for c in db.pacientes.columns])
-    return outcome, after, audit_changes(db.pacientes, after, targets, ts)
+    return outcome, after, audit_changes(patients, after, targets, ts)
 
 
 @dataclass

@@ -162,3 +162,14 @@ def test_constraints_are_checked_by_tasks_of_bounded_size(spark, odd_dir, monkey
     found.explain("formatted")
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
     assert_same(found, duckdb_over(odd_dir), R.CHECK_CONSTRAINTS_SQL)
+
+
+def test_patients_are_deactivated_by_tasks_of_bounded_size(spark, small_dir, monkeypatch, capsys):
+    monkeypatch.setattr(reg, "TASK_PATIENTS", 10)
+    db = open_dataset(spark, small_dir)
+    ids = db.pacientes.filter("activo").select("id").limit(5)
+    outcome, after, audit = reg.deactivate_patients(db, ids)
+    after.explain("formatted")
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert {r["resultado"] for r in outcome.collect()} == {"desactivado"} and audit.count() == 5
+    assert after.filter("activo").count() == db.pacientes.filter("activo").count() - 5
