@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from sanitas.functions.dates import card_months, completed_months, completed_years
 from sanitas.functions.text import fold_accents
-from sanitas.operators.keys import rank_within
+from sanitas.operators.keys import dealt, rank_within
 from sanitas.operators.surveillance import flag_chronic
-from sanitas.sources.tables import HealthData
+from sanitas.sources.tables import MAX_BROADCAST_ROWS, HealthData
 
 DEFAULT_AS_OF = "2026-01-01"
 
@@ -79,14 +79,14 @@ def patient_profiles(db: HealthData, as_of=DEFAULT_AS_OF) -> DataFrame:
                     F.coalesce("discapacidades", F.array().cast("array<bigint>")).alias("discapacidades")))
 
 
-def _classified_lines(db: HealthData) -> DataFrame:
-    """Diagnosis lines whose code has a category, with code, name and category."""
+def _classified_codes(db: HealthData) -> DataFrame:
+    """Catalog codes that have a category, by ``patologia_id``, with code, name and category."""
     codes = db.catalog("patologias_cie10").select(F.col("id").alias("patologia_id"), "codigo",
                                                  F.col("nombre").alias("patologia"), "categoria_id")
     cats = db.catalog("categorias_cie10").select(F.col("id").alias("categoria_id"),
                                                 F.col("nombre").alias("categoria"))
-    return db.tratamientos.select(F.col("id").alias("tratamiento_id"), "registro_id", "patologia_id") \
-        .join(codes, "patologia_id").join(cats, "categoria_id")
+    classified = codes.join(cats, "categoria_id").drop("categoria_id")
+    return F.broadcast(classified) if db.rows("patologias_cie10") <= MAX_BROADCAST_ROWS else classified
 
 
 def history_rows(db: HealthData) -> DataFrame:
@@ -106,12 +106,17 @@ def history_rows(db: HealthData) -> DataFrame:
                                   F.col("nombre").alias("medicamento"))
     cols = ["paciente_id", "registro_id", "fecha", "visit_rank", "tratamiento_id",
             "codigo", "patologia", "categoria", "medicamento_id", "medicamento"]
-    seen = (visits.join(_classified_lines(db), "registro_id", "left")
-            .join(meds, "tratamiento_id", "left").select(*cols))
+    lines = db.tratamientos.select(F.col("id").alias("tratamiento_id"), "registro_id", "patologia_id") \
+        .join(_classified_codes(db), "patologia_id")
+    # Prescriptions first meet their lines: neither side has rows without a key, which would all go to one task.
+    rows = max(db.rows("medicamentos"), db.rows("tratamientos"))
+    leaves = dealt(lines, rows, "tratamiento_id").join(dealt(meds, rows, "tratamiento_id"), "tratamiento_id", "left")
+    rows = max(rows, db.rows("registros"))
+    seen = dealt(visits, rows, "registro_id").join(dealt(leaves, rows, "registro_id"), "registro_id", "left").select(*cols)
     # Patients without visits are added by an anti-join rather than a left join
     # from patients, so visits stay on the side adaptive execution can split
     # when one patient holds a large share of them.
-    unseen = patients.join(visits.select("paciente_id"), "paciente_id", "left_anti")
+    unseen = patients.join(db.registros.select("paciente_id"), "paciente_id", "left_anti")
     return seen.unionByName(unseen.select(
         "paciente_id", *[F.lit(None).cast(seen.schema[c].dataType).alias(c) for c in cols[1:]]))
 
@@ -126,7 +131,8 @@ def nested_histories(db: HealthData) -> DataFrame:
                                   "disponibilidad", "es_oficial")
     med_lists = meds.groupBy("tratamiento_id").agg(F.array_sort(F.collect_list(F.struct(
         "id", "nombre", "presentacion", "dosis", "via", "disponibilidad", "es_oficial"))).alias("medicamentos"))
-    lines = _classified_lines(db).join(med_lists, "tratamiento_id", "left")
+    lines = db.tratamientos.select(F.col("id").alias("tratamiento_id"), "registro_id", "patologia_id") \
+        .join(_classified_codes(db), "patologia_id").join(med_lists, "tratamiento_id", "left")
     empty_meds = F.array().cast(med_lists.schema["medicamentos"].dataType.simpleString())
     line_lists = lines.groupBy("registro_id").agg(F.array_sort(F.collect_list(F.struct(
         F.col("tratamiento_id").alias("id"), "codigo", "patologia", "categoria",

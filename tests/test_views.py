@@ -88,3 +88,12 @@ def test_nested_histories_agree_with_flat_rows(spark, small_dir):
             ids = [t["id"] for t in v["tratamientos"]]
             assert ids == sorted(visits[v["id"]][1])
             assert all(m["id"] is not None for t in v["tratamientos"] for m in t["medicamentos"])
+
+
+def test_histories_are_joined_by_tasks_of_bounded_size(spark, small_dir, monkeypatch, capsys):
+    from sanitas.operators import keys
+    monkeypatch.setattr(keys, "TASK_ROWS", 100)
+    found = V.patient_histories_job(spark, small_dir)
+    found.explain("formatted")
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert_same(found, duckdb_over(small_dir), V.PATIENT_HISTORIES_SQL)
