@@ -124,39 +124,47 @@ def history_rows(db: HealthData) -> DataFrame:
 def nested_histories(db: HealthData) -> DataFrame:
     """One nested document per active patient: visits -> diagnoses -> prescriptions.
 
-    Built bottom-up with ``collect_list`` per key; every level is sorted and
-    empty levels are ``[]``.
+    Visits, diagnosis lines and prescriptions first learn their patient from
+    narrow rows of ids. They are then dealt by patient once, and all levels
+    are collected in place. Every level is sorted and empty levels are ``[]``.
     """
-    meds = db.medicamentos.select("id", "tratamiento_id", "nombre", "presentacion", "dosis", "via",
-                                  "disponibilidad", "es_oficial")
-    med_lists = meds.groupBy("tratamiento_id").agg(F.array_sort(F.collect_list(F.struct(
-        "id", "nombre", "presentacion", "dosis", "via", "disponibilidad", "es_oficial"))).alias("medicamentos"))
-    lines = db.tratamientos.select(F.col("id").alias("tratamiento_id"), "registro_id", "patologia_id") \
-        .join(_classified_codes(db), "patologia_id").join(med_lists, "tratamiento_id", "left")
-    empty_meds = F.array().cast(med_lists.schema["medicamentos"].dataType.simpleString())
-    line_lists = lines.groupBy("registro_id").agg(F.array_sort(F.collect_list(F.struct(
-        F.col("tratamiento_id").alias("id"), "codigo", "patologia", "categoria",
-        F.coalesce("medicamentos", empty_meds).alias("medicamentos")))).alias("tratamientos"))
-    patients = db.active_patients().select(F.col("id").alias("paciente_id"))
-    visits = db.registros.join(patients, "paciente_id", "left_semi") \
-        .join(line_lists, F.col("id") == F.col("registro_id"), "left")
-    empty_lines = F.array().cast(line_lists.schema["tratamientos"].dataType.simpleString())
-    visit_lists = visits.groupBy("paciente_id").agg(F.collect_list(F.struct(
-        F.col("fecha").alias("orden_fecha"), F.col("id").alias("orden_id"),
-        F.struct("id", "codigo", "fecha", "usuario_id", "observaciones",
-                 F.coalesce("tratamientos", empty_lines).alias("tratamientos")).alias("v"))).alias("vs"))
+    visit = F.struct("id", "codigo", "fecha", "usuario_id", "observaciones")
+    level = ["paciente_id", "registro_id", "tratamiento_id"]
+    rows = sum(db.rows(name) for name in ("registros", "tratamientos", "medicamentos"))
+    owners = dealt(db.registros.select(F.col("id").alias("registro_id"), "paciente_id"), rows, "registro_id").distinct()
+    placed = dealt(db.tratamientos.select(F.col("id").alias("tratamiento_id"), "registro_id", "patologia_id"), rows, "registro_id") \
+        .join(owners, "registro_id")
+    places = dealt(placed.select(*level), rows, "tratamiento_id").distinct()
+    meds = dealt(db.medicamentos.select("tratamiento_id", F.struct(
+        "id", "nombre", "presentacion", "dosis", "via", "disponibilidad", "es_oficial").alias("medicamento")), rows, "tratamiento_id")
+    parts = [db.registros.select("paciente_id", F.col("id").alias("registro_id"), visit.alias("visita")),
+             placed.select(*level, "patologia_id"),
+             meds.join(places, "tratamiento_id").select(*level, "medicamento")]
+    every = parts[0].unionByName(parts[1], True).unionByName(parts[2], True).filter("paciente_id IS NOT NULL")
+    # Names join after the rows have moved. Only lines have a code; those without a category drop out.
+    codes = _classified_codes(db).withColumn("clasificada", F.lit(True))
+    named = dealt(every, rows, "paciente_id").join(codes, "patologia_id", "left").withColumn("linea", F.when(
+        F.col("clasificada"), F.struct(F.col("tratamiento_id").alias("id"), "codigo", "patologia", "categoria")))
+    # Visit rows have no line, so they form a group of their own beside the lines of their visit.
+    lines = named.groupBy(*level).agg(
+        F.collect_list("visita").alias("visitas"), F.collect_list("linea").alias("lineas"),
+        F.array_sort(F.collect_list("medicamento")).alias("medicamentos")).select(
+        *level, "visitas", F.transform("lineas", lambda x: F.struct(x["id"].alias("id"), x["codigo"].alias("codigo"),
+                                       x["patologia"].alias("patologia"), x["categoria"].alias("categoria"), "medicamentos")).alias("lineas"))
+    visits = lines.groupBy("paciente_id", "registro_id").agg(
+        F.flatten(F.collect_list("visitas")).alias("visitas"),
+        F.array_sort(F.flatten(F.collect_list("lineas"))).alias("tratamientos")).select(
+        "paciente_id", F.transform("visitas", lambda x: F.struct(
+            *[x[c].alias(c) for c in ("id", "codigo", "fecha", "usuario_id", "observaciones")], "tratamientos")).alias("visitas"))
     newest_first = F.array_sort(
-        "vs", lambda a, b: F.when(a["orden_fecha"] > b["orden_fecha"], -1)
-        .when(a["orden_fecha"] < b["orden_fecha"], 1)
-        .when(a["orden_id"] > b["orden_id"], -1).when(a["orden_id"] < b["orden_id"], 1).otherwise(0))
-    visit_type = visit_lists.schema["vs"].dataType.elementType["v"].dataType.simpleString()
-    people = db.active_patients().select(
+        F.flatten(F.collect_list("visitas")), lambda a, b: F.when(a["fecha"] > b["fecha"], -1)
+        .when(a["fecha"] < b["fecha"], 1).when(a["id"] > b["id"], -1).when(a["id"] < b["id"], 1).otherwise(0))
+    histories = visits.groupBy("paciente_id").agg(newest_first.alias("visitas"))
+    people = dealt(db.active_patients().select(
         F.col("id").alias("paciente_id"), "cedula", "nombre", "apellido", "fecha_nacimiento", "sexo",
-        "telefono", "sector_id")
-    return people.join(visit_lists, "paciente_id", "left").select(
-        "paciente_id", "cedula", "nombre", "apellido", "fecha_nacimiento", "sexo", "telefono", "sector_id",
-        F.coalesce(F.transform(newest_first, lambda x: x["v"]),
-                   F.array().cast(f"array<{visit_type}>")).alias("visitas"))
+        "telefono", "sector_id"), rows, "paciente_id")
+    return people.join(histories, "paciente_id", "left").withColumn(
+        "visitas", F.coalesce("visitas", F.array().cast(histories.schema["visitas"].dataType)))
 
 
 def viewer_scope(visits: DataFrame, viewer: tuple[int, str] | None, own_role: str = "vocero") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from sanitas.plans import views as V
@@ -97,3 +99,12 @@ def test_histories_are_joined_by_tasks_of_bounded_size(spark, small_dir, monkeyp
     found.explain("formatted")
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
     assert_same(found, duckdb_over(small_dir), V.PATIENT_HISTORIES_SQL)
+
+
+def test_nested_histories_move_visits_once(spark, small_dir, capsys):
+    from sanitas.operators import views as vw
+    from sanitas.sources.tables import open_dataset
+    vw.nested_histories(open_dataset(spark, small_dir)).explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    # Lists that were begun in one task and go to another one are named buf.
+    assert sum(any(x in columns for x in ("visita", "observaciones", "buf")) for columns in moved) == 1
