@@ -15,7 +15,7 @@ from sanitas.llm.decontamination import benchmark_overlaps
 from sanitas.llm.mixing import mix_sources
 from sanitas.llm.near_duplicates import near_duplicates
 from sanitas.llm.repeated_passages import without_repeats
-from sanitas.llm.storage import bounded, stored
+from sanitas.llm.storage import bounded, short_batches, stored
 from sanitas.llm.toxicity import fit_toxicity, score_texts
 
 
@@ -26,8 +26,9 @@ def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> Dat
     """
     number = "row" + "_" * max(map(len, docs.columns))  # longer than any name that the documents have
     rows = stored(docs.withColumn(number, F.monotonically_increasing_id()))
-    found = rejected(rows.select(F.col(number).alias("doc_id"), "text", "lang"))
-    ids = bounded(stored(found.select(F.col("doc_id").alias(number)).distinct()))
+    with short_batches(docs.sparkSession):
+        found = rejected(rows.select(F.col(number).alias("doc_id"), "text", "lang"))
+        ids = bounded(stored(found.select(F.col("doc_id").alias(number)).distinct()))
     return rows.join(ids, number, "left_anti").select(*(F.col(f"`{x}`") for x in docs.columns))
 
 
@@ -44,7 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, path: str) -> Dat
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Cut 50-word passages that an earlier document has; drop documents of nothing else."""
-    left = without_repeats(docs).where("n_removed = 0 or text <> ''")
+    with short_batches(spark):
+        left = without_repeats(docs).where("n_removed = 0 or text <> ''")
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
                                .cast(docs.schema["n_chars"].dataType))

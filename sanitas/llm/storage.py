@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -34,3 +36,23 @@ def bounded(frame: DataFrame) -> DataFrame:
     Larger frames come back as they are, and Spark shuffles both sides.
     """
     return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
+
+
+#: Bytes of rows that Spark hands to Python at once.
+BATCH_BYTES = 4 << 20
+
+
+@contextmanager
+def short_batches(spark: SparkSession) -> Iterator[None]:
+    """Run jobs in which Python gets a few megabytes of rows at a time.
+
+    Spark otherwise fills a batch with 10,000 rows however long their texts
+    are, and each task holds it in the JVM and in Python.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

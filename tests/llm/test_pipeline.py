@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline
+from sanitas.llm.storage import BATCH_BYTES, short_batches
 
 
 def test_stages_pass_documents_on(spark, small_dir):
@@ -39,3 +41,18 @@ def test_stages_judge_rows_and_not_ids(spark, tmp_path):
     assert count(corpus_pipeline.drop_benchmarks(spark, docs, str(tmp_path))) == rows(5)
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_long_texts_reach_python_in_short_batches(spark, tmp_path):
+    docs = spark.range(3000).selectExpr("id", "repeat(chr(97 + id % 26), 10000) AS text").coalesce(1)
+    docs.write.parquet(f"{tmp_path}/long")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes], "rows": [batch.num_rows]})
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    with short_batches(spark):
+        found = spark.read.parquet(f"{tmp_path}/long").mapInArrow(sizes, "size long, rows long").collect()
+    assert sum(x.rows for x in found) == 3000 and max(x.size for x in found) < 2 * BATCH_BYTES
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
