@@ -3,7 +3,9 @@
 Both tokenizers encode a text, and the running byte ends of their tokens are
 looked up in each other: ends that both have cut the text into groups. Tokens
 of both sides whose ranges end together are linked, and every document is
-measured by how common its links are in the corpus.
+measured by how common its links are in the corpus. Tasks align about a megabyte
+of text at once with arrays and keep nothing of it, so their memory does not
+grow with the vocabulary of the corpus.
 
 Of two linked tokens, the shorter one's bytes end the longer one's. A vocabulary
 allows only so many such pairs (fewer than its tokens have bytes), so the table
@@ -14,12 +16,10 @@ from __future__ import annotations
 
 import json
 import os
-import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,21 +29,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from sanitas.llm.storage import stored
+from sanitas.llm.storage import short_batches, stored
 from sanitas.llm.words import slices
 
-#: The words whose alignment a task remembers at most, and the longest of them.
-REMEMBERED, REMEMBERED_CHARS = 1 << 18, 40
-
 #: Documents whose links a task looks up at once.
 _ROWS = 500
 
 #: How byte-level vocabularies split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: A blank between two visible characters: no token of either tokenizer reaches across its left side.
-_BORDER = re.compile(r"(?<=\S) (?=\S)")
-
 
 def _byte_letters() -> dict[str, int]:
     """The letter that byte-level vocabularies write for each byte: itself if printable, else one from 256 on."""
@@ -76,8 +70,6 @@ class Pieces:
     def __init__(self, model: bytes) -> None:
         self.model = SentencePieceProcessor(model_proto=model)
         pieces = self.model.IdToPiece(list(range(self.model.GetPieceSize())))
-        if any(re.search("[^▁]▁", x) for x in pieces):
-            raise ValueError("a piece of the model reaches across a blank")
         self.bytes = {i: bytes([int(piece[3:5], 16)]) if self.model.IsByte(i) else piece.replace("▁", " ").encode()
                       for i, piece in enumerate(pieces)}
 
@@ -85,53 +77,71 @@ class Pieces:
         return self.model.encode(texts, num_threads=1)
 
 
-def align(ids_a: list[int], ids_b: list[int], bytes_a: dict[int, bytes], bytes_b: dict[int, bytes]) -> list[tuple]:
-    """Cut two encodings of one text wherever tokens of both end; each group has the ids of both sides."""
-    after_a = {end: i for i, end in enumerate(accumulate([len(bytes_a[i]) for i in ids_a]), 1)}
-    after_b = {end: i for i, end in enumerate(accumulate([len(bytes_b[i]) for i in ids_b]), 1)}
-    groups, low_a, low_b = [], 0, 0
-    for end in sorted(after_a.keys() & after_b.keys()):
-        high_a, high_b = after_a[end], after_b[end]
-        groups.append((ids_a[low_a:high_a], ids_b[low_b:high_b]))
-        low_a, low_b = high_a, high_b
-    return groups
+class _Side:
+    """One tokenizer's ids: how many bytes each stands for, and how it is written in decimal."""
+
+    def __init__(self, tokenizer: ByteLevel | Pieces) -> None:
+        self.encode, self.bytes = tokenizer.encode, tokenizer.bytes
+        self.lengths = np.zeros(max(self.bytes) + 1, dtype=np.int64)
+        self.lengths[list(self.bytes)] = [len(x) for x in self.bytes.values()]
+        self.digits = np.array([b"%d" % x for x in range(len(self.lengths))])
+
+    def spells(self, ids: list[int], text: str) -> bool:
+        return b"".join(map(self.bytes.__getitem__, ids)) == f" {text}".encode()
+
+
+def _bounds(rows: list[list[int]]) -> np.ndarray:
+    return np.cumsum([0, *map(len, rows)])
+
+
+def _flat(rows: list[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(rows), dtype=np.int32)
+
+
+def _before(marks: np.ndarray) -> np.ndarray:
+    """How many marks are set before each position, and in all."""
+    return np.concatenate([[0], np.cumsum(marks)])
 
 
 class _Aligner:
-    """Aligns texts word by word and remembers the words, as tokens never reach from one word into the next."""
+    """Cuts texts wherever tokens of both tokenizers end."""
 
     def __init__(self, definition: str, model: bytes) -> None:
-        self.first, self.second = ByteLevel(definition), Pieces(model)
-        self.known: dict[str, tuple | None] = {}
-
-    def _word(self, word: str, ids_a: list[int], ids_b: list[int]) -> tuple | None:
-        """Token counts, groups as text and the last tokens of each group; None if the bytes are not the word's."""
-        whole, bytes_a, bytes_b = f" {word}".encode(), self.first.bytes, self.second.bytes
-        if b"".join([bytes_a[i] for i in ids_a]) != whole or b"".join([bytes_b[i] for i in ids_b]) != whole:
-            return None
-        groups = align(ids_a, ids_b, bytes_a, bytes_b)
-        return (len(ids_a), len(ids_b), len(groups),
-                ";".join([f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups]),
-                array("i", [a[-1] for a, _ in groups]).tobytes(), array("i", [b[-1] for _, b in groups]).tobytes())
-
-    def texts(self, texts: list[str]) -> Iterator[tuple]:
-        split = [_BORDER.split(x) if x else [] for x in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list({word for words in split for word in words} - self.known.keys())
-        found = map(self._word, new, self.first.encode(new), self.second.encode(new))
-        self.known.update(zip(new, found, strict=True))
-        for words in split:
-            parts = [self.known[x] for x in words]
-            if not parts or None in parts:
-                yield 0, 0, 0, "", b"", b""
-                continue
-            n_a, n_b, n_groups, groups, last_a, last_b = zip(*parts, strict=True)
-            yield (sum(n_a), sum(n_b), sum(n_groups), sha256(";".join(groups).encode()).hexdigest(),
-                   b"".join(last_a), b"".join(last_b))
-        for word in new:
-            if len(word) > REMEMBERED_CHARS:
-                del self.known[word]
+        self.first, self.second = _Side(ByteLevel(definition)), _Side(Pieces(model))
+
+    def _encoded(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
+        """Both encodings of each text; none of a text that either tokenizer does not give back."""
+        full = [x for x in texts if x]
+        pairs = zip(full, self.first.encode(full), self.second.encode(full), strict=True)
+        kept = iter([(a, b) if self.first.spells(a, x) and self.second.spells(b, x) else ([], []) for x, a, b in pairs])
+        both = [next(kept) if x else ([], []) for x in texts]
+        return [a for a, _ in both], [b for _, b in both]
+
+    def _written(self, a: np.ndarray, b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray) -> np.ndarray:
+        """A row of characters, filled up with zeros, for each token with its separator, group by group."""
+        width = max(self.first.digits.itemsize, self.second.digits.itemsize)
+        rows = np.zeros((len(a) + len(b), width + 1), dtype=np.uint8)
+        ends_a, ends_b = (np.concatenate([[0], np.flatnonzero(x) + 1]) for x in (cut_a, cut_b))
+        for side, ids, cuts, last, others in (
+                (self.first, a, cut_a, "|", ends_b[_before(cut_a)[:-1]]),
+                (self.second, b, cut_b, ";", ends_a[_before(cut_b)[:-1] + 1])):
+            at = np.arange(len(ids)) + others
+            rows[at, :side.digits.itemsize] = side.digits[ids].view(np.uint8).reshape(len(ids), side.digits.itemsize)
+            rows[at, width] = np.where(cuts, ord(last), ord(","))
+        return rows
+
+    def texts(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str], np.ndarray, np.ndarray]:
+        """Where each text's A tokens, B tokens and groups begin, its digest, and the last tokens of all groups."""
+        rows_a, rows_b = self._encoded(texts)
+        at_a, at_b, a, b = _bounds(rows_a), _bounds(rows_b), _flat(rows_a), _flat(rows_b)
+        # Both sides spell the same bytes, so ends can be compared across all texts at once.
+        ends_a, ends_b = np.cumsum(self.first.lengths[a]), np.cumsum(self.second.lengths[b])
+        cut_a, cut_b = (np.isin(x, y, assume_unique=True, kind="table") for x, y in ((ends_a, ends_b), (ends_b, ends_a)))
+        written = self._written(a, b, cut_a, cut_b)
+        filled = written != 0
+        groups, at = written[filled].tobytes(), _before(filled.sum(axis=1))[at_a + at_b].tolist()
+        digests = [sha256(groups[low:high - 1]).hexdigest() if high > low else "" for low, high in zip(at, at[1:])]
+        return at_a, at_b, _before(cut_a)[at_a], digests, a[cut_a], b[cut_b]
 
 
 @lru_cache(maxsize=1)
@@ -139,19 +149,15 @@ def _aligner(definition: str, model: bytes) -> _Aligner:
     return _Aligner(definition, model)
 
 
-def _numbers(rows: tuple[bytes, ...]) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in rows])]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), dtype=np.int32)))
-
-
 def _aligned(files: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*files.value)
         for batch in slices(batches):
-            n_a, n_b, n_groups, digests, last_a, last_b = zip(*aligner.texts(batch.column("text").to_pylist()), strict=True)
+            at_a, at_b, at_groups, digests, last_a, last_b = aligner.texts(batch.column("text").to_pylist())
+            offsets = pa.array(at_groups, pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), *(pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups)),
-                 pa.array(digests, pa.string()), _numbers(last_a), _numbers(last_b)],
+                [batch.column("doc_id").cast(pa.int64()), *(pa.array(np.diff(x), pa.int64()) for x in (at_a, at_b, at_groups)),
+                 pa.array(digests, pa.string()), *(pa.ListArray.from_arrays(offsets, pa.array(x, pa.int32())) for x in (last_a, last_b))],
                 ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "link_a", "link_b"])
 
     return run
@@ -165,7 +171,7 @@ def _measured(table: Broadcast):
     """Replace each document's links by their number, how many are their second token's best, and their summed counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _aligner.cache_clear()  # a worker that aligned texts before holds their words
+        _aligner.cache_clear()  # a worker that aligned texts before holds the tokenizers
         pairs, counts, best = table.value
         for batch in (whole.slice(low, _ROWS) for whole in batches for low in range(0, whole.num_rows, _ROWS)):
             last_a, last_b = (batch.column(x) for x in ("link_a", "link_b"))
@@ -195,8 +201,9 @@ def align_tokenizers(documents: DataFrame, definition: str, model: bytes) -> Dat
     """
     spark = documents.sparkSession
     files = spark.sparkContext.broadcast((definition, model))
-    aligned = stored(documents.select("doc_id", "text").mapInArrow(
-        _aligned(files), "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, link_a array<int>, link_b array<int>"))
+    with short_batches(spark):
+        aligned = stored(documents.select("doc_id", "text").mapInArrow(
+            _aligned(files), "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, link_a array<int>, link_b array<int>"))
     counts = aligned.select(F.explode(F.arrays_zip("link_a", "link_b")).alias("x")).groupBy("x.link_a", "x.link_b").agg(
         F.count("*").alias("n")).toArrow()
     last_a, last_b, totals = (counts[x].to_numpy() for x in ("link_a", "link_b", "n"))
@@ -207,8 +214,9 @@ def align_tokenizers(documents: DataFrame, definition: str, model: bytes) -> Dat
     highest = np.zeros(second.max(initial=-1) + 1, dtype=np.int64)
     np.maximum.at(highest, second, totals)
     table = spark.sparkContext.broadcast((pairs, totals, totals == highest[second]))
-    return aligned.mapInArrow(_measured(table), "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, "
-                                                "count_sum long, groups_sha256 string")
+    with short_batches(spark):
+        return stored(aligned.mapInArrow(
+            _measured(table), "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"))
 
 
 def align_tokenizers_job(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:

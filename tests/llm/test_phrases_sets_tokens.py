@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -161,7 +163,7 @@ def _plain_alignment(rows, definition, model):
 
 def test_alignment_equals_whole_texts(spark, tokenizer_files, monkeypatch):
     """Odd texts, among them strings that look like special tokens (made up for the test)."""
-    monkeypatch.setattr(token_alignment, "REMEMBERED", 20)
+    monkeypatch.setattr(token_alignment, "_ROWS", 2)
     texts = ["hello world", "Hello, world's  end\n\n x", "<|endoftext|> </s> [INST]", "  two  blanks \t tab ", " ", "\n", "a" * 5000,
              "é ß 漢字かな 🎉👩‍👩‍👧", "\x00 \x1c nul", "blank ▁ sign", "x y   z　w", "1234 5678,90 can't WE'LL", "", None,
              "don 't  's", "é ​ q", " lead", "trail ", "hello world"]
@@ -175,3 +177,18 @@ def test_alignment_equals_whole_texts(spark, tokenizer_files, monkeypatch):
 def test_alignment_of_nothing(spark, tokenizer_files):
     assert token_alignment.align_tokenizers(_frame(spark, []), *tokenizer_files).count() == 0
     assert token_alignment.align_tokenizers(_frame(spark, [(1, None, None)]), *tokenizer_files).first().n_links == 0
+
+
+def test_alignment_keeps_no_words(spark, tokenizer_files):
+    """A task's memory does not grow with the number of different words it has met."""
+    draw = np.random.default_rng(5)
+    batches = [pa.RecordBatch.from_pydict({"doc_id": [i], "text": [" ".join(map(str, draw.integers(10**9, 10**10, 5000)))]})
+               for i in range(8)]
+    run = token_alignment._aligned(spark.sparkContext.broadcast(tokenizer_files))(iter(batches))
+    next(run)
+    tracemalloc.start()
+    try:
+        assert sum(batch.num_rows for batch in run) == 7
+        assert tracemalloc.get_traced_memory()[0] < 2 << 20
+    finally:
+        tracemalloc.stop()
